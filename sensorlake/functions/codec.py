@@ -2,28 +2,28 @@
 
 Encoding writes the twelve message fields in order with nulls spelled out.
 Decoding accepts a value only when it is one complete JSON object whose
-known fields have the right JSON type; Spark's lenient readers would turn a
-number into a string or the text "NaN" into a float, so the decoder inspects
-the JSON type of each field through the VARIANT type instead.
+known fields have the right JSON type; Spark's lenient JSON reader would turn
+a number into a string or the text "NaN" into a float, so the decoder
+inspects the JSON type of each field through the VARIANT type instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schema import FLOAT_COLUMNS, MESSAGE_FIELDS
 
-_TEXT_FIELDS = ["sensor_type", "day", "timestamp"]
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
+TEXT_FIELDS = ["sensor_type", "day", "timestamp"]
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_NUMBER_KINDS = (*_INTEGER_KINDS, "DECIMAL", "DOUBLE", "FLOAT")
+_JSON_SPACE = "[ \\t\\r\\n]*"
 
 
-def encode_value(row_struct_cols: dict[str, Column] | None = None) -> Column:
+def encode_value() -> Column:
     """The message value: a JSON object of ``MESSAGE_FIELDS`` with explicit nulls."""
-    cols = row_struct_cols or {name: F.col(name) for name in MESSAGE_FIELDS}
     return F.to_json(
-        F.struct(*[cols[name].alias(name) for name in MESSAGE_FIELDS]),
+        F.struct(*[F.col(name) for name in MESSAGE_FIELDS]),
         {"ignoreNullFields": "false"},
     )
 
@@ -33,57 +33,70 @@ def encode_key(sensor_id: Column) -> Column:
     return sensor_id.cast("string")
 
 
-def _wrapped(value: Column) -> Column:
-    # Parsing "[value]" rejects trailing text after the object, which the
-    # variant parser would otherwise ignore.
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+def _kind(name: str) -> Column:
+    return F.col(f"_k_{name}")
 
 
-def _field(wrapped: Column, name: str) -> Column:
-    return F.try_variant_get(wrapped, f"$[0].{name}", "variant")
+def _absent(name: str) -> Column:
+    return _kind(name).isNull() | (_kind(name) == "VOID")
 
 
-def decode_columns(value: Column) -> tuple[dict[str, Column], Column]:
-    """Typed field expressions and a reject reason (null when accepted).
+def _is_number(name: str) -> Column:
+    return _kind(name).isin(*_NUMBER_KINDS)
 
-    Missing or null fields default to 0 for ``sensor_id``, ``''`` for text
-    and null for floats; unknown fields are ignored.
-    """
-    wrapped = _wrapped(value)
-    shape_ok = value.rlike(r"^[ \t\r\n]*\{") & value.rlike(r"\}[ \t\r\n]*$")
-    one_value = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
 
-    kinds = {name: F.schema_of_variant(_field(wrapped, name)) for name in MESSAGE_FIELDS}
+def decode_frame(df: DataFrame, value_col: str = "value") -> tuple[DataFrame, dict[str, Column], Column]:
+    """Parse message values once and return the frame with helper columns,
+    the typed field expressions and the reject reason (null when accepted).
 
-    def absent(name: str) -> Column:
-        return kinds[name].isNull() | (kinds[name] == "VOID")
+    The value is parsed into a VARIANT of ``[value]``: a second array element
+    or a parse failure means the text is not one complete JSON object (the
+    variant parser alone ignores text after the object).  Each field's JSON
+    type is reduced to one word (``BIGINT``, ``DECIMAL``, ``STRING``, ...);
+    values are used only when their type is right; a float is rounded once,
+    from its decimal text straight to float32.  Missing or null fields default to 0 for ``sensor_id``, ``''``
+    for text and null for floats; unknown fields are ignored; names match
+    exactly.
+    """
+    value = F.col(value_col)
+    parsed = df.withColumns(
+        {
+            "_w": F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))),
+            "_shape_ok": value.rlike("^" + _JSON_SPACE + "\\{") & value.rlike("\\}" + _JSON_SPACE + "$"),
+        }
+    )
+    fields = parsed.withColumns(
+        {
+            "_whole_ok": F.col("_w").isNotNull() & F.try_variant_get("_w", "$[1]", "variant").isNull(),
+            **{f"_v_{n}": F.try_variant_get("_w", f"$[0].{n}", "variant") for n in MESSAGE_FIELDS},
+        }
+    ).drop("_w")
+    numbers = fields.withColumns(
+        {
+            **{
+                f"_k_{n}": F.substring_index(F.schema_of_variant(f"_v_{n}"), "(", 1)
+                for n in MESSAGE_FIELDS
+            },
+            **{f"_f_{n}": F.try_variant_get(f"_v_{n}", "$", "string").try_cast("float") for n in FLOAT_COLUMNS},
+        }
+    )
 
-    id_ok = absent("sensor_id") | kinds["sensor_id"].isin(*_INTEGER_TYPES)
-    text_ok = {n: absent(n) | (kinds[n] == "STRING") for n in _TEXT_FIELDS}
-    floats: dict[str, Column] = {}
-    float_ok: dict[str, Column] = {}
-    for name in FLOAT_COLUMNS:
-        is_number = F.lit(False)
-        for prefix in _NUMBER_PREFIXES:
-            is_number = is_number | kinds[name].startswith(prefix)
-        number = F.when(is_number, F.try_variant_get(wrapped, f"$[0].{name}", "string").try_cast("float"))
-        floats[name] = number
-        float_ok[name] = absent(name) | (is_number & (F.abs(number) < F.lit(float("inf"))))
-
-    reason = F.when(value.isNull(), F.lit("null value"))
-    reason = reason.when(~shape_ok | ~one_value, F.lit("not one complete JSON object"))
-    reason = reason.when(~id_ok, F.lit("sensor_id is not an integer within 64 bits"))
-    for name in _TEXT_FIELDS:
-        reason = reason.when(~text_ok[name], F.lit(f"{name} is not a string"))
+    reason = F.when(value.isNull(), F.lit("null value")).when(
+        ~(F.col("_shape_ok") & F.col("_whole_ok")), F.lit("not one complete JSON object")
+    )
+    reason = reason.when(
+        ~(_absent("sensor_id") | _kind("sensor_id").isin(*_INTEGER_KINDS)),
+        F.lit("sensor_id is not an integer within 64 bits"),
+    )
+    for name in TEXT_FIELDS:
+        reason = reason.when(~(_absent(name) | (_kind(name) == "STRING")), F.lit(f"{name} is not a string"))
     for name in FLOAT_COLUMNS:
-        reason = reason.when(~float_ok[name], F.lit(f"{name} is not a float32 number"))
+        finite = F.abs(F.col(f"_f_{name}")) < F.lit(float("inf"))
+        reason = reason.when(~(_absent(name) | (_is_number(name) & finite)), F.lit(f"{name} is not a float32 number"))
 
     typed = {
-        "sensor_id": F.coalesce(F.try_variant_get(wrapped, "$[0].sensor_id", "bigint"), F.lit(0).cast("bigint")),
-        **{
-            n: F.coalesce(F.try_variant_get(wrapped, f"$[0].{n}", "string"), F.lit(""))
-            for n in _TEXT_FIELDS
-        },
-        **{n: floats[n].cast("float") for n in FLOAT_COLUMNS},
+        "sensor_id": F.coalesce(F.try_variant_get("_v_sensor_id", "$", "bigint"), F.lit(0).cast("bigint")),
+        **{n: F.coalesce(F.try_variant_get(f"_v_{n}", "$", "string"), F.lit("")) for n in TEXT_FIELDS},
+        **{n: F.col(f"_f_{n}").cast("float") for n in FLOAT_COLUMNS},
     }
-    return typed, reason
+    return numbers, typed, reason

@@ -103,15 +103,19 @@ def publish_lines(
     """Type and publish lines as keyed messages; counters are collected
     while the topic is written, not in a second pass."""
     obs = Observation("producer")
-    status = clean.line_status(lines).observe(
-        obs,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("status") == "empty").alias("lines_empty"),
-        F.count_if(F.col("status") == "rejected").alias("lines_rejected"),
-        F.count_if(F.col("status") == "accepted").alias("messages_produced"),
+
+    def count_and_keep(rows: DataFrame) -> DataFrame:
+        return rows.observe(
+            obs,
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if(F.col("status") == "empty").alias("lines_empty"),
+            F.count_if(F.col("status") == "rejected").alias("lines_rejected"),
+            F.count_if(F.col("status") == "accepted").alias("messages_produced"),
+        ).where(F.col("status") == "accepted")
+
+    topic_io.publish(
+        messages.line_messages(lines, n_partitions), topic, fmt=fmt, after_exchange=count_and_keep
     )
-    typed = clean.typed_measurements(status.drop("status"))
-    topic_io.publish(messages.to_topic_messages(typed, n_partitions), topic, fmt=fmt)
     return obs.get
 
 

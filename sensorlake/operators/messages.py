@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.codec import decode_columns, encode_key, encode_value
+from sensorlake.functions.codec import decode_frame, encode_key, encode_value
 from sensorlake.functions.parse import day_of, hour_of, type_key_of
 from sensorlake.schema import DEFAULT_TOPIC_PARTITIONS, READING_COLUMNS
 
@@ -32,25 +32,46 @@ def to_topic_messages(typed: DataFrame, n_partitions: int = DEFAULT_TOPIC_PARTIT
     )
 
 
+def line_messages(lines: DataFrame, n_partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+    """Every export line with its status and, for accepted lines, the message
+    it publishes (seq = line id); other lines carry no usable message."""
+    from sensorlake.operators.clean import line_status, split_fields, typed_from_fields
+
+    status = line_status(lines)
+    typed = typed_from_fields(split_fields(F.col("line")))
+    return status.select(
+        "status",
+        F.col("line_id").alias("seq"),
+        *[typed[c].alias(c) for c in READING_COLUMNS],
+    ).select(
+        "status",
+        "seq",
+        encode_key(F.col("sensor_id")).alias("key"),
+        encode_value().alias("value"),
+        topic_partition_of(encode_key(F.col("sensor_id")), n_partitions).alias("topic_partition"),
+    )
+
+
 def decode_with_status(messages: DataFrame) -> DataFrame:
     """Every message with its typed fields and a reject ``reason`` (null when
     accepted).  Day and hour come from the timestamp; the message's own day
     is ignored and the key is not consulted."""
-    typed, reason = decode_columns(F.col("value"))
-    ts = typed["timestamp"]
+    frame, typed, reason = decode_frame(messages)
+    with_reason = frame.withColumns({**{f"_t_{k}": v for k, v in typed.items()}, "reason": reason})
+    ts = F.col("_t_timestamp")
     derived = {
-        **typed,
+        **{k: F.col(f"_t_{k}") for k in typed},
         "day": day_of(ts),
         "hour": hour_of(ts),
-        "type_key": type_key_of(typed["sensor_type"]),
+        "type_key": type_key_of(F.col("_t_sensor_type")),
     }
-    return messages.select(
+    return with_reason.select(
         "seq",
         "key",
         "value",
         "ingested_at",
         *[derived[c].alias(c) for c in READING_COLUMNS],
-        reason.alias("reason"),
+        "reason",
     )
 
 
@@ -84,3 +105,60 @@ def partition_by_sensor(typed: DataFrame, n_partitions: int) -> DataFrame:
         .select("line_id", "sensor_id", F.spark_partition_id().alias("partition"))
     )
 
+
+
+def _duck_decode_select() -> str:
+    def kind(name: str) -> str:
+        return f"json_type(v, '$.{name}')"
+
+    def text(name: str) -> str:
+        return f"json_extract_string(v, '$.{name}')"
+
+    checks = [
+        f"({kind('sensor_id')} IS NULL OR {kind('sensor_id')} = 'NULL' OR "
+        f"({kind('sensor_id')} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({text('sensor_id')} AS BIGINT) IS NOT NULL))"
+    ]
+    for name in ("sensor_type", "day", "timestamp"):
+        checks.append(f"({kind(name)} IS NULL OR {kind(name)} IN ('NULL', 'VARCHAR'))")
+    floats = ["location", "lat", "lon", "pressure", "altitude", "pressure_sealevel", "temperature", "humidity"]
+    for name in floats:
+        checks.append(
+            f"({kind(name)} IS NULL OR {kind(name)} = 'NULL' OR ({kind(name)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"AND NOT isinf(TRY_CAST({text(name)} AS FLOAT))))"
+        )
+    accepted = " AND ".join(["v IS NOT NULL", *checks])
+    ts = f"coalesce({text('timestamp')}, '')"
+    hour_part = f"regexp_extract({ts}, '^[^T]*T([^:T]*)', 1)"
+    typed = [
+        f"coalesce(TRY_CAST({text('sensor_id')} AS BIGINT), 0) AS sensor_id",
+        f"coalesce({text('sensor_type')}, '') AS sensor_type",
+        *[f"TRY_CAST({text(n)} AS FLOAT) AS {n}" for n in ("location", "lat", "lon")],
+        f"split_part({ts}, 'T', 1) AS day",
+        f"coalesce(CASE WHEN regexp_full_match({hour_part}, '[+-]?[0-9]+') THEN TRY_CAST({hour_part} AS INTEGER) END, 0) AS hour",
+        f"{ts} AS timestamp",
+        *[f"TRY_CAST({text(n)} AS FLOAT) AS {n}" for n in ("pressure", "altitude", "pressure_sealevel", "temperature", "humidity")],
+        f"lower(coalesce({text('sensor_type')}, '')) AS type_key",
+    ]
+    return accepted, ",\n       ".join(typed)
+
+
+_ACCEPTED, _TYPED = _duck_decode_select()
+
+_VALID = """
+(SELECT *, CASE WHEN json_valid(value) THEN
+          CASE WHEN json_type(value) = 'OBJECT' THEN value::JSON END END AS v
+ FROM topic_messages)"""
+
+# DuckDB reference SQL: the accepted messages, typed.
+DECODE_MESSAGES_SQL = f"""
+SELECT seq, ingested_at,
+       {_TYPED}
+FROM {_VALID}
+WHERE coalesce({_ACCEPTED}, false)
+"""
+
+# DuckDB reference SQL: the messages that cannot be decoded.
+DECODE_REJECTS_SQL = f"""
+SELECT seq, key, value, ingested_at FROM {_VALID}
+WHERE NOT coalesce({_ACCEPTED}, false)
+"""

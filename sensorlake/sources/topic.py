@@ -9,6 +9,8 @@ the connector on the classpath and is not exercised by the tests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,21 @@ def publish(
     topic: str,
     fmt: str = "parquet",
     kafka_options: dict[str, str] | None = None,
+    after_exchange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Append ``(key, value, seq, topic_partition)`` rows to a topic.
 
     Rows are range-partitioned by (partition, seq) before the write, so each
     task appends a contiguous, ordered run of one topic partition, and a
     partition holding a hot sensor is still split over several tasks.
+    ``after_exchange`` runs on the rows after that shuffle: metrics observed
+    there are counted once, not again by the pass that samples the ranges.
     """
+    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fmt != "kafka":
+        messages = messages.repartitionByRange(n, "topic_partition", "seq")
+    if after_exchange is not None:
+        messages = after_exchange(messages)
     rows = messages.select(
         "seq",
         "topic_partition",
@@ -43,10 +53,8 @@ def publish(
             .save()
         )
         return
-    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(n, "topic_partition", "seq")
-        .sortWithinPartitions("topic_partition", "seq")
+        rows.sortWithinPartitions("topic_partition", "seq")
         .write.mode("append")
         .parquet(topic)
     )
