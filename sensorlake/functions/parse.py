@@ -77,7 +77,7 @@ def dataset_name(type_key: Column, day: Column) -> Column:
 
 def is_calendar_date(day: Column) -> Column:
     """True when ``day`` is a real ``YYYY-MM-DD`` date."""
-    return day.rlike(DATE_PATTERN) & F.try_to_date(day, F.lit("yyyy-MM-dd")).isNotNull()
+    return day.rlike(DATE_PATTERN) & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
 
 
 def normalize_type(sensor_type: str) -> str:

@@ -87,19 +87,24 @@ def run_topic_stream(spark: SparkSession, topic: str, before: DataFrame, root: s
     return store
 
 
+def topic_source(folder: str) -> str:
+    """Streaming source path of the folder's topic table.  A file source
+    needs a folder or a pattern; the pattern matches the table whether it is
+    one Parquet file or a folder of them."""
+    return table_path(folder, "topic_messages") + "*"
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the topic as a stream into a table that starts as ``readings``."""
     root = new_run_dir(spark, "stream_ingest")
-    store = run_topic_stream(spark, table_path(folder, "topic_messages"), readings(spark, folder), root)
+    store = run_topic_stream(spark, topic_source(folder), readings(spark, folder), root)
     return store.rows()
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys per dataset hour, maintained by a streaming query."""
     root = new_run_dir(spark, "stream_hourly_counts")
-    query = live_counts.start_hourly_counts(
-        spark, table_path(folder, "topic_messages"), f"{root}/counts", f"{root}/_checkpoint"
-    )
+    query = live_counts.start_hourly_counts(spark, topic_source(folder), f"{root}/counts", f"{root}/_checkpoint")
     query.awaitTermination()
     return live_counts.current_hourly_counts(spark, f"{root}/counts")
 
