@@ -82,3 +82,22 @@ def tenant_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenant_subset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_plans.tenant_subset_audit(tenants(spark, folder), tenant_sensors(spark, folder), readings(spark, folder))
+
+
+_COLS = "sensor_id, sensor_type, location, lat, lon, day, hour, timestamp, pressure, altitude, pressure_sealevel, temperature, humidity, type_key"
+
+# DuckDB reference SQL: the table after emptying one dataset.
+TABLE_RESET_SQL = f"""
+SELECT DISTINCT {_COLS} FROM readings
+WHERE NOT (type_key = lower('{{sensor_type}}') AND day = replace('{{day}}', '_', '-'))
+"""
+
+# DuckDB reference SQL: the datasets moved to cold storage.
+TIER_TO_COLD_SQL = """
+SELECT type_key, day, count(*)::BIGINT AS n_hot, count(*)::BIGINT AS n_cold, 0::BIGINT AS n_left
+FROM (SELECT DISTINCT * FROM readings)
+WHERE regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND try_strptime(day, '%Y-%m-%d') IS NOT NULL
+  AND day < strftime(DATE '{run_date}' - INTERVAL {hot_days} DAY, '%Y-%m-%d')
+GROUP BY type_key, day
+"""

@@ -162,3 +162,32 @@ DECODE_REJECTS_SQL = f"""
 SELECT seq, key, value, ingested_at FROM {_VALID}
 WHERE NOT coalesce({_ACCEPTED}, false)
 """
+
+_READING_COLS = ", ".join(READING_COLUMNS)
+_KEY = "type_key, day, hour, sensor_id, timestamp"
+
+# DuckDB reference SQL: the latest accepted message per row key.
+LATEST_PER_KEY_SQL = f"""
+SELECT seq, {_READING_COLS} FROM ({DECODE_MESSAGES_SQL}) d
+QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY seq DESC) = 1
+"""
+
+# DuckDB reference SQL: the table after applying the whole topic to readings.
+TOPIC_BACKFILL_SQL = f"""
+WITH loaded AS ({LATEST_PER_KEY_SQL}),
+kept AS (
+  SELECT DISTINCT {_READING_COLS} FROM readings r
+  WHERE NOT EXISTS (SELECT 1 FROM loaded l
+                    WHERE l.type_key = r.type_key AND l.day = r.day AND l.hour = r.hour
+                      AND l.sensor_id = r.sensor_id AND l.timestamp = r.timestamp))
+SELECT {_READING_COLS} FROM loaded
+UNION ALL
+SELECT {_READING_COLS} FROM kept
+"""
+
+# DuckDB reference SQL: distinct row keys per dataset hour among accepted messages.
+STREAM_HOURLY_COUNTS_SQL = f"""
+SELECT type_key, day, hour, count(*)::BIGINT AS n_records
+FROM (SELECT DISTINCT {_KEY} FROM ({DECODE_MESSAGES_SQL}) d)
+GROUP BY type_key, day, hour
+"""

@@ -144,3 +144,55 @@ SELECT {_READING_COLS} FROM loaded
 UNION ALL
 SELECT {_READING_COLS} FROM kept
 """
+
+UPSERT_SUMMARY_SQL = f"""
+WITH t AS ({clean.TYPED_MEASUREMENTS_SQL}),
+l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY type_key, day, hour, sensor_id, timestamp
+                                                 ORDER BY line_id DESC) = 1),
+b AS (SELECT DISTINCT {_READING_COLS} FROM readings),
+k AS (
+  SELECT coalesce(b.type_key, l.type_key) AS type_key, coalesce(b.day, l.day) AS day,
+         b.type_key IS NOT NULL AS in_b, l.type_key IS NOT NULL AS in_l,
+         ({" AND ".join(f"b.{c} IS NOT DISTINCT FROM l.{c}" for c in VALUE_COLUMNS)}) AS same
+  FROM b FULL OUTER JOIN l
+    ON b.type_key = l.type_key AND b.day = l.day AND b.hour = l.hour
+   AND b.sensor_id = l.sensor_id AND b.timestamp = l.timestamp)
+SELECT type_key, day,
+       count_if(in_b)::BIGINT AS n_before, count(*)::BIGINT AS n_after,
+       count_if(in_l AND NOT in_b)::BIGINT AS n_added,
+       count_if(in_l AND in_b AND NOT same)::BIGINT AS n_changed,
+       count_if(in_l AND in_b AND same)::BIGINT AS n_same,
+       count_if(in_b AND NOT in_l)::BIGINT AS n_untouched
+FROM k GROUP BY type_key, day
+"""
+
+_DATA_LINES = "SELECT * FROM export_lines WHERE line_no <> 1 AND line <> ''"
+
+SPLIT_CHUNKS_SQL = f"""
+WITH d AS (SELECT line_id, line, row_number() OVER (ORDER BY line_id) - 1 AS position FROM ({_DATA_LINES})),
+n AS (SELECT count(*) AS total FROM d)
+SELECT line_id, (position // greatest(1, (total + {{n_chunks}} - 1) // {{n_chunks}}))::INTEGER AS chunk_id,
+       position::BIGINT AS position, line
+FROM d, n
+"""
+
+SPLIT_BY_DAY_SQL = f"""
+SELECT line_id, split_part(string_split(line, ';')[6], 'T', 1) AS day, line
+FROM ({_DATA_LINES}) WHERE len(string_split(line, ';')) >= 6
+"""
+
+EXTRACT_DAY_SQL = f"""
+SELECT line_id, line FROM ({SPLIT_BY_DAY_SQL}) WHERE day = '{{day}}' ORDER BY line_id
+"""
+
+INGEST_COUNTERS_SQL = f"""
+WITH d AS ({{decoded}})
+SELECT (SELECT count(*) FROM export_lines)::BIGINT AS lines_read,
+       (SELECT count(*) FROM export_lines WHERE line_no <> 1 AND line = '')::BIGINT AS lines_empty,
+       (SELECT count(*) FROM ({_DATA_LINES}) WHERE len(string_split(line, ';')) < 11)::BIGINT AS lines_rejected,
+       (SELECT count(*) FROM ({_DATA_LINES}) WHERE len(string_split(line, ';')) >= 11)::BIGINT AS messages_produced,
+       (SELECT count(*) FROM topic_messages)::BIGINT AS messages_consumed,
+       ((SELECT count(*) FROM topic_messages) - (SELECT count(*) FROM d))::BIGINT AS messages_rejected,
+       (SELECT count(*) FROM d)::BIGINT AS rows_inserted,
+       (SELECT count(*) FROM (SELECT DISTINCT type_key, day, hour, sensor_id, timestamp FROM d))::BIGINT AS keys_stored
+"""

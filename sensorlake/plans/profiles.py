@@ -262,13 +262,14 @@ QUALIFY row_number() OVER (PARTITION BY type_key, sensor_id ORDER BY timestamp D
 """
 
 SENSOR_DIRECTORY_SQL = """
-SELECT type_key, sensor_id,
-       arg_max(location, timestamp) AS location,
-       arg_max(lat, timestamp) AS lat,
-       arg_max(lon, timestamp) AS lon,
-       count(DISTINCT day)::BIGINT AS n_days,
-       count(*)::BIGINT AS n_records,
-       min(timestamp) AS first_timestamp,
-       max(timestamp) AS last_timestamp
-FROM readings WHERE sensor_id <> 0 GROUP BY type_key, sensor_id
+WITH r AS (SELECT * FROM readings WHERE sensor_id <> 0),
+latest AS (
+  SELECT type_key, sensor_id, location, lat, lon FROM r
+  QUALIFY row_number() OVER (PARTITION BY type_key, sensor_id ORDER BY timestamp DESC) = 1),
+agg AS (
+  SELECT type_key, sensor_id, count(DISTINCT day)::BIGINT AS n_days, count(*)::BIGINT AS n_records,
+         min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+  FROM r GROUP BY type_key, sensor_id)
+SELECT type_key, sensor_id, location, lat, lon, n_days, n_records, first_timestamp, last_timestamp
+FROM agg JOIN latest USING (type_key, sensor_id)
 """

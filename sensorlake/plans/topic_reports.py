@@ -103,3 +103,40 @@ SELECT key, count(*)::BIGINT AS n_messages,
        max(topic_partition)::INTEGER AS max_partition
 FROM topic_messages WHERE key IS NOT NULL GROUP BY key
 """
+
+
+def _decoded_sql() -> str:
+    from sensorlake.operators.messages import DECODE_MESSAGES_SQL
+
+    return DECODE_MESSAGES_SQL
+
+
+DUPLICATE_KEYS_SQL = f"""
+SELECT type_key, day, hour, sensor_id, timestamp, count(*)::BIGINT AS n_messages,
+       count(DISTINCT {{'st': sensor_type, 'lo': location, 'la': lat, 'ln': lon, 'p': pressure,
+                        'a': altitude, 'ps': pressure_sealevel, 't': temperature, 'h': humidity}})::BIGINT AS n_versions,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({_decoded_sql()}) d
+GROUP BY type_key, day, hour, sensor_id, timestamp
+HAVING count(*) >= 2
+"""
+
+TOUCHED_DATASETS_SQL = f"""
+SELECT strftime(ingested_at, '%Y-%m-%d') AS ingest_day, type_key, day,
+       count(*)::BIGINT AS n_messages,
+       day <> strftime(ingested_at, '%Y-%m-%d') AS is_late
+FROM ({_decoded_sql()}) d
+GROUP BY 1, 2, 3, 5
+"""
+
+THROUGHPUT_WINDOWS_SQL = f"""
+WITH w AS (
+  SELECT date_trunc('day', ingested_at)::TIMESTAMP
+         + to_seconds((floor(epoch(ingested_at - date_trunc('day', ingested_at)::TIMESTAMP) / {{seconds}}) * {{seconds}})::BIGINT)
+         AS window_start
+  FROM ({_decoded_sql()}) d)
+SELECT window_start, window_start + to_seconds({{seconds}}) AS window_end,
+       count(*)::BIGINT AS n_rows, count(*) / {{seconds}}.0 AS rows_per_second,
+       (sum(count(*)) OVER (ORDER BY window_start))::BIGINT AS running_total
+FROM w GROUP BY window_start
+"""
