@@ -67,14 +67,17 @@ def start_throughput(
     stream has passed it (watermark on the arrival time).  Windows are
     aligned to midnight whenever ``seconds`` divides a day.  Each batch adds
     its intervals' running totals on top of the last total written."""
+    # Watermarks need a zoned timestamp: arrival times are read in the
+    # session zone and the window bounds are turned back into local times.
     windows = (
         _accepted(read_topic_stream(spark, topic, max_files_per_trigger))
-        .withWatermark("ingested_at", "0 seconds")
-        .groupBy(F.window("ingested_at", f"{seconds} seconds"))
+        .withColumn("arrived", F.col("ingested_at").cast("timestamp"))
+        .withWatermark("arrived", "0 seconds")
+        .groupBy(F.window("arrived", f"{seconds} seconds"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
             "n_rows",
         )
     )
