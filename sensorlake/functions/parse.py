@@ -23,12 +23,16 @@ FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Valid calendar-date shape of a day.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-_TRIM_REGEX = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as one string, for trimming without a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def unicode_trim(col: Column) -> Column:
     """Strip Unicode white space from both ends (``trim`` only strips spaces)."""
-    return F.regexp_replace(col, _TRIM_REGEX, "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def parse_sensor_id(text: Column) -> Column:

@@ -10,6 +10,8 @@ from sensorlake.operators import clean, messages
 from sensorlake.operators.dedup import latest_per_key as keep_latest
 from sensorlake.plans import topic_reports
 from sensorlake.schema import READING_COLUMNS, ROW_KEY
+
+REJECT_COLUMNS = ["seq", "key", "value", "ingested_at", "reason"]
 from sensorlake.session import new_run_dir
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import export_lines, readings, table_path, topic_messages
@@ -63,10 +65,8 @@ def topic_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store = ReadingStore.fresh(spark, root)
     store.load_snapshot(readings(spark, folder))
     decoded = messages.decode_with_status(topic_messages(spark, folder))
-    decoded.where(F.col("reason").isNotNull()).select("seq", "key", "value", "ingested_at", "reason").write.mode(
-        "append"
-    ).parquet(f"{root}/quarantine")
-    store.upsert(decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS, "seq"))
+    messages.rows_where(decoded, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
+    store.upsert(messages.rows_where(decoded, True, [*READING_COLUMNS, "seq"]))
     return store.rows()
 
 
@@ -123,14 +123,14 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages_consumed"),
         F.count_if(F.col("reason").isNotNull()).alias("messages_rejected"),
     )
-    decoded.where(F.col("reason").isNotNull()).select("seq", "key", "value", "ingested_at", "reason").write.mode(
-        "append"
-    ).parquet(f"{root}/quarantine")
+    messages.rows_where(decoded, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
     stored = Observation("stored")
     store = ReadingStore.fresh(spark, root)
-    accepted = messages.decode_with_status(topic_messages(spark, folder)).where(F.col("reason").isNull())
+    accepted = messages.rows_where(
+        messages.decode_with_status(topic_messages(spark, folder)), True, [*READING_COLUMNS, "seq"]
+    )
     store.upsert(
-        accepted.select(*READING_COLUMNS, "seq"),
+        accepted,
         observe=lambda df: df.observe(stored, F.count_if(F.col("seq").isNotNull()).alias("keys_stored")),
     )
     p, c, s = produced, consumer.get, stored.get

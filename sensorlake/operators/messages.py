@@ -75,22 +75,26 @@ def decode_with_status(messages: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(status: DataFrame, accepted: bool, columns: list[str]) -> DataFrame:
+    """Accepted (or rejected) rows of a decoded frame.
+
+    Rows are kept by a generator that emits zero or one row each, not by a
+    filter on ``reason``: the optimizer would push such a filter below the
+    decoding projections and decode every message a second time inside it.
+    """
+    keep = F.col("reason").isNull() if accepted else F.col("reason").isNotNull()
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    return status.select(F.inline(F.filter(one, lambda _: keep)))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Accepted messages as typed rows; redeliveries stay separate rows."""
-    return (
-        decode_with_status(messages)
-        .where(F.col("reason").isNull())
-        .select("seq", "ingested_at", *READING_COLUMNS)
-    )
+    return rows_where(decode_with_status(messages), True, ["seq", "ingested_at", *READING_COLUMNS])
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, unchanged, with the reason."""
-    return (
-        decode_with_status(messages)
-        .where(F.col("reason").isNotNull())
-        .select("seq", "key", "value", "ingested_at", "reason")
-    )
+    return rows_where(decode_with_status(messages), False, ["seq", "key", "value", "ingested_at", "reason"])
 
 
 def partition_by_sensor(typed: DataFrame, n_partitions: int) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +51,9 @@ class ReadingStore:
         self.namespace = namespace
         self.location = location.rstrip("/")
         self.table_name = table
+        # True only while this object knows the table holds no rows (it just
+        # created or reset it); the first upsert then needs no merge.
+        self._empty = False
 
     @property
     def full_name(self) -> str:
@@ -59,7 +63,9 @@ class ReadingStore:
     def fresh(cls, spark: SparkSession, root: str, prefix: str = "sensorlake") -> "ReadingStore":
         """A new namespace with a unique name under ``root``."""
         name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-        return cls(spark, name, f"{root.rstrip('/')}/{name}.db").create()
+        store = cls(spark, name, f"{root.rstrip('/')}/{name}.db").create()
+        store._empty = True
+        return store
 
     # -- definition -------------------------------------------------------
     def create(self) -> "ReadingStore":
@@ -74,7 +80,9 @@ class ReadingStore:
     def reset_namespace(self) -> "ReadingStore":
         """Drop the namespace with its data and recreate it empty."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace}` CASCADE")
-        return self.create()
+        self.create()
+        self._empty = True
+        return self
 
     # -- reading ----------------------------------------------------------
     def rows(self, with_seq: bool = False) -> DataFrame:
@@ -117,11 +125,15 @@ class ReadingStore:
             table["p_type"].eqNullSafe(touched["p_type"]) & table["p_day"].eqNullSafe(touched["p_day"]),
             "left_semi",
         ).select(*STORE_COLUMNS)
-        merged = inc.select(*STORE_COLUMNS).unionByName(stored)
+        return self.dedup_plan(inc.select(*STORE_COLUMNS).unionByName(stored))
+
+    def dedup_plan(self, rows: DataFrame) -> DataFrame:
+        """One row per key, the largest ``seq`` first (null last), range
+        partitioned and sorted on the key for the write."""
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rank = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(F.col("seq").desc_nulls_last()))
         return (
-            merged.repartitionByRange(n, *_SORT_COLUMNS)
+            rows.repartitionByRange(n, *_SORT_COLUMNS)
             .withColumn("_rank", rank)
             .where(F.col("_rank") == 1)
             .drop("_rank")
@@ -149,22 +161,38 @@ class ReadingStore:
         """Upsert rows (reading columns plus ``seq``) and rewrite only the
         datasets they touch.  Loading the same rows twice changes nothing.
 
-        The merged datasets are first written to a staging folder beside the
-        table (Spark cannot overwrite a table it is reading), then swapped in
-        with a dynamic partition overwrite (columns are inserted by position,
-        in table order).
+        The incoming rows are persisted for the duration of the upsert, as
+        the touched-dataset list, the range sampling and the merge all read
+        them.  The merged datasets are written to a staging folder beside the
+        table first (Spark cannot overwrite a table it is reading), then
+        swapped in with a dynamic partition overwrite (columns are inserted
+        by position, in table order).  Into a table known to be empty the
+        de-duplicated rows are inserted directly.
         """
-        winners = self.merge_plan(incoming)
-        if observe is not None:
-            winners = observe(winners)
-        staging = self._staging_path()
-        winners.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging).select(*STORE_COLUMNS)
+        incoming = incoming.select(*READING_COLUMNS, "seq").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if self._empty:
+                winners = self.dedup_plan(with_partition_columns(incoming).select(*STORE_COLUMNS))
+                if observe is not None:
+                    winners = observe(winners)
+                self._insert_overwrite(winners)
+            else:
+                winners = self.merge_plan(incoming)
+                if observe is not None:
+                    winners = observe(winners)
+                staging = self._staging_path()
+                winners.write.mode("overwrite").parquet(staging)
+                self._insert_overwrite(self.spark.read.parquet(staging).select(*STORE_COLUMNS))
+            self._empty = False
+        finally:
+            incoming.unpersist()
+
+    def _insert_overwrite(self, rows: DataFrame) -> None:
         conf = self.spark.conf
         previous = conf.get("spark.sql.sources.partitionOverwriteMode")
         conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            staged.write.insertInto(self.full_name, overwrite=True)
+            rows.select(*STORE_COLUMNS).write.insertInto(self.full_name, overwrite=True)
         finally:
             conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

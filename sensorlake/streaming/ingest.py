@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import clean
-from sensorlake.operators.messages import decode_with_status
+from sensorlake.operators.messages import decode_with_status, rows_where
 from sensorlake.schema import EXPORT_LINES_SCHEMA, READING_COLUMNS
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.topic import read_topic_stream
@@ -45,11 +45,9 @@ def ingest_messages(store: ReadingStore, messages: DataFrame, quarantine: str, m
             F.count(F.lit(1)).alias("consumed"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         )
-        rejects = decoded.where(F.col("reason").isNotNull()).select("seq", "key", "value", "ingested_at", "reason")
+        rejects = rows_where(decoded, False, ["seq", "key", "value", "ingested_at", "reason"])
         write_batch_table(rejects, quarantine, batch_id)
-        accepted = (
-            decode_with_status(messages).where(F.col("reason").isNull()).select(*READING_COLUMNS, "seq")
-        )
+        accepted = rows_where(decode_with_status(messages), True, [*READING_COLUMNS, "seq"])
         store.upsert(accepted)
         counts = obs.get
         report = {

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.operators.messages import decode_with_status
-from sensorlake.schema import ROW_KEY
+from sensorlake.operators.messages import decode_with_status, rows_where
+from sensorlake.schema import READING_COLUMNS, ROW_KEY
 from sensorlake.sources.topic import read_topic_stream
 from sensorlake.streaming.ingest import write_batch_table
 
 
 def _accepted(stream: DataFrame) -> DataFrame:
-    return decode_with_status(stream).where(F.col("reason").isNull())
+    return rows_where(decode_with_status(stream), True, ["seq", "ingested_at", *READING_COLUMNS])
 
 
 def start_hourly_counts(
@@ -62,9 +62,11 @@ def start_throughput(
     checkpoint: str,
     seconds: int = 10,
     max_files_per_trigger: int | None = None,
+    lateness: str = "1 minute",
 ) -> StreamingQuery:
     """Accepted messages per ingest interval, each interval written once the
-    stream has passed it (watermark on the arrival time).  Windows are
+    stream has passed it by ``lateness`` (a watermark on the arrival time;
+    a message arriving after its interval was written is not counted).  Windows are
     aligned to midnight whenever ``seconds`` divides a day.  Each batch adds
     its intervals' running totals on top of the last total written."""
     # Watermarks need a zoned timestamp: arrival times are read in the
@@ -72,7 +74,7 @@ def start_throughput(
     windows = (
         _accepted(read_topic_stream(spark, topic, max_files_per_trigger))
         .withColumn("arrived", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("arrived", "0 seconds")
+        .withWatermark("arrived", lateness)
         .groupBy(F.window("arrived", f"{seconds} seconds"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 
 from sensorlake.jobs import ingest, store_admin, topics
 from sensorlake.operators import messages as message_ops
@@ -59,7 +60,11 @@ def test_stream_hourly_counts_equal_batch(spark, small):
 def test_throughput_stream_emits_passed_windows(spark, small):
     root = tempfile.mkdtemp(prefix="sensorlake-tput-")
     topic = topic_messages(spark, small)
-    topic.repartitionByRange(3, "seq").write.parquet(f"{root}/landing")
+    bounds = topic.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    parts = [f"seq <= {bounds[0]}", f"seq > {bounds[0]} AND seq <= {bounds[1]}", f"seq > {bounds[1]}"]
+    for part in parts:
+        topic.where(part).write.mode("append").parquet(f"{root}/landing")
+        time.sleep(1.1)
     live_counts.start_throughput(spark, f"{root}/landing", f"{root}/out", f"{root}/ck", 3600, 1).awaitTermination()
     streamed = spark.read.parquet(f"{root}/out").drop("batch_id")
     batch = topics.throughput_windows(spark, small, seconds=3600)
