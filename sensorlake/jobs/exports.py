@@ -114,7 +114,7 @@ def publish_lines(
         ).where(F.col("status") == "accepted")
 
     topic_io.publish(
-        messages.line_messages(lines, n_partitions), topic, fmt=fmt, after_exchange=count_and_keep
+        messages.line_messages(lines, n_partitions), topic, fmt=fmt, before_write=count_and_keep
     )
     return obs.get
 

@@ -17,16 +17,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before per-row parsing when it has fewer
+    splits than the cluster has task slots (a single small file is one
+    split).  Large inputs already have more splits and are left alone."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "export_lines")
+    """Raw export lines, spread for parsing."""
+    return spread_for_parsing(read_table(spark, folder, "export_lines"))
 
 
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "topic_messages")
+    """Topic messages, spread for decoding."""
+    return spread_for_parsing(read_table(spark, folder, "topic_messages"))
 
 
 def tenants(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,21 +22,19 @@ def publish(
     topic: str,
     fmt: str = "parquet",
     kafka_options: dict[str, str] | None = None,
-    after_exchange: Callable[[DataFrame], DataFrame] | None = None,
+    before_write: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Append ``(key, value, seq, topic_partition)`` rows to a topic.
 
-    Rows are range-partitioned by (partition, seq) before the write, so each
-    task appends a contiguous, ordered run of one topic partition, and a
-    partition holding a hot sensor is still split over several tasks.
-    ``after_exchange`` runs on the rows after that shuffle: metrics observed
-    there are counted once, not again by the pass that samples the ranges.
+    Producing needs no shuffle: the ``topic_partition`` column already puts
+    all of a key's messages in one partition, and every task appends its
+    own rows sorted by (partition, seq), so each file holds ordered runs of
+    partitions that readers can prune by their statistics.
+    ``before_write`` (for example an observation of counters) runs on the
+    rows in the same pass as the write.
     """
-    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fmt != "kafka":
-        messages = messages.repartitionByRange(n, "topic_partition", "seq")
-    if after_exchange is not None:
-        messages = after_exchange(messages)
+    if before_write is not None:
+        messages = before_write(messages)
     rows = messages.select(
         "seq",
         "topic_partition",
@@ -53,11 +51,7 @@ def publish(
             .save()
         )
         return
-    (
-        rows.sortWithinPartitions("topic_partition", "seq")
-        .write.mode("append")
-        .parquet(topic)
-    )
+    rows.sortWithinPartitions("topic_partition", "seq").write.mode("append").parquet(topic)
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
