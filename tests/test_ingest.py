@@ -63,7 +63,7 @@ def test_throughput_stream_emits_passed_windows(spark, small):
     bounds = topic.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
     parts = [f"seq <= {bounds[0]}", f"seq > {bounds[0]} AND seq <= {bounds[1]}", f"seq > {bounds[1]}"]
     for part in parts:
-        topic.where(part).write.mode("append").parquet(f"{root}/landing")
+        topic.where(part).coalesce(1).sortWithinPartitions("seq").write.mode("append").parquet(f"{root}/landing")
         time.sleep(1.1)
     live_counts.start_throughput(spark, f"{root}/landing", f"{root}/out", f"{root}/ck", 3600, 1).awaitTermination()
     streamed = spark.read.parquet(f"{root}/out").drop("batch_id")
