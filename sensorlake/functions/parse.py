@@ -35,21 +35,50 @@ def unicode_trim(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
+def _only(text: Column, chars: str) -> Column:
+    # True when every character of text is one of chars (a character map,
+    # much cheaper per row than a regular expression).
+    return (F.length(text) > 0) & (F.translate(text, chars, "") == F.lit(""))
+
+
 def parse_sensor_id(text: Column) -> Column:
-    """A plain integer that fits 64 bits, else 0.  Never null."""
-    return F.coalesce(
-        F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")),
-        F.lit(0).cast("bigint"),
-    )
+    """A plain integer (``INTEGER_PATTERN``) that fits 64 bits, else 0.
+    Never null.  Over the characters ``0-9+-`` the cast accepts exactly the
+    pattern's strings."""
+    return int_or_zero(text, "bigint")
 
 
-def parse_float32(text: Column) -> Column:
-    """The nearest float32 of a plain decimal number; null if the text is not
-    one or the value overflows to infinity."""
-    value = F.when(text.rlike(FLOAT_PATTERN), text.try_cast("float"))
+def float32_candidate(text: Column) -> Column:
+    """First step of ``parse_float32``: the cast of a plain number, which
+    may still be infinite."""
+    return F.when(_only(text, "0123456789+-.eE"), text.try_cast("float"))
+
+
+def finite(value: Column) -> Column:
+    """Second step of ``parse_float32``: infinities become null."""
     return F.when(F.abs(value) < F.lit(float("inf")), value).cast("float")
 
 
+def hour_text(timestamp: Column) -> Column:
+    """The text between the first ``T`` and the next ``:`` or ``T``."""
+    first_t = F.instr(timestamp, "T")
+    after_t = F.when(first_t > 0, timestamp.substr(first_t + 1, F.length(timestamp)))
+    return F.substring_index(F.substring_index(after_t, ":", 1), "T", 1)
+
+
+def int_or_zero(text: Column, kind: str = "int") -> Column:
+    """A plain signed integer of the given type, else 0."""
+    return F.coalesce(F.when(_only(text, "0123456789+-"), text.try_cast(kind)), F.lit(0).cast(kind))
+
+
+def parse_float32(text: Column) -> Column:
+    """The nearest float32 of a plain decimal number (``FLOAT_PATTERN``);
+    null if the text is not one or the value overflows to infinity.  Over the
+    characters ``0-9+-.eE`` the cast accepts exactly the pattern's strings,
+    so NaN, infinities, hex floats and type suffixes never get through."""
+    return finite(float32_candidate(text))
+
+
 def day_of(timestamp: Column) -> Column:
     """Timestamp text before its first ``T``; the whole text if it has none."""
     return F.substring_index(timestamp, "T", 1)
@@ -58,11 +87,7 @@ def day_of(timestamp: Column) -> Column:
 def hour_of(timestamp: Column) -> Column:
     """The signed integer between the first ``T`` and the next ``:`` or ``T``,
     else 0.  Not range-checked, so hour 25 stays 25."""
-    part = F.regexp_extract(timestamp, r"^[^T]*T([^:T]*)", 1)
-    return F.coalesce(
-        F.when(part.rlike(INTEGER_PATTERN), part.try_cast("int")),
-        F.lit(0),
-    )
+    return int_or_zero(hour_text(timestamp))
 
 
 def type_key_of(sensor_type: Column) -> Column:

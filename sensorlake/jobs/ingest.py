@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +19,30 @@ from sensorlake.sources.tables import export_lines, readings
 def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str) -> dict:
     """Quarantine rejected lines and upsert the accepted ones (seq = line id).
 
-    Counters come from the two writes themselves: lines by status while the
-    quarantine is written, and keys stored while the merged datasets are.
+    The lines are read, spread and classified once and kept for both
+    writes.  Counters come from the writes themselves: lines by status while
+    the quarantine is written, and keys stored while the merged datasets are.
     """
     line_obs = Observation("lines")
-    status = clean.line_status(lines).observe(
-        line_obs,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("status") == "empty").alias("lines_empty"),
-        F.count_if(F.col("status") == "rejected").alias("lines_rejected"),
-        F.count_if(F.col("status") == "accepted").alias("lines_accepted"),
-    )
-    clean.reject_malformed(status.drop("status")).write.mode("append").parquet(quarantine)
-    typed = clean.typed_measurements(lines).withColumnRenamed("line_id", "seq")
-    store_obs = Observation("store")
-    store.upsert(
-        typed,
-        observe=lambda df: df.observe(store_obs, F.count_if(F.col("seq").isNotNull()).alias("keys_loaded")),
-    )
-    return {**line_obs.get, **store_obs.get}
+    status = clean.line_status(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counted = status.observe(
+            line_obs,
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if(F.col("status") == "empty").alias("lines_empty"),
+            F.count_if(F.col("status") == "rejected").alias("lines_rejected"),
+            F.count_if(F.col("status") == "accepted").alias("lines_accepted"),
+        )
+        clean.reject_malformed(counted.drop("status")).write.mode("append").parquet(quarantine)
+        typed = clean.typed_measurements(status.drop("status")).withColumnRenamed("line_id", "seq")
+        store_obs = Observation("store")
+        store.upsert(
+            typed,
+            observe=lambda df: df.observe(store_obs, F.count_if(F.col("seq").isNotNull()).alias("keys_loaded")),
+        )
+        return {**line_obs.get, **store_obs.get}
+    finally:
+        status.unpersist()
 
 
 def file_ingest(spark: SparkSession, folder: str) -> DataFrame:

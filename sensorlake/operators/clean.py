@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.parse import (
     day_of,
-    hour_of,
-    parse_float32,
-    parse_sensor_id,
+    finite,
+    float32_candidate,
+    hour_text,
+    int_or_zero,
     type_key_of,
     unicode_trim,
 )
@@ -64,28 +65,43 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return with_field_count(lines).where(F.col("n_fields") >= N_FIELDS)
 
 
-def typed_from_fields(fields: Column) -> dict[str, Column]:
-    """Typed measurement columns from an array of at least 11 raw fields."""
-    raw = {name: unicode_trim(F.get(fields, pos)) for name, pos in FIELD_POSITIONS.items()}
-    timestamp = raw["timestamp"]
-    cols: dict[str, Column] = {
-        "sensor_id": parse_sensor_id(raw["sensor_id"]),
-        "sensor_type": raw["sensor_type"],
-        "timestamp": timestamp,
-        "day": day_of(timestamp),
-        "hour": hour_of(timestamp),
-        "type_key": type_key_of(raw["sensor_type"]),
+def with_typed_fields(df: DataFrame, fields_col: str = "fields") -> DataFrame:
+    """Add the typed measurement columns computed from an array column of at
+    least 11 raw fields.
+
+    Three projections, each reading the previous one's columns: trim every
+    field once, then check and cast, then drop infinities and derive the
+    day, hour and type.  Written as one expression, every use of a trimmed
+    field would repeat the trim (and the cast inside conditional branches).
+    """
+    raw = df.withColumns(
+        {f"_raw_{n}": unicode_trim(F.get(F.col(fields_col), pos)) for n, pos in FIELD_POSITIONS.items()}
+    )
+    ts = F.col("_raw_timestamp")
+    cast = raw.withColumns(
+        {
+            "_id": int_or_zero(F.col("_raw_sensor_id"), "bigint"),
+            "_hour": int_or_zero(hour_text(ts)),
+            **{f"_num_{n}": float32_candidate(F.col(f"_raw_{n}")) for n in FLOAT_COLUMNS},
+        }
+    )
+    typed = {
+        "sensor_id": F.col("_id"),
+        "sensor_type": F.col("_raw_sensor_type"),
+        "timestamp": ts,
+        "day": day_of(ts),
+        "hour": F.col("_hour"),
+        "type_key": type_key_of(F.col("_raw_sensor_type")),
+        **{n: finite(F.col(f"_num_{n}")) for n in FLOAT_COLUMNS},
     }
-    for name in FLOAT_COLUMNS:
-        cols[name] = parse_float32(raw[name])
-    return cols
+    helpers = [c for c in cast.columns if c.startswith(("_raw_", "_num_")) or c in ("_id", "_hour")]
+    return cast.withColumns(typed).drop(*helpers)
 
 
 def typed_measurements(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """Every accepted data line as a typed measurement row."""
-    accepted = accepted_lines(lines).withColumn("fields", split_fields(F.col("line")))
-    typed = typed_from_fields(F.col("fields"))
-    return accepted.select(*keep, *[typed[c].alias(c) for c in READING_COLUMNS])
+    accepted = accepted_lines(lines).select(*keep, split_fields(F.col("line")).alias("fields"))
+    return with_typed_fields(accepted).select(*keep, *READING_COLUMNS)
 
 
 def line_status(lines: DataFrame) -> DataFrame:

@@ -35,14 +35,13 @@ def to_topic_messages(typed: DataFrame, n_partitions: int = DEFAULT_TOPIC_PARTIT
 def line_messages(lines: DataFrame, n_partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
     """Every export line with its status and, for accepted lines, the message
     it publishes (seq = line id); other lines carry no usable message."""
-    from sensorlake.operators.clean import line_status, split_fields, typed_from_fields
+    from sensorlake.operators.clean import line_status, split_fields, with_typed_fields
 
-    status = line_status(lines)
-    typed = typed_from_fields(split_fields(F.col("line")))
-    return status.select(
+    status = line_status(lines).select("status", "line_id", split_fields(F.col("line")).alias("fields"))
+    return with_typed_fields(status).select(
         "status",
         F.col("line_id").alias("seq"),
-        *[typed[c].alias(c) for c in READING_COLUMNS],
+        *READING_COLUMNS,
     ).select(
         "status",
         "seq",
