@@ -5,9 +5,15 @@ inside every dataset.
 Besides the 14 reading columns it keeps ``seq``, the arrival position of the
 load that wrote the row (null for rows whose origin is unknown), so that a
 later load cannot be overtaken by an earlier one replayed out of order.  The
-partition columns ``p_type`` and ``p_day`` copy ``type_key`` and ``day``;
-they exist because Spark reads an empty partition value back as null, while
-the copies inside the files keep the exact text.
+partition columns ``p_type`` and ``p_day`` name the folder of a dataset;
+the exact ``type_key`` and ``day`` text stays inside the files (Spark reads
+an empty partition value back as null).  Every calendar day has a folder of
+its own.  Days that are not a calendar date come from malformed timestamps
+and would otherwise make one tiny folder per reading; they share an overflow
+folder per date prefix (``2025-05-07 00:19:15`` goes to
+``2025-05-07.other``), or one of ``OVERFLOW_BUCKETS`` hashed folders when
+they do not start with a date.  The folder count is therefore bounded by
+types times days, and a load rewrites only the overflow folders it touches.
 
 Upserts rewrite only the datasets they touch.  A single writer per table is
 assumed; readers see each dataset either before or after a load.
@@ -18,15 +24,18 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.parse import normalize_day, normalize_type
+from sensorlake.functions.parse import is_calendar_date, normalize_day, normalize_type
 from sensorlake.schema import READING_COLUMNS, READINGS_SCHEMA
 
 PARTITION_COLUMNS = ["p_type", "p_day"]
 STORE_COLUMNS = [*READING_COLUMNS, "seq", *PARTITION_COLUMNS]
-_SORT_COLUMNS = [*PARTITION_COLUMNS, "hour", "sensor_id", "timestamp"]
+# The write order; it starts with the folder and ends with the full row key.
+_SORT_COLUMNS = [*PARTITION_COLUMNS, "type_key", "day", "hour", "sensor_id", "timestamp"]
+# Hashed overflow folders per type for days that do not start with a date.
+OVERFLOW_BUCKETS = 16
 # Largest number of touched datasets turned into a static partition filter.
 MAX_LISTED_DATASETS = 20000
 
@@ -37,9 +46,22 @@ def _ddl_columns() -> str:
     return ", ".join(cols)
 
 
+def partition_day(day: Column) -> Column:
+    """The ``p_day`` folder of a day: the day itself when it is a calendar
+    date, else its overflow folder; null for an empty or missing day."""
+    prefix = F.substring(day, 1, 10)
+    bucket = F.pmod(F.xxhash64(day), F.lit(OVERFLOW_BUCKETS)).cast("string")
+    return (
+        F.when(day.isNull() | (day == F.lit("")), F.lit(None).cast("string"))
+        .when(is_calendar_date(day), day)
+        .when(is_calendar_date(prefix), F.concat(prefix, F.lit(".other")))
+        .otherwise(F.concat(F.lit("other."), bucket))
+    )
+
+
 def with_partition_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumn("p_type", F.nullif(F.col("type_key"), F.lit(""))).withColumn(
-        "p_day", F.nullif(F.col("day"), F.lit(""))
+        "p_day", partition_day(F.col("day"))
     )
 
 
@@ -95,7 +117,7 @@ class ReadingStore:
         table = self.spark.table(self.full_name)
         return table.where(
             F.col("p_type").eqNullSafe(F.nullif(F.lit(t), F.lit("")))
-            & F.col("p_day").eqNullSafe(F.nullif(F.lit(d), F.lit("")))
+            & F.col("p_day").eqNullSafe(partition_day(F.lit(d)))
             & (F.col("type_key") == t)
             & (F.col("day") == d)
         ).select(*READING_COLUMNS)
@@ -209,14 +231,52 @@ class ReadingStore:
         self.drop_datasets([(normalize_type(sensor_type), normalize_day(day))])
 
     def drop_datasets(self, datasets: list[tuple[str, str]]) -> None:
-        """Drop several datasets (with their files) in one catalog statement."""
+        """Drop several datasets.  Calendar days go with their folders in one
+        catalog statement; other days share overflow folders, which are
+        rewritten without them."""
         if not datasets:
             return
-        specs = ", ".join(f"PARTITION (p_type = {_sql_text(t)}, p_day = {_sql_text(d)})" for t, d in datasets)
+        keys = self.spark.createDataFrame(datasets, "type_key string, day string")
+        folders = with_partition_columns(keys).select(
+            "type_key", "day", *PARTITION_COLUMNS, is_calendar_date(F.col("day")).alias("own_folder")
+        ).collect()
+        own = [(r["p_type"], r["p_day"]) for r in folders if r["own_folder"]]
+        shared = [r for r in folders if not r["own_folder"]]
+        if shared:
+            self._drop_from_shared(keys, sorted({(r["p_type"], r["p_day"]) for r in shared}))
+        self._drop_folders(own)
+
+    def _drop_folders(self, folders: list[tuple[str | None, str | None]]) -> None:
+        if not folders:
+            return
+        specs = ", ".join(f"PARTITION (p_type = {_sql_text(t)}, p_day = {_sql_text(d)})" for t, d in folders)
         self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {specs}")
 
+    def _drop_from_shared(self, keys: DataFrame, folders: list[tuple[str | None, str | None]]) -> None:
+        """Rewrite shared overflow folders without the given datasets; a
+        folder left with no rows is dropped.  The key list is the caller's
+        own (one row per dataset), so it is broadcast."""
+        listed = self.spark.createDataFrame(folders, "p_type string, p_day string")
+        table = self.spark.table(self.full_name)
+        in_folders = table.where(self._touched_filter(listed)).join(
+            F.broadcast(listed),
+            table["p_type"].eqNullSafe(listed["p_type"]) & table["p_day"].eqNullSafe(listed["p_day"]),
+            "left_semi",
+        )
+        kept = in_folders.join(
+            F.broadcast(keys),
+            in_folders["type_key"].eqNullSafe(keys["type_key"]) & in_folders["day"].eqNullSafe(keys["day"]),
+            "left_anti",
+        ).select(*STORE_COLUMNS)
+        staging = self._staging_path()
+        kept.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging).select(*STORE_COLUMNS)
+        self._insert_overwrite(staged)
+        left = {(r["p_type"], r["p_day"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
+        self._drop_folders([f for f in folders if f not in left])
+
 
-def _sql_text(value: str) -> str:
-    if value == "":
+def _sql_text(value: str | None) -> str:
+    if value is None or value == "":
         return "NULL"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

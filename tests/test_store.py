@@ -98,3 +98,45 @@ def test_tiering_moves_old_datasets_once(spark, small):
     assert all(r["day"] < "2025-05-16" for r in moved)
     assert hot.rows().count() + cold.rows().count() == total
     assert move_to_cold(hot, cold, "2025-06-15", 30, log).count() == 0
+
+
+def _row_on(timestamp, day, sensor_id=7, temperature=21.5):
+    row = list(ROW)
+    row[0], row[5], row[7], row[11] = sensor_id, day, timestamp, temperature
+    return tuple(row)
+
+
+def test_malformed_days_share_overflow_folders_and_stay_exact(spark):
+    store = _store(spark)
+    # Made-up readings: a well-formed day, two space-separated timestamps of one
+    # date, a day with no date at all, an empty day and a missing day.
+    odd = [
+        _row_on("2025-06-01T02:00:30", "2025-06-01"),
+        _row_on("2025-06-01 02:00:30", "2025-06-01 02:00:30"),
+        _row_on("2025-06-01 05:10:00", "2025-06-01 05:10:00"),
+        _row_on("garbage", "garbage"),
+        _row_on("", ""),
+        _row_on(None, None),
+    ]
+    store.upsert(_with_seq(spark, [(r, i) for i, r in enumerate(odd)]))
+    folders = {os.path.relpath(os.path.dirname(f), store.location) for f in _files(store.location)}
+    assert {f.split("p_day=")[1] for f in folders} >= {"2025-06-01", "2025-06-01.other"}
+    assert len(folders) == 4
+    assert sorted(store.rows().collect(), key=str) == sorted(spark.createDataFrame(odd, READINGS_SCHEMA).collect(), key=str)
+
+    # A later load of one malformed day replaces only its own row.
+    store.upsert(_with_seq(spark, [(_row_on("2025-06-01 05:10:00", "2025-06-01 05:10:00", temperature=30.0), 10)]))
+    temps = {r["day"]: r["temperature"] for r in store.rows().collect()}
+    assert temps["2025-06-01 05:10:00"] == 30.0 and temps["2025-06-01 02:00:30"] == 21.5
+    assert store.rows().count() == len(odd)
+
+    # Truncating one malformed day keeps its folder-mates; the last one goes with the folder.
+    store.truncate_dataset("bme280", "2025-06-01 02:00:30")
+    assert sorted(r["day"] for r in store.rows().where(F.col("day").startswith("2025-06-01 ")).collect()) == [
+        "2025-06-01 05:10:00"
+    ]
+    assert store.dataset("bme280", "2025-06-01").count() == 1
+    store.truncate_dataset("bme280", "2025-06-01 05:10:00")
+    store.truncate_dataset("bme280", "garbage")
+    assert not any(".other" in f for f in _files(store.location))
+    assert store.rows().count() == 3
