@@ -45,6 +45,13 @@ def _is_number(name: str) -> Column:
     return _kind(name).isin(*_NUMBER_KINDS)
 
 
+def _closed_inside(value: Column) -> Column:
+    """A bracket in the value must not close the array around it: such text
+    fails to parse inside an object."""
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(value.contains("]"), in_object.isNotNull()).otherwise(F.lit(True))
+
+
 def decode_frame(df: DataFrame, value_col: str = "value") -> tuple[DataFrame, dict[str, Column], Column]:
     """Parse message values once and return the frame with helper columns,
     the typed field expressions and the reject reason (null when accepted).
@@ -67,7 +74,7 @@ def decode_frame(df: DataFrame, value_col: str = "value") -> tuple[DataFrame, di
     )
     fields = parsed.withColumns(
         {
-            "_whole_ok": F.col("_w").isNotNull() & F.try_variant_get("_w", "$[1]", "variant").isNull(),
+            "_whole_ok": F.col("_w").isNotNull() & F.try_variant_get("_w", "$[1]", "variant").isNull() & _closed_inside(value),
             **{f"_v_{n}": F.try_variant_get("_w", f"$[0].{n}", "variant") for n in MESSAGE_FIELDS},
         }
     ).drop("_w")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.parse import is_calendar_date
 from sensorlake.operators import clean, messages
 from sensorlake.operators.chunks import assign_chunks, raw_day
 from sensorlake.plans import export_reports
@@ -13,6 +14,7 @@ from sensorlake.schema import DEFAULT_TOPIC_PARTITIONS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import topic as topic_io
 from sensorlake.sources.export_files import write_semicolon_files
+from sensorlake.sources.store import load_time
 from sensorlake.sources.tables import export_lines
 
 
@@ -36,8 +38,7 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ordered(df: DataFrame, *cols: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
 def extract_day(spark: SparkSession, folder: str, day: str = "2025-06-01", output: str | None = None) -> DataFrame:
@@ -54,7 +55,9 @@ def extract_day(spark: SparkSession, folder: str, day: str = "2025-06-01", outpu
 
 
 def split_by_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every data line with at least 6 fields, written into one folder per day.
+    """Every data line with at least 6 fields, written into one folder per
+    day.  Days that are not a date share the folder ``other``; the returned
+    rows keep their exact text.
 
     Lines are range-partitioned by (day, line id), so each day's lines are
     spread over tasks in order and a day holding most lines is not one task.
@@ -62,28 +65,33 @@ def split_by_day(spark: SparkSession, folder: str, output: str | None = None) ->
     data = clean.data_lines(export_lines(spark, folder))
     placed = data.select("line_id", raw_day(F.col("line")).alias("day"), "line").where(F.col("day").isNotNull())
     path = output or f"{new_run_dir(spark, 'split_by_day')}/days"
-    write_semicolon_files(_ordered(placed, "day", "line_id"), path, partition_by=["day"])
+    folder = F.when(is_calendar_date(F.col("day")), F.col("day")).otherwise(F.lit("other"))
+    filed = placed.select("line_id", "line", folder.alias("day"))
+    write_semicolon_files(_ordered(filed, "day", "line_id"), path, partition_by=["day"])
     return placed
 
 
 def write_chunks(spark: SparkSession, lines: DataFrame, n_chunks: int, output: str) -> DataFrame:
     """Assign chunks and write them twice: as header-first ';' files for
     external producers, and as a Parquet chunk table (with line ids) that
-    the Spark producer reads one chunk of.  Chunks with the same number from
-    an earlier run are replaced."""
+    the Spark producer reads one chunk of.  Each run writes a folder of its
+    own, and readers take the latest, so no chunk of an earlier run is left
+    among them."""
     chunked = assign_chunks(clean.data_lines(lines), n_chunks)
     rows = chunked.select("line_id", "file_name", "line_no", "line", "position", "chunk_id")
-    ordered = _ordered(rows, "position")
-    (
-        ordered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chunk_id")
-        .parquet(f"{output}/table")
-    )
-    write_semicolon_files(ordered, f"{output}/files", partition_by=["chunk_id"])
+    ordered = _ordered(rows, "position").withColumn("run", F.lit(load_time()))
+    write_semicolon_files(ordered, f"{output}/files", partition_by=["run", "chunk_id"], mode="append")
+    ordered.write.mode("append").partitionBy("run", "chunk_id").parquet(f"{output}/table")
     return rows
 
 
+def read_chunk(spark: SparkSession, chunks: str, chunk: int) -> DataFrame:
+    """The lines of one chunk of the latest run; only its folder is read."""
+    table = spark.read.parquet(f"{chunks}/table")
+    latest = table.agg(F.max("run")).first()[0]
+    return table.where((F.col("run") == latest) & (F.col("chunk_id") == chunk)).select("line_id", "file_name", "line_no", "line")
+
+
 def split_chunks(spark: SparkSession, folder: str, n_chunks: int = 12, output: str | None = None) -> DataFrame:
     path = output or new_run_dir(spark, "split_chunks")
     rows = write_chunks(spark, export_lines(spark, folder), n_chunks, path)
@@ -149,11 +157,7 @@ def chunk_publish(
     valid = isinstance(chunk, int) and not isinstance(chunk, bool) and 0 <= chunk < n_chunks
     lines = None
     if valid:
-        lines = (
-            spark.read.parquet(f"{chunk_root}/table")
-            .where(F.col("chunk_id") == F.lit(chunk))
-            .select("line_id", "file_name", "line_no", "line")
-        )
+        lines = read_chunk(spark, chunk_root, chunk)
         if lines.isEmpty():
             lines = None
     if lines is None:

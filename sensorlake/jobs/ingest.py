@@ -38,7 +38,8 @@ def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str) -> dict:
         store_obs = Observation("store")
         store.upsert(
             typed,
-            observe=lambda df: df.observe(store_obs, F.count_if(F.col("seq").isNotNull()).alias("keys_loaded")),
+            "export lines",
+            observe=lambda df: df.observe(store_obs, F.count_if(F.col("is_new")).alias("keys_loaded")),
         )
         return {**line_obs.get, **store_obs.get}
     finally:

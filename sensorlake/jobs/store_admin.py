@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.parse import is_calendar_date
 from sensorlake.plans import tenants as tenant_plans
+from sensorlake.schema import ROW_KEY
 from sensorlake.session import new_run_dir
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings, tenant_sensors, tenants
@@ -32,31 +34,32 @@ def move_to_cold(hot: ReadingStore, cold: ReadingStore, run_date: str, hot_days:
     """Move every dataset whose day is a valid date more than ``hot_days``
     before ``run_date`` from ``hot`` to ``cold``.
 
-    The datasets are copied with a dynamic partition overwrite (so a retried
-    move replaces, never duplicates), their row counts are compared between
-    the two stores in one aggregate, and only the verified datasets are then
-    dropped from ``hot`` in one catalog statement.  Until that drop a reader
-    of ``hot`` sees the whole dataset; afterwards ``cold`` holds all of it.
-    Each move is appended to ``moves_log`` with the run time.
+    The rows are merged into ``cold`` by key, so a retried move changes nothing
+    and rows that arrive late for a moved day join the others there.  Only
+    when every key is found in ``cold`` are the datasets dropped from ``hot``,
+    in one catalog statement.  Until then a reader of ``hot`` sees them whole.
+    Only the moved days' folders are read on either side.  Each move is
+    appended to ``moves_log`` with the run time; ``n_cold`` counts the moved
+    keys found in cold storage.
     """
     spark = hot.spark
     cutoff = (dt.date.fromisoformat(run_date) - dt.timedelta(days=hot_days)).isoformat()
-    old = hot.rows(with_seq=True).where(is_calendar_date(F.col("day")) & (F.col("day") < F.lit(cutoff)))
-    cold.upsert(old)
-    hot_counts = hot.datasets().where(is_calendar_date(F.col("day")) & (F.col("day") < F.lit(cutoff)))
-    cold_counts = cold.datasets().withColumnRenamed("n_records", "n_cold")
-    checked = hot_counts.withColumnRenamed("n_records", "n_hot").join(cold_counts, ["type_key", "day"], "left")
+    old = hot.days_before(cutoff)
+    cold.merge(old)
+    found = cold.days_before(cutoff).select(*[F.col(c).alias(f"cold_{c}") for c in ROW_KEY], F.lit(1).alias("found"))
+    same_key = reduce(and_, [F.col(c).eqNullSafe(F.col(f"cold_{c}")) for c in ROW_KEY])
+    checked = old.join(found, same_key, "left").groupBy("type_key", "day").agg(F.count("*").alias("n_hot"), F.count("found").alias("n_cold"))
     # One row per dataset to move: the list is bounded by the number of datasets.
     moves = checked.collect()
-    failed = [(r["type_key"], r["day"]) for r in moves if r["n_cold"] != r["n_hot"]]
-    if failed:
-        raise RuntimeError(f"cold copies do not match hot counts for {failed[:5]}")
+    missing = [(r["type_key"], r["day"]) for r in moves if r["n_cold"] != r["n_hot"]]
+    if missing:
+        raise RuntimeError(f"cold storage lacks rows of {missing[:5]}")
     hot.drop_datasets([(r["type_key"], r["day"]) for r in moves])
     verified = spark.createDataFrame(
         [(r["type_key"], r["day"], r["n_hot"], r["n_cold"]) for r in moves],
         "type_key string, day string, n_hot bigint, n_cold bigint",
     )
-    left = hot.datasets().withColumnRenamed("n_records", "n_left")
+    left = hot.days_before(cutoff).groupBy("type_key", "day").agg(F.count("*").alias("n_left"))
     result = (
         verified.join(left, ["type_key", "day"], "left")
         .select("type_key", "day", "n_hot", "n_cold", F.coalesce("n_left", F.lit(0)).cast("bigint").alias("n_left"))

@@ -50,7 +50,11 @@ def key_colocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def throughput_windows(spark: SparkSession, folder: str, seconds: int = 10) -> DataFrame:
-    return topic_reports.throughput_windows(messages.decode_messages(topic_messages(spark, folder)), seconds)
+    """Rows inserted per interval, counted while the topic streams by."""
+    root = new_run_dir(spark, "throughput_windows")
+    query = live_counts.start_throughput(spark, topic_source(folder), f"{root}/counts", f"{root}/_checkpoint", seconds)
+    query.awaitTermination()
+    return live_counts.current_throughput(spark, f"{root}/counts", seconds)
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +68,12 @@ def topic_backfill(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "topic_backfill")
     store = ReadingStore.fresh(spark, root)
     store.load_snapshot(readings(spark, folder))
-    decoded = messages.decode_with_status(topic_messages(spark, folder))
-    messages.rows_where(decoded, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
-    store.upsert(messages.rows_where(decoded, True, [*READING_COLUMNS, "seq"]))
+    decoded = messages.decode_with_status(topic_messages(spark, folder)).persist()
+    try:
+        messages.rows_where(decoded, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
+        store.upsert(messages.rows_where(decoded, True, [*READING_COLUMNS, "seq"]), "topic")
+    finally:
+        decoded.unpersist()
     return store.rows()
 
 
@@ -131,7 +138,8 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
     )
     store.upsert(
         accepted,
-        observe=lambda df: df.observe(stored, F.count_if(F.col("seq").isNotNull()).alias("keys_stored")),
+        "topic",
+        observe=lambda df: df.observe(stored, F.count_if(F.col("is_new")).alias("keys_stored")),
     )
     p, c, s = produced, consumer.get, stored.get
     row = {

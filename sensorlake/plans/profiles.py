@@ -166,29 +166,36 @@ PLAUSIBLE_RANGES = {
 }
 
 
-def reading_anomalies(readings: DataFrame, z_limit: float = 4.0, min_group: int = 5) -> DataFrame:
+#: What a sensor's temperatures at one hour usually deviate by, in degrees, and
+#: how many readings this counts as beside the sensor's own.
+USUAL_DEVIATION, USUAL_WEIGHT = 3.0, 4
+
+
+def reading_anomalies(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
     """Readings that look wrong for their sensor and hour of day.
 
     A reading is flagged when a value lies outside its plausible range, or
-    when its temperature is more than ``z_limit`` standard deviations away
-    from the mean of that sensor at that hour over all days (groups of at
-    least ``min_group`` values).  Group statistics are one partially
-    aggregated pass; joining them back lets adaptive execution broadcast
-    the statistics when small and split a hot sensor's partitions otherwise.
+    when its temperature is more than ``z_limit`` deviations away from the mean
+    of the sensor's other readings at that hour over all days.  The reading
+    itself is left out of both, so that it cannot hide in them.  With few
+    others, the deviation leans on a usual one.  Sensor 0 stands for unknown
+    sensors and has no mean.
+
+    Sums per group are one partially aggregated pass; joining them back lets
+    adaptive execution broadcast them when small and split a hot sensor's
+    partitions otherwise.
     """
     group = ["type_key", "sensor_id", "hour"]
     temp = F.col("temperature").cast("double")
-    stats = readings.groupBy(*group).agg(
-        F.count(temp).alias("n_group"),
-        F.avg(temp).alias("mean_temperature"),
-        F.stddev_samp(temp).alias("sd_temperature"),
-    )
-    scored = readings.join(stats, group, "left").withColumn(
-        "z_temperature",
-        F.when(
-            (F.col("n_group") >= min_group) & (F.col("sd_temperature") > 0),
-            (temp - F.col("mean_temperature")) / F.col("sd_temperature"),
-        ),
+    sums = readings.where("sensor_id <> 0").groupBy(*group).agg(F.count(temp).alias("n"), F.sum(temp).alias("total"), F.sum(temp * temp).alias("squares"))
+    others = F.when(temp.isNotNull() & (F.col("n") > 1), F.col("n") - 1)
+    mean = (F.col("total") - temp) / others
+    squares = F.greatest(F.col("squares") - temp * temp - others * mean * mean, F.lit(0.0))
+    deviation = F.sqrt((squares + F.lit(USUAL_WEIGHT * USUAL_DEVIATION**2)) / (others - 1 + USUAL_WEIGHT))
+    scored = (
+        readings.join(sums, group, "left")
+        .withColumns({"mean_temperature": mean, "sd_temperature": deviation})
+        .withColumn("z_temperature", (temp - F.col("mean_temperature")) / F.col("sd_temperature"))
     )
     reasons = [
         F.when(~F.col(c).cast("double").between(lo, hi), F.lit(f"{c} out of range"))

@@ -60,21 +60,22 @@ def interval_start(ts_col, seconds: int):
     return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), start_second.cast("decimal(18,6)"))
 
 
-def throughput_windows(decoded: DataFrame, seconds: int = 10) -> DataFrame:
+def rows_per_interval(decoded: DataFrame, seconds: int) -> DataFrame:
+    """``(window_start, n_rows)`` of each aligned interval with a row."""
+    if seconds < 1:
+        raise ValueError("the interval must be at least one second")
+    started = decoded.withColumn("window_start", interval_start(F.col("ingested_at"), seconds))
+    return started.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def throughput_windows(per_interval: DataFrame, seconds: int = 10) -> DataFrame:
     """Inserted rows per aligned interval, per second, and a running total.
 
     The running total is a prefix sum within each day (bounded by the
     intervals of one day) plus the totals of earlier days (one row per day),
     so no window ever holds the whole history in one task.
     """
-    if seconds < 1:
-        raise ValueError("the interval must be at least one second")
-    per_window = (
-        decoded.withColumn("window_start", interval_start(F.col("ingested_at"), seconds))
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("d", F.to_date("window_start"))
-    )
+    per_window = per_interval.withColumn("d", F.to_date("window_start"))
     in_day = Window.partitionBy("d").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     day_totals = per_window.groupBy("d").agg(F.sum("n_rows").alias("day_rows"))
     earlier = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,26 +2,33 @@
 dataset (sensor type and day) and sorted by hour, sensor and timestamp
 inside every dataset.
 
-Besides the 14 reading columns it keeps ``seq``, the arrival position of the
-load that wrote the row (null for rows whose origin is unknown), so that a
-later load cannot be overtaken by an earlier one replayed out of order.  The
-partition columns ``p_type`` and ``p_day`` name the folder of a dataset;
-the exact ``type_key`` and ``day`` text stays inside the files (Spark reads
-an empty partition value back as null).  Every calendar day has a folder of
-its own.  Days that are not a calendar date come from malformed timestamps
-and would otherwise make one tiny folder per reading; they share an overflow
-folder per date prefix (``2025-05-07 00:19:15`` goes to
-``2025-05-07.other``), or one of ``OVERFLOW_BUCKETS`` hashed folders when
-they do not start with a date.  The folder count is therefore bounded by
-types times days, and a load rewrites only the overflow folders it touches.
-
-Upserts rewrite only the datasets they touch.  A single writer per table is
-assumed; readers see each dataset either before or after a load.
+**Folders.**  ``p_type`` and ``p_day`` name the folder of a dataset and are
+never null, so filters on them prune; the exact ``type_key`` and ``day`` text
+stays inside the files.  Every calendar day has a folder of its own.  Other
+days come from malformed timestamps and would make one tiny folder per
+reading; they share a folder per date prefix (``2025-05-07 00:19:15`` goes to
+``2025-05-07.other``) or the folder ``other``.
+
+**Loads.**  A load merges its rows with the datasets that they touch, writes
+these once into a folder of its own, and then points each dataset's partition
+at its new files.  So a dataset is always whole, either before or after the
+load; a load that stops at any moment is simply run again.  No session setting
+is changed.  Loads of one table that run in one application wait for each
+other; only one application at a time may write a table.
+
+**Which row wins.**  Every row keeps its ``source``, the time ``loaded`` and
+its arrival position ``seq`` in that source.  Among rows of one source the
+largest position wins, among sources the later load.  A load that is run
+again keeps its time, and therefore changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from threading import RLock
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,38 +38,45 @@ from sensorlake.functions.parse import is_calendar_date, normalize_day, normaliz
 from sensorlake.schema import READING_COLUMNS, READINGS_SCHEMA
 
 PARTITION_COLUMNS = ["p_type", "p_day"]
-STORE_COLUMNS = [*READING_COLUMNS, "seq", *PARTITION_COLUMNS]
+ORIGIN_COLUMNS = ["source", "loaded", "seq"]
+STORE_COLUMNS = [*READING_COLUMNS, *ORIGIN_COLUMNS, *PARTITION_COLUMNS]
 # The write order; it starts with the folder and ends with the full row key.
 _SORT_COLUMNS = [*PARTITION_COLUMNS, "type_key", "day", "hour", "sensor_id", "timestamp"]
-# Hashed overflow folders per type for days that do not start with a date.
-OVERFLOW_BUCKETS = 16
-# Largest number of touched datasets turned into a static partition filter.
-MAX_LISTED_DATASETS = 20000
+# The folder of types and days without text.
+_NO_TEXT = "none"
+
+_LOCKS: defaultdict[str, RLock] = defaultdict(RLock)
 
 
 def _ddl_columns() -> str:
     cols = [f"`{f.name}` {f.dataType.simpleString().upper()}" for f in READINGS_SCHEMA.fields]
-    cols += ["`seq` BIGINT", "`p_type` STRING", "`p_day` STRING"]
+    cols += ["`source` STRING", "`loaded` BIGINT", "`seq` BIGINT", "`p_type` STRING", "`p_day` STRING"]
     return ", ".join(cols)
 
 
+def partition_type(type_key: Column) -> Column:
+    return F.coalesce(F.nullif(type_key, F.lit("")), F.lit(_NO_TEXT))
+
+
 def partition_day(day: Column) -> Column:
     """The ``p_day`` folder of a day: the day itself when it is a calendar
-    date, else its overflow folder; null for an empty or missing day."""
+    date, else the shared folder of its date prefix or of all other days."""
     prefix = F.substring(day, 1, 10)
-    bucket = F.pmod(F.xxhash64(day), F.lit(OVERFLOW_BUCKETS)).cast("string")
     return (
-        F.when(day.isNull() | (day == F.lit("")), F.lit(None).cast("string"))
+        F.when(day.isNull() | (day == F.lit("")), F.lit(_NO_TEXT))
         .when(is_calendar_date(day), day)
         .when(is_calendar_date(prefix), F.concat(prefix, F.lit(".other")))
-        .otherwise(F.concat(F.lit("other."), bucket))
+        .otherwise(F.lit("other"))
     )
 
 
 def with_partition_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("p_type", F.nullif(F.col("type_key"), F.lit(""))).withColumn(
-        "p_day", partition_day(F.col("day"))
-    )
+    return rows.withColumn("p_type", partition_type(F.col("type_key"))).withColumn("p_day", partition_day(F.col("day")))
+
+
+def load_time() -> int:
+    """Now, in microseconds: later loads have larger times."""
+    return time.time_ns() // 1000
 
 
 class ReadingStore:
@@ -73,9 +87,11 @@ class ReadingStore:
         self.namespace = namespace
         self.location = location.rstrip("/")
         self.table_name = table
-        # True only while this object knows the table holds no rows (it just
-        # created or reset it); the first upsert then needs no merge.
-        self._empty = False
+        # Readers may go on with replaced files for so long.
+        self.keep_seconds = 3600.0
+        # Where this object wrote each folder's files, and what it replaced.
+        self._places: dict[tuple[str, str], str] = {}
+        self._replaced: list[tuple[float, str]] = []
 
     @property
     def full_name(self) -> str:
@@ -85,9 +101,7 @@ class ReadingStore:
     def fresh(cls, spark: SparkSession, root: str, prefix: str = "sensorlake") -> "ReadingStore":
         """A new namespace with a unique name under ``root``."""
         name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-        store = cls(spark, name, f"{root.rstrip('/')}/{name}.db").create()
-        store._empty = True
-        return store
+        return cls(spark, name, f"{root.rstrip('/')}/{name}.db").create()
 
     # -- definition -------------------------------------------------------
     def create(self) -> "ReadingStore":
@@ -102,128 +116,137 @@ class ReadingStore:
     def reset_namespace(self) -> "ReadingStore":
         """Drop the namespace with its data and recreate it empty."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace}` CASCADE")
-        self.create()
-        self._empty = True
-        return self
+        return self.create()
 
     # -- reading ----------------------------------------------------------
-    def rows(self, with_seq: bool = False) -> DataFrame:
-        cols = [*READING_COLUMNS, "seq"] if with_seq else READING_COLUMNS
+    def rows(self, with_origin: bool = False) -> DataFrame:
+        cols = [*READING_COLUMNS, *ORIGIN_COLUMNS] if with_origin else READING_COLUMNS
         return self.spark.table(self.full_name).select(*cols)
 
     def dataset(self, sensor_type: str, day: str) -> DataFrame:
         """One dataset; the partition predicates prune every other folder."""
         t, d = normalize_type(sensor_type), normalize_day(day)
-        table = self.spark.table(self.full_name)
-        return table.where(
-            F.col("p_type").eqNullSafe(F.nullif(F.lit(t), F.lit("")))
-            & F.col("p_day").eqNullSafe(partition_day(F.lit(d)))
+        return self.spark.table(self.full_name).where(
+            (F.col("p_type") == partition_type(F.lit(t)))
+            & (F.col("p_day") == partition_day(F.lit(d)))
             & (F.col("type_key") == t)
             & (F.col("day") == d)
         ).select(*READING_COLUMNS)
 
+    def days_before(self, day: str) -> DataFrame:
+        """All rows of calendar days before a day, with their origin; only
+        these days' folders are read."""
+        old = is_calendar_date(F.col("p_day")) & (F.col("p_day") < F.lit(day))
+        return self.spark.table(self.full_name).where(old).select(*READING_COLUMNS, *ORIGIN_COLUMNS)
+
     def datasets(self) -> DataFrame:
         """``(type_key, day)`` of every stored dataset with its row count."""
         return self.spark.table(self.full_name).groupBy("type_key", "day").agg(F.count(F.lit(1)).alias("n_records"))
 
-    # -- writing ----------------------------------------------------------
-    def _staging_path(self) -> str:
-        return f"{self.location}/_staging/{uuid.uuid4().hex}"
-
-    def merge_plan(self, incoming: DataFrame) -> DataFrame:
-        """Winners of the touched datasets: per row key, the row with the
-        largest ``seq``, incoming rows outranking stored rows without one.
+    def _in_folders(self, folders: list[tuple[str, str]]) -> DataFrame:
+        """The stored rows of some folders; no other folder is read."""
+        named = [f"{t}/{d}" for t, d in folders]
+        return self.spark.table(self.full_name).where(F.concat_ws("/", *PARTITION_COLUMNS).isin(named))
 
-        Incoming and stored rows of the touched datasets are range-partitioned
-        on the full key, which spreads even a dataset that holds a third of the
-        table evenly over tasks, satisfies the per-key window without another
-        shuffle and leaves every task a sorted, contiguous key range to write.
+    # -- writing ----------------------------------------------------------
+    def merge_plan(self, incoming: DataFrame, folders: list[tuple[str, str]], source: str | None, loaded: int | None) -> DataFrame:
+        """The winning row of each key in the touched folders; ``is_new`` says
+        whether it is an incoming one.
+
+        Rows are range-partitioned on the full key, which spreads even a
+        dataset that holds a third of the table evenly over tasks, serves the
+        per-key window without another shuffle, and leaves every task a sorted
+        range to write.
         """
-        inc = with_partition_columns(incoming.select(*READING_COLUMNS, "seq"))
-        touched = inc.select(*PARTITION_COLUMNS).distinct()
-        table = self.spark.table(self.full_name)
-        stored = table.where(self._touched_filter(touched)).join(
-            touched,
-            table["p_type"].eqNullSafe(touched["p_type"]) & table["p_day"].eqNullSafe(touched["p_day"]),
-            "left_semi",
-        ).select(*STORE_COLUMNS)
-        return self.dedup_plan(inc.select(*STORE_COLUMNS).unionByName(stored))
-
-    def dedup_plan(self, rows: DataFrame) -> DataFrame:
-        """One row per key, the largest ``seq`` first (null last), range
-        partitioned and sorted on the key for the write."""
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rank = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(F.col("seq").desc_nulls_last()))
-        return (
-            rows.repartitionByRange(n, *_SORT_COLUMNS)
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") == 1)
-            .drop("_rank")
-        )
-
-    def _touched_filter(self, touched: DataFrame):
-        """A static partition filter covering the touched datasets, so the
-        scan of the stored side lists and reads only their folders.  The list
-        has one entry per dataset, not per row; beyond ``MAX_LISTED_DATASETS``
-        the exact semi-join alone selects the stored rows."""
-        listed = touched.limit(MAX_LISTED_DATASETS + 1).collect()
-        if len(listed) > MAX_LISTED_DATASETS:
-            return F.lit(True)
-        types = sorted({r["p_type"] for r in listed if r["p_type"] is not None})
-        days = sorted({r["p_day"] for r in listed if r["p_day"] is not None})
-        type_ok = F.col("p_type").isin(types) if types else F.lit(False)
-        day_ok = F.col("p_day").isin(days) if days else F.lit(False)
-        if any(r["p_type"] is None for r in listed):
-            type_ok = type_ok | F.col("p_type").isNull()
-        if any(r["p_day"] is None for r in listed):
-            day_ok = day_ok | F.col("p_day").isNull()
-        return type_ok & day_ok
-
-    def upsert(self, incoming: DataFrame, observe=None) -> None:
-        """Upsert rows (reading columns plus ``seq``) and rewrite only the
-        datasets they touch.  Loading the same rows twice changes nothing.
-
-        The incoming rows are persisted for the duration of the upsert, as
-        the touched-dataset list, the range sampling and the merge all read
-        them.  The merged datasets are written to a staging folder beside the
-        table first (Spark cannot overwrite a table it is reading), then
-        swapped in with a dynamic partition overwrite (columns are inserted
-        by position, in table order).  Into a table known to be empty the
-        de-duplicated rows are inserted directly.
+        stored = self._in_folders(folders).select(*STORE_COLUMNS, F.lit(False).alias("is_new"))
+        rows = incoming.select(*STORE_COLUMNS, F.lit(True).alias("is_new")).unionByName(stored)
+        # positions compare within a source, so its stored rows count as loaded now
+        rank = F.when(F.col("source") == F.lit(source), F.lit(loaded)).otherwise(F.col("loaded"))
+        order = [rank.desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col("is_new").desc()]
+        place = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(*order))
+        return rows.repartitionByRange(*_SORT_COLUMNS).withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+    def upsert(
+        self,
+        incoming: DataFrame,
+        source: str = "rows",
+        loaded: int | None = None,
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Merge rows (reading columns plus ``seq``) into the datasets they
+        touch.  ``source`` names what ``seq`` counts in, and ``loaded`` is the
+        load's time, by default now; a load that is run again must pass its
+        first time.  ``observe`` may watch the merged rows as they are written.
         """
-        incoming = incoming.select(*READING_COLUMNS, "seq").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if self._empty:
-                winners = self.dedup_plan(with_partition_columns(incoming).select(*STORE_COLUMNS))
-                if observe is not None:
-                    winners = observe(winners)
-                self._insert_overwrite(winners)
-            else:
-                winners = self.merge_plan(incoming)
-                if observe is not None:
-                    winners = observe(winners)
-                staging = self._staging_path()
-                winners.write.mode("overwrite").parquet(staging)
-                self._insert_overwrite(self.spark.read.parquet(staging).select(*STORE_COLUMNS))
-            self._empty = False
-        finally:
-            incoming.unpersist()
-
-    def _insert_overwrite(self, rows: DataFrame) -> None:
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        loaded = load_time() if loaded is None else loaded
+        origin = incoming.select(*READING_COLUMNS, F.lit(source).alias("source"), F.lit(loaded).cast("bigint").alias("loaded"), "seq")
+        self.merge(origin, source, loaded, observe)
+
+    def merge(
+        self,
+        incoming: DataFrame,
+        source: str | None = None,
+        loaded: int | None = None,
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Merge rows that carry their origin.  ``source`` and ``loaded`` are
+        given if it is the same for all of them."""
+        rows = with_partition_columns(incoming).select(*STORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows.select(*STORE_COLUMNS).write.insertInto(self.full_name, overwrite=True)
+            with _LOCKS[self.full_name]:
+                # one entry per dataset, as the catalog has
+                folders = [tuple(r) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()]
+                winners = self.merge_plan(rows, folders, source, loaded)
+                self._replace(folders, observe(winners) if observe else winners)
+                self.retire()
         finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            rows.unpersist()
+
+    def _replace(self, folders: list[tuple[str, str]], rows: DataFrame) -> None:
+        """Write the folders' new rows beside the old ones, then switch."""
+        written = f"{self.location}/loads/{uuid.uuid4().hex}"
+        rows.select(*STORE_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(written)
+        self._switch(folders, written)
+
+    def _switch(self, folders: list[tuple[str, str]], written: str) -> None:
+        """Point the partitions at their new files, each in one step."""
+        there = {tuple(part.split("=", 1)[1] for part in r[0].split("/")) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+        added = []
+        for folder in folders:
+            escaped = tuple(_path_text(part) for part in folder)
+            place = f"{written}/p_type={escaped[0]}/p_day={escaped[1]}"
+            if escaped in there or folder in there:
+                self._point(folder, place)
+            else:
+                added.append(f"{_partition(folder)} LOCATION {_sql_text(place)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(added)}")
+
+        now = time.monotonic()
+        for folder in folders:
+            if folder in self._places:
+                self._replaced.append((now, self._places[folder]))
+            self._places[folder] = f"{written}/p_type={_path_text(folder[0])}/p_day={_path_text(folder[1])}"
+
+    def retire(self) -> int:
+        """Delete files that this object wrote and replaced more than
+        ``keep_seconds`` ago, when no reader needs them any more.  Returns the
+        number of folders deleted."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        old = [place for at, place in self._replaced if time.monotonic() - at >= self.keep_seconds]
+        for place in old:
+            folder = path(place)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._replaced = self._replaced[len(old) :]
+        return len(old)
+
+    def _point(self, folder: tuple[str, str], place: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} {_partition(folder)} SET LOCATION {_sql_text(place)}")
 
     def load_snapshot(self, snapshot: DataFrame) -> None:
-        """Load rows whose arrival order is unknown (``seq`` null), such as an
-        export of an earlier table.  Copies of a row collapse to one in the
-        merge itself, so no separate de-duplication pass is needed."""
-        rows = snapshot.select(*READING_COLUMNS).withColumn("seq", F.lit(None).cast("bigint"))
-        self.upsert(rows)
+        """Load rows whose arrival order is unknown, such as an export of an
+        earlier table.  Every other load outranks them."""
+        self.upsert(snapshot.select(*READING_COLUMNS).withColumn("seq", F.lit(None).cast("bigint")), "snapshot", 0)
 
     def truncate_dataset(self, sensor_type: str, day: str) -> None:
         """Empty one dataset; other datasets' files are not touched, and an
@@ -232,51 +255,40 @@ class ReadingStore:
 
     def drop_datasets(self, datasets: list[tuple[str, str]]) -> None:
         """Drop several datasets.  Calendar days go with their folders in one
-        catalog statement; other days share overflow folders, which are
-        rewritten without them."""
+        catalog statement; other days share folders, which are rewritten
+        without them."""
         if not datasets:
             return
         keys = self.spark.createDataFrame(datasets, "type_key string, day string")
-        folders = with_partition_columns(keys).select(
-            "type_key", "day", *PARTITION_COLUMNS, is_calendar_date(F.col("day")).alias("own_folder")
-        ).collect()
-        own = [(r["p_type"], r["p_day"]) for r in folders if r["own_folder"]]
-        shared = [r for r in folders if not r["own_folder"]]
-        if shared:
-            self._drop_from_shared(keys, sorted({(r["p_type"], r["p_day"]) for r in shared}))
-        self._drop_folders(own)
-
-    def _drop_folders(self, folders: list[tuple[str | None, str | None]]) -> None:
-        if not folders:
-            return
-        specs = ", ".join(f"PARTITION (p_type = {_sql_text(t)}, p_day = {_sql_text(d)})" for t, d in folders)
-        self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {specs}")
-
-    def _drop_from_shared(self, keys: DataFrame, folders: list[tuple[str | None, str | None]]) -> None:
-        """Rewrite shared overflow folders without the given datasets; a
-        folder left with no rows is dropped.  The key list is the caller's
-        own (one row per dataset), so it is broadcast."""
-        listed = self.spark.createDataFrame(folders, "p_type string, p_day string")
-        table = self.spark.table(self.full_name)
-        in_folders = table.where(self._touched_filter(listed)).join(
-            F.broadcast(listed),
-            table["p_type"].eqNullSafe(listed["p_type"]) & table["p_day"].eqNullSafe(listed["p_day"]),
-            "left_semi",
-        )
-        kept = in_folders.join(
-            F.broadcast(keys),
-            in_folders["type_key"].eqNullSafe(keys["type_key"]) & in_folders["day"].eqNullSafe(keys["day"]),
-            "left_anti",
-        ).select(*STORE_COLUMNS)
-        staging = self._staging_path()
-        kept.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging).select(*STORE_COLUMNS)
-        self._insert_overwrite(staged)
-        left = {(r["p_type"], r["p_day"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
-        self._drop_folders([f for f in folders if f not in left])
-
-
-def _sql_text(value: str | None) -> str:
-    if value is None or value == "":
-        return "NULL"
+        placed = with_partition_columns(keys).select(*PARTITION_COLUMNS, is_calendar_date(F.col("day")).alias("own")).distinct().collect()
+        shared = [(r["p_type"], r["p_day"]) for r in placed if not r["own"]]
+        empty = [(r["p_type"], r["p_day"]) for r in placed if r["own"]]
+        with _LOCKS[self.full_name]:
+            if shared:
+                stored = self._in_folders(shared)
+                dropped = stored["type_key"].eqNullSafe(keys["type_key"]) & stored["day"].eqNullSafe(keys["day"])
+                kept = stored.join(F.broadcast(keys), dropped, "left_anti").select(*STORE_COLUMNS)
+                left = {tuple(r) for r in kept.select(*PARTITION_COLUMNS).distinct().collect()}
+                empty += [folder for folder in shared if folder not in left]
+                if left:
+                    self._replace(sorted(left), kept)
+            if empty:
+                listed = ", ".join(_partition(folder) for folder in empty)
+                self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {listed}")
+
+
+def _partition(folder: tuple[str, str]) -> str:
+    return f"PARTITION (p_type = {_sql_text(folder[0])}, p_day = {_sql_text(folder[1])})"
+
+
+def _path_text(value: str) -> str:
+    """A partition value as Spark spells it in paths."""
+    return "".join(f"%{ord(c):02X}" if c < " " or c in _ESCAPED else c for c in value)
+
+
+# The characters that partition paths hold in hexadecimal.
+_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+
+
+def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

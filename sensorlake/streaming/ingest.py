@@ -1,8 +1,9 @@
 """Streaming ingestion into the stored reading table.
 
 Each micro-batch goes through ``foreachBatch`` into the same idempotent
-upsert as the batch jobs: per row key the largest ``seq`` wins, so replaying
-a batch after a crash changes nothing, and Spark commits the batch's offsets
+upsert as the batch jobs: per row key the largest ``seq`` of the stream wins.
+Spark notes a batch's time before its first run and keeps it for every later
+one, and the store ranks rows by it, so replaying a batch changes nothing, and Spark commits the batch's offsets
 to the checkpoint only after the write returns.  Progress (offsets, or the
 list of files already read) lives in the checkpoint folder beside the table,
 which is what lets a restarted query continue where it stopped.  No
@@ -22,6 +23,17 @@ from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.topic import read_topic_stream
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """In a stream the current time is the batch's own, also when it is run
+    again."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def batch_time(batch: DataFrame) -> int | None:
+    """The batch's time in microseconds; None for rows without one."""
+    return batch.select(F.max(F.unix_micros("batch_time"))).first()[0] if "batch_time" in batch.columns else None
+
+
 def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing that batch's
     rows only, so a replayed batch does not duplicate them."""
@@ -48,7 +60,7 @@ def ingest_messages(store: ReadingStore, messages: DataFrame, quarantine: str, m
         rejects = rows_where(decoded, False, ["seq", "key", "value", "ingested_at", "reason"])
         write_batch_table(rejects, quarantine, batch_id)
         accepted = rows_where(decode_with_status(messages), True, [*READING_COLUMNS, "seq"])
-        store.upsert(accepted)
+        store.upsert(accepted, "topic", batch_time(messages))
         counts = obs.get
         report = {
             "consumed": counts["consumed"],
@@ -77,7 +89,7 @@ def start_topic_ingest(
     """Stream the topic into the store.  ``available_now`` drains what is
     there and stops; otherwise a micro-batch runs every ``processing_time``,
     which is also the interval of the consumed/rejected/inserted counters."""
-    stream = read_topic_stream(spark, topic, max_files_per_trigger)
+    stream = with_batch_time(read_topic_stream(spark, topic, max_files_per_trigger))
     writer = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: ingest_messages(store, df, quarantine, metrics, batch_id)
@@ -96,7 +108,7 @@ def ingest_file_batch(store: ReadingStore, lines: DataFrame, quarantine: str, ba
     try:
         write_batch_table(clean.reject_malformed(lines), quarantine, batch_id)
         typed = clean.typed_measurements(lines).withColumnRenamed("line_id", "seq")
-        store.upsert(typed)
+        store.upsert(typed, "export lines", batch_time(lines))
     finally:
         lines.unpersist()
 
@@ -117,7 +129,7 @@ def start_file_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        reader.parquet(landing)
+        with_batch_time(reader.parquet(landing))
         .writeStream.foreachBatch(lambda df, batch_id: ingest_file_batch(store, df, quarantine, batch_id))
         .option("checkpointLocation", checkpoint)
     )

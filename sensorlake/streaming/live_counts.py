@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators.messages import decode_with_status, rows_where
+from sensorlake.plans.topic_reports import rows_per_interval, throughput_windows
 from sensorlake.schema import READING_COLUMNS, ROW_KEY
 from sensorlake.sources.topic import read_topic_stream
 from sensorlake.streaming.ingest import write_batch_table
@@ -58,56 +59,27 @@ def current_hourly_counts(spark: SparkSession, changelog: str) -> DataFrame:
 def start_throughput(
     spark: SparkSession,
     topic: str,
-    output: str,
+    changelog: str,
     checkpoint: str,
     seconds: int = 10,
     max_files_per_trigger: int | None = None,
-    lateness: str = "1 minute",
 ) -> StreamingQuery:
-    """Accepted messages per ingest interval, each interval written once the
-    stream has passed it by ``lateness`` (a watermark on the arrival time;
-    a message arriving after its interval was written is not counted).  Windows are
-    aligned to midnight whenever ``seconds`` divides a day.  Each batch adds
-    its intervals' running totals on top of the last total written."""
-    # Watermarks need a zoned timestamp: arrival times are read in the
-    # session zone and the window bounds are turned back into local times.
-    windows = (
-        _accepted(read_topic_stream(spark, topic, max_files_per_trigger))
-        .withColumn("arrived", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("arrived", lateness)
-        .groupBy(F.window("arrived", f"{seconds} seconds"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-            "n_rows",
-        )
-    )
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        try:
-            previous = session.read.parquet(output).where(F.col("batch_id") < batch_id)
-            last = previous.agg(F.max("running_total")).first()[0] or 0
-        except Exception as missing:  # first batch: no output yet
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-            last = 0
-        # One batch holds the intervals the watermark just passed: few rows.
-        in_batch = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-        rows = batch.select(
-            "window_start",
-            "window_end",
-            "n_rows",
-            (F.col("n_rows") / F.lit(float(seconds))).alias("rows_per_second"),
-            (F.sum("n_rows").over(in_batch) + F.lit(last)).cast("bigint").alias("running_total"),
-        )
-        write_batch_table(rows, output, batch_id)
-
+    """Accepted messages per ingest interval.  Each batch appends the
+    intervals that it changed to ``changelog``, keyed by batch.  There is no
+    watermark: late messages are added to their interval, and the latest
+    interval is written like any other.  The state is one number for each
+    interval, however many messages it holds."""
+    windows = rows_per_interval(_accepted(read_topic_stream(spark, topic, max_files_per_trigger)), seconds)
     return (
-        windows.writeStream.outputMode("append")
-        .foreachBatch(emit)
+        windows.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch_table(df, changelog, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def current_throughput(spark: SparkSession, changelog: str, seconds: int = 10) -> DataFrame:
+    """The throughput of all intervals so far, with running totals."""
+    latest = spark.read.parquet(changelog).groupBy("window_start").agg(F.max_by("n_rows", "batch_id").alias("n_rows"))
+    return throughput_windows(latest, seconds)

@@ -46,7 +46,7 @@ def test_split_chunks_matches_reference_and_files_restore_lines(spark, odd):
     assert_same_rows(rows, duck_for(odd).execute(export_reports.SPLIT_CHUNKS_SQL.format(n_chunks=5)).df())
     restored = []
     for chunk in range(5):
-        for path in sorted(glob.glob(f"{out}/files/chunk_id={chunk}/part-*")):
+        for path in sorted(glob.glob(f"{out}/files/run=*/chunk_id={chunk}/part-*")):
             with open(path, encoding="utf-8") as fh:
                 text = fh.read().split("\n")
             assert text[0] == HEADER
@@ -66,6 +66,16 @@ def test_split_by_day_and_extract_day(spark, odd):
         exports.extract_day(spark, odd, day="1999-01-01")
 
 
+def test_fewer_chunks_leave_none_of_the_old_ones(spark, small):
+    out = tempfile.mkdtemp(prefix="sensorlake-chunks-")
+    exports.split_chunks(spark, small, n_chunks=6, output=out)
+    exports.split_chunks(spark, small, n_chunks=2, output=out)
+    lines = exports.split_chunks(spark, small, n_chunks=2).count()
+    assert sum(exports.read_chunk(spark, out, c).count() for c in range(6)) == lines
+    with pytest.raises(ValueError):
+        exports.chunk_publish(spark, small, n_chunks=6, chunk=4, chunks=out)
+
+
 def test_partition_by_sensor_colocates(spark, small):
     parts = exports.partition_by_sensor(spark, small, n_partitions=5)
     assert parts.groupBy("sensor_id").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0

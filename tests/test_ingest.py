@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import time
 
 from sensorlake.jobs import ingest, store_admin, topics
 from sensorlake.operators import messages as message_ops
-from sensorlake.plans import export_reports, tenants
+from sensorlake.plans import export_reports, tenants, topic_reports
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings, topic_messages
 from sensorlake.streaming import live_counts
@@ -57,19 +56,18 @@ def test_stream_hourly_counts_equal_batch(spark, small):
     )
 
 
-def test_throughput_stream_emits_passed_windows(spark, small):
+def test_throughput_stream_counts_late_and_last_messages(spark, small):
     root = tempfile.mkdtemp(prefix="sensorlake-tput-")
     topic = topic_messages(spark, small)
-    bounds = topic.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
-    parts = [f"seq <= {bounds[0]}", f"seq > {bounds[0]} AND seq <= {bounds[1]}", f"seq > {bounds[1]}"]
-    for part in parts:
-        topic.where(part).coalesce(1).sortWithinPartitions("seq").write.mode("append").parquet(f"{root}/landing")
-        time.sleep(1.1)
-    live_counts.start_throughput(spark, f"{root}/landing", f"{root}/out", f"{root}/ck", 3600, 1).awaitTermination()
-    streamed = spark.read.parquet(f"{root}/out").drop("batch_id")
-    batch = topics.throughput_windows(spark, small, seconds=3600)
-    assert streamed.count() >= 1
-    assert streamed.exceptAll(batch).count() == 0
+    # the later half lands first, so the earlier half arrives late
+    middle = topic.selectExpr("(min(seq) + max(seq)) / 2 AS m").first()["m"]
+    for part in (f"seq > {middle}", f"seq <= {middle}"):
+        topic.where(part).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        live_counts.start_throughput(spark, f"{root}/landing", f"{root}/out", f"{root}/ck", 3600).awaitTermination()
+    assert_same_rows(
+        live_counts.current_throughput(spark, f"{root}/out", 3600),
+        duck_for(small).execute(topic_reports.THROUGHPUT_WINDOWS_SQL.format(seconds=3600)).df(),
+    )
 
 
 def test_ingest_counters_reconcile(spark, small):
@@ -84,8 +82,6 @@ def test_ingest_counters_reconcile(spark, small):
 def test_lineage_laws(spark, small):
     rows = ingest.lineage_audit(spark, small).collect()
     assert all(r["n_lines"] == 1 + r["n_empty"] + r["n_rejected"] + r["n_accepted"] for r in rows)
-    keys = spark.sql("SELECT 1").count()
-    assert keys == 1
 
 
 def test_tenant_queries_match_reference(spark, odd):

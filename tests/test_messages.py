@@ -24,6 +24,9 @@ CASES = [
     ('{"sensor_id":1,"extra":"' + "x" * 3000 + '"}', True),
     ('{"Sensor_ID":"x"}', True),
     ("{bad", False),
+    ("{}]}", False),
+    ('{"sensor_id":1}] junk }', False),
+    ('{"note":"a ] b","sensor_id":1}', True),
     ("[]", False),
     ("null", False),
     (None, False),

@@ -132,3 +132,17 @@ def test_anomalies_flag_out_of_range_values(spark):
     flagged = reading_anomalies(spark.createDataFrame(rows, READINGS_SCHEMA)).collect()
     assert [r["timestamp"] for r in flagged] == ["2025-06-01T03:09:00"]
     assert "humidity" in flagged[0]["reason"]
+
+
+def test_anomalies_flag_one_outlier_among_eight_readings(spark):
+    from sensorlake.plans.profiles import reading_anomalies
+    from sensorlake.schema import READINGS_SCHEMA
+
+    # Made-up readings: each sensor has one temperature far from its others.
+    rows = [
+        (sensor, "BME280", 1.0, 1.0, 1.0, f"2025-06-0{i + 1}", 3, f"2025-06-0{i + 1}T03:00:00", 100000.0, None, None, 35.0 if i == 5 else 10.0 + i % 3, 50.0, "bme280")
+        for sensor in (0, 1)
+        for i in range(8)
+    ]
+    flagged = reading_anomalies(spark.createDataFrame(rows, READINGS_SCHEMA)).collect()
+    assert [(r["sensor_id"], r["day"]) for r in flagged] == [(1, "2025-06-06")]

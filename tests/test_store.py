@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,16 +26,6 @@ def _with_seq(spark, rows_and_seqs):
     return spark.createDataFrame([(*r, s) for r, s in rows_and_seqs], schema)
 
 
-def _files(path):
-    out = {}
-    for root, _, files in os.walk(path):
-        for f in files:
-            if f.endswith(".parquet"):
-                full = os.path.join(root, f)
-                out[full] = os.path.getmtime(full)
-    return out
-
-
 def test_latest_row_wins_whole_and_nulls_replace(spark):
     store = _store(spark)
     later = list(ROW)
@@ -45,14 +35,14 @@ def test_latest_row_wins_whole_and_nulls_replace(spark):
     store.upsert(_with_seq(spark, [(ROW, 5), (tuple(later), 9), (tuple(other), 1)]))
     rows = {r["timestamp"]: r for r in store.rows().collect()}
     assert len(rows) == 2 and rows["2025-06-01T02:00:30"]["temperature"] is None
-    store.upsert(_with_seq(spark, [(ROW, 6)]))
+    store.upsert(_with_seq(spark, [(ROW, 6)]))  # a smaller position of the same source
     assert {r["timestamp"]: r for r in store.rows().collect()}["2025-06-01T02:00:30"]["temperature"] is None
 
 
 def test_upsert_twice_equals_once_and_spares_other_datasets(spark, small):
     store = _store(spark)
     store.load_snapshot(readings(spark, small))
-    before = _files(store.location)
+    before = {r["file"] for r in store.rows().where("day <> '2025-06-01'").select(F.input_file_name().alias("file")).distinct().collect()}
     incoming = readings(spark, small).where(F.col("day") == "2025-06-01").withColumn(
         "seq", F.monotonically_increasing_id()
     )
@@ -60,9 +50,8 @@ def test_upsert_twice_equals_once_and_spares_other_datasets(spark, small):
     once = store.rows().collect()
     store.upsert(incoming)
     assert sorted(map(tuple, store.rows().collect())) == sorted(map(tuple, once))
-    after = _files(store.location)
-    untouched = {p: t for p, t in before.items() if "p_day=2025-06-01" not in p}
-    assert all(after.get(p) == t for p, t in untouched.items())
+    after = {r["file"] for r in store.rows().where("day <> '2025-06-01'").select(F.input_file_name().alias("file")).distinct().collect()}
+    assert after == before  # other datasets keep their files
 
 
 def test_empty_type_and_day_survive_the_table(spark):
@@ -119,9 +108,8 @@ def test_malformed_days_share_overflow_folders_and_stay_exact(spark):
         _row_on(None, None),
     ]
     store.upsert(_with_seq(spark, [(r, i) for i, r in enumerate(odd)]))
-    folders = {os.path.relpath(os.path.dirname(f), store.location) for f in _files(store.location)}
-    assert {f.split("p_day=")[1] for f in folders} >= {"2025-06-01", "2025-06-01.other"}
-    assert len(folders) == 4
+    folders = {r[0].split("p_day=")[1] for r in spark.sql(f"SHOW PARTITIONS {store.full_name}").collect()}
+    assert folders == {"2025-06-01", "2025-06-01.other", "other", "none"}
     assert sorted(store.rows().collect(), key=str) == sorted(spark.createDataFrame(odd, READINGS_SCHEMA).collect(), key=str)
 
     # A later load of one malformed day replaces only its own row.
@@ -138,5 +126,83 @@ def test_malformed_days_share_overflow_folders_and_stay_exact(spark):
     assert store.dataset("bme280", "2025-06-01").count() == 1
     store.truncate_dataset("bme280", "2025-06-01 05:10:00")
     store.truncate_dataset("bme280", "garbage")
-    assert not any(".other" in f for f in _files(store.location))
+    assert not any("other" in r[0] for r in spark.sql(f"SHOW PARTITIONS {store.full_name}").collect())
     assert store.rows().count() == 3
+
+
+def _temperatures(store):
+    return {r["timestamp"]: r["temperature"] for r in store.rows().collect()}
+
+
+def test_a_load_that_stops_anywhere_can_be_run_again(spark, monkeypatch):
+    days = [f"2025-06-0{i}" for i in range(1, 4)]
+    old = [(_row_on(f"{d}T02:00:30", d), 1) for d in days]
+    new = _with_seq(spark, [(_row_on(f"{d}T02:00:30", d, temperature=30.0), 2) for d in days])
+    for stop_after in range(4):
+        store = _store(spark)
+        store.upsert(_with_seq(spark, old), "files", 1)
+        pointed = []
+        point = ReadingStore._point
+
+        def failing(self, folder, place):
+            if len(pointed) == stop_after:
+                raise ConnectionError("made up for the test")
+            point(self, folder, place)
+            pointed.append(folder)
+
+        monkeypatch.setattr(ReadingStore, "_point", failing)
+        try:
+            store.upsert(new, "files", 2)
+        except ConnectionError:
+            assert stop_after < 3
+        assert sorted(_temperatures(store).values()) == [21.5] * (3 - stop_after) + [30.0] * stop_after
+        monkeypatch.setattr(ReadingStore, "_point", point)
+        store.upsert(new, "files", 2)
+        assert list(_temperatures(store).values()) == [30.0] * 3
+
+
+def test_replaced_files_are_retired(spark):
+    store = _store(spark)
+    for i in range(3):
+        store.upsert(_with_seq(spark, [(ROW, i)]))
+    assert store.retire() == 0
+    store.keep_seconds = 0
+    assert store.retire() == 2
+    assert store.rows().count() == 1
+
+
+def test_loads_at_the_same_time_lose_nothing(spark):
+    store, other = _store(spark), _store(spark)
+
+    def load(i):
+        row = _row_on(f"2025-06-01T02:00:{i:02d}", "2025-06-01", sensor_id=i)
+        (store if i % 2 else other).upsert(_with_seq(spark, [(row, i)]))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(load, range(8)))
+    assert store.rows().count() == other.rows().count() == 4
+
+
+def test_later_loads_outrank_earlier_ones_of_other_sources(spark):
+    store = _store(spark)
+    at = ROW[7]
+    topic = _with_seq(spark, [(_row_on(at, ROW[5], temperature=10.0), 900)])
+    store.load_snapshot(_with_seq(spark, [(ROW, 0)]))
+    store.upsert(topic, "topic", 100)
+    assert _temperatures(store) == {at: 10.0}
+    store.upsert(_with_seq(spark, [(_row_on(at, ROW[5], temperature=20.0), 5)]), "files", 200)
+    assert _temperatures(store) == {at: 20.0}  # although its position is smaller
+    store.upsert(topic, "topic", 100)
+    assert _temperatures(store) == {at: 20.0}  # the same load again
+    store.upsert(_with_seq(spark, [(_row_on(at, ROW[5], temperature=30.0), 901)]), "topic", 300)
+    assert _temperatures(store) == {at: 30.0}
+
+
+def test_late_rows_of_a_moved_day_follow_it(spark):
+    hot, cold = _store(spark, "hot"), _store(spark, "cold")
+    log = tempfile.mkdtemp(prefix="sensorlake-moves-") + "/moves"
+    first, late = _row_on("2025-01-01T02:00:00", "2025-01-01"), _row_on("2025-01-01T03:00:00", "2025-01-01")
+    for rows, kept in (([first], 1), ([late], 2)):
+        hot.upsert(_with_seq(spark, [(r, 1) for r in rows]))
+        assert [tuple(r) for r in move_to_cold(hot, cold, "2025-06-15", 30, log).collect()] == [("bme280", "2025-01-01", 1, 1, 0)]
+        assert hot.rows().count() == 0 and cold.rows().count() == kept
