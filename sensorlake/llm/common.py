@@ -24,6 +24,12 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def each(column: pa.Array) -> Iterator:
+    """A column's values one by one: a batch of long texts never stands in
+    memory twice."""
+    return (value.as_py() for value in column)
+
+
 def complete_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Each group of rows that are equal in the first ``keys`` integer
     columns, from rows that arrive sorted by them.  Groups of one row are

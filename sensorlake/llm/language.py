@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import corpus
+from sensorlake.llm.common import corpus, each
 
 LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = regex.compile(r"[\P{L}]+")
@@ -29,22 +29,24 @@ UNKNOWN = "und"
 PART = 4096
 
 
-def learn(docs: DataFrame, per_language: int = 400, characters: int = 600, most_languages: int = 500) -> dict[str, bytes]:
+def learn(docs: DataFrame, per_language: int = 400, characters: int = 240_000, most_languages: int = 500) -> dict[str, bytes]:
     """A dictionary for each language of ``docs(text, lang)``, the most common
     language first.
 
     It is made of a sample: about ``per_language`` texts of each language,
-    and from each a stretch of at most ``characters`` at a random place.
-    These three limits bound what reaches the driver.  Rows without text or
-    language teach nothing."""
+    and from each a stretch at a random place, so long that together they have
+    about ``characters``.  Rare languages give longer stretches, since a longer
+    dictionary alone would win texts.  These limits bound what reaches the
+    driver.  Rows without text or language teach nothing."""
     usable = docs.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])[F.col("lang")]
+    n = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
+    share, stretch = F.lit(per_language) / n, F.ceil(F.lit(characters) / F.least(n, F.lit(per_language))).cast("int")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - characters, F.lit(1)))
-    chosen = usable.where(draw < share).dropDuplicates(["text"]).select("lang", F.substring("text", start, F.lit(characters)).alias("text"))
+    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - stretch, F.lit(1)))
+    chosen = usable.where(draw < share).dropDuplicates(["text"]).select("lang", F.substring("text", start, stretch).alias("text"))
     texts = defaultdict(list)
     for row in chosen.orderBy(F.xxhash64("text"), "text").collect():
         if len(texts[row["lang"]]) < 2 * per_language:
@@ -66,7 +68,7 @@ class Compressors:
         self.compressors = []
         for _, data in dictionaries:
             known = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            parameters = zstandard.ZstdCompressionParameters.from_level(3, source_size=PART, dict_size=len(data), write_content_size=0, write_checksum=0, write_dict_id=0)
+            parameters = zstandard.ZstdCompressionParameters.from_level(6, source_size=PART, dict_size=len(data), write_content_size=0, write_checksum=0, write_dict_id=0)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=known, compression_params=parameters))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -93,10 +95,12 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
     repeated rows are judged alike and an empty table gives no row."""
     known = tuple(dictionaries.items())
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
         judge = compressors(known)
-        return pd.DataFrame([judge.predict(t) for t in texts], columns=["lang_pred", "score"])
+        found = [judge.predict(t) for t in each(texts)]
+        columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     named = docs.withColumn("lang_pred", predicted("text"))
     named = named.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang_pred"))

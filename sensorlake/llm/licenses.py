@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import settled
+from sensorlake.llm.common import each, settled
 
 #: Short notices and the openings of full texts, by SPDX identifier.
 NOTICES = [
@@ -67,7 +67,7 @@ def document_frequencies(files: DataFrame) -> tuple[dict[str, int], int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in each(batch.column(0)):
                 found[""] += 1
                 found.update(VOCABULARY.intersection(words(text or "")))
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
@@ -135,7 +135,7 @@ def scan_licences(files: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [notices.stated(t) for t in batch.column(1).to_pylist()]
+            found = [notices.stated(t) for t in each(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["path", "own", "similarity"])
 
     scanned = files.select(F.col("path").cast("string"), "text").mapInArrow(judged, "path string, own string, similarity double")

@@ -19,10 +19,11 @@ from collections import defaultdict
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import corpus, settled
+from sensorlake.llm.common import corpus, each, settled
 from sensorlake.llm.vocabulary import read_tokenizer, token_ids, tokenizer_file
 
 #: Blocks of each source; a source's tokens miss their target by less than
@@ -88,10 +89,10 @@ def with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, source, source_key, block, tokens)``."""
     definition = read_tokenizer(tokenizer)
 
-    @F.pandas_udf("long")
-    def tokens(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("long")
+    def tokens(texts: pa.Array) -> pa.Array:
         encoder = token_ids(definition)
-        return pd.Series([len(encoder.ids(t)) // 4 for t in texts], dtype="int64")
+        return pa.array([len(encoder.ids(t)) // 4 for t in each(texts)], pa.int64())
 
     return docs.select(F.col("doc_id").cast("long"), "source", source_key(), block_of(), tokens("text").alias("tokens"))
 

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import corpus, settled
+from sensorlake.llm.common import corpus, each, settled
 from sensorlake.llm.vocabulary import read_tokenizer, token_ids, tokenizer_file
 
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, nth long"
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> Dat
         encoder, part, seen = token_ids(definition), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, text in zip(each(batch.column(0)), each(batch.column(1)), strict=True):
                 ids = encoder.ids(text) + ending
                 total = len(ids) // 4
                 for start in range(0, total, window):

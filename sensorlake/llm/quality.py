@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sensorlake.llm.common import corpus, settled
+from sensorlake.llm.common import corpus, each, settled
 from sensorlake.llm.vocabulary import STORED_WORDS, tokenizer_file
 
 WINDOW = 8
@@ -106,7 +106,7 @@ def measure(docs: DataFrame, model: str) -> DataFrame:
         pieces = word_pieces(proto)
         for batch in batches:
             rows = []
-            for data in batch.column(2).to_pylist():
+            for data in each(batch.column(2)):
                 data = data or b""
                 words = data.split()
                 counted = counts(data, words)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sensorlake.llm.common import complete_groups, corpus, settled
+from sensorlake.llm.common import complete_groups, corpus, each, settled
 from sensorlake.llm.components import Groups, components
 
 #: The bits of every byte value.
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
+            bits = np.array([fingerprint(t, shingle) for t in each(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(hashed, "doc_id long, bits long")

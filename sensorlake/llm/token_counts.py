@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from sensorlake.llm.common import corpus
+from sensorlake.llm.common import corpus, each
 from sensorlake.llm.vocabulary import STORED_WORDS, UnassignedCharacter, byte_letters, check_characters, read_tokenizer, special_pattern, tokenizer_file
 
 #: Words as lower-casing tokenizers with word ends split them; spaces vanish.
@@ -204,12 +204,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counts(definition)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            tokens = [counter.count(t) for t in texts]
-            fits = [len(t or "") if n <= limit else counter.fitting(t, limit) for t, n in zip(texts, tokens, strict=True)]
-            sizes = [len(t.encode()) if t else 0 for t in texts]
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()), pa.array([n > limit for n in tokens], pa.bool_()), pa.array(fits, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"])
+            rows = []
+            for text in each(batch.column(1)):
+                tokens = counter.count(text)
+                fitting = counter.fitting(text, limit) if tokens > limit else len(text or "")
+                rows.append((len((text or "").encode()), tokens, tokens > limit, fitting))
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(counted, COUNTS_SCHEMA)
 

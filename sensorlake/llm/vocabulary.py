@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 BYTE_LEVEL = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Stored words of one worker; beyond this the store starts anew, to bound memory.
-STORED_WORDS = 500_000
+STORED_WORDS = 300_000
 
 
 class UnassignedCharacter(Exception):
