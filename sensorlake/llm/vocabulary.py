@@ -82,7 +82,6 @@ class TokenIds(dict):
             raise ValueError("only plain byte-level tokenizers are encoded word by word")
         self.tokenizer = Tokenizer.from_str(text)
         self.special = special_pattern(definition)
-        self.words: dict[str, bytes] = {}
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         if any(vocabulary["".join(pair)] != 256 + rank for rank, pair in enumerate(merges)):
             raise ValueError("the vocabulary's ids must follow the order of its merges")
@@ -100,16 +99,8 @@ class TokenIds(dict):
         return ids
 
     def _by_words(self, text: str) -> bytes:
-        return b"".join(map(self._word, BYTE_LEVEL.findall(text)))
-
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            check_characters(word)
-            if len(self.words) >= STORED_WORDS:
-                self.words.clear()
-            ids = self.words[word] = _packed(self.merger.encode_ordinary(word))
-        return ids
+        check_characters(text)
+        return b"".join([_packed(self.merger.encode_ordinary(word)) for word in BYTE_LEVEL.findall(text)])
 
     def _encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
