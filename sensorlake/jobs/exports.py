@@ -107,6 +107,7 @@ def publish_lines(
     topic: str,
     n_partitions: int = DEFAULT_TOPIC_PARTITIONS,
     fmt: str = "parquet",
+    kafka_options: dict[str, str] | None = None,
 ) -> dict:
     """Type and publish lines as keyed messages; counters are collected
     while the topic is written, not in a second pass."""
@@ -122,7 +123,7 @@ def publish_lines(
         ).where(F.col("status") == "accepted")
 
     topic_io.publish(
-        messages.line_messages(lines, n_partitions), topic, fmt=fmt, before_write=count_and_keep
+        messages.line_messages(lines, n_partitions), topic, fmt=fmt, kafka_options=kafka_options, before_write=count_and_keep
     )
     return obs.get
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from sensorlake.operators import clean
 from sensorlake.plans import export_reports
 from sensorlake.session import new_run_dir
-from sensorlake.sources.store import ReadingStore
+from sensorlake.sources.export_files import read_export_files
+from sensorlake.sources.store import ReadingStore, load_time
 from sensorlake.sources.tables import export_lines, readings
 
 
-def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str) -> dict:
+def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str, source: str = "export lines", loaded: int | None = None) -> dict:
     """Quarantine rejected lines and upsert the accepted ones (seq = line id).
 
     The lines are read, spread and classified once and kept for both
@@ -38,7 +39,8 @@ def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str) -> dict:
         store_obs = Observation("store")
         store.upsert(
             typed,
-            "export lines",
+            source,
+            loaded,
             observe=lambda df: df.observe(store_obs, F.count_if(F.col("is_new")).alias("keys_loaded")),
         )
         return {**line_obs.get, **store_obs.get}
@@ -46,6 +48,14 @@ def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str) -> dict:
         status.unpersist()
 
 
+def load_files(store: ReadingStore, path: str, quarantine: str, loaded: int | None = None) -> dict:
+    """Load a folder of semicolon-separated text files.  Later files outrank
+    earlier ones by name, and the whole load outranks what is stored.  To run
+    a load again, pass the time ``loaded`` of its first run."""
+    loaded = load_time() if loaded is None else loaded
+    return load_lines(store, read_export_files(store.spark, path), quarantine, f"files loaded at {loaded}", loaded)
+
+
 def file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load all export lines into a table that starts as ``readings``."""
     root = new_run_dir(spark, "file_ingest")

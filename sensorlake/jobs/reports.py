@@ -1,4 +1,7 @@
-"""Jobs that answer questions about the stored reading table."""
+"""Jobs that answer questions about readings.
+
+``source`` is a stored table, or a folder that holds ``readings.parquet``.
+"""
 
 from __future__ import annotations
 
@@ -6,120 +9,137 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans import counts, profiles, slices
 from sensorlake.schema import DEFAULT_DAY, DEFAULT_TYPE
+from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings
 
+Source = str | ReadingStore
+
+
+def _rows(spark: SparkSession, source: Source) -> DataFrame:
+    return source.filed_rows() if isinstance(source, ReadingStore) else readings(spark, source)
 
-def count_total(spark: SparkSession, folder: str, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
-    return counts.count_total(readings(spark, folder), sensor_type, day)
+
+def count_total(spark: SparkSession, source: Source, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
+    return counts.count_total(_rows(spark, source), sensor_type, day)
 
 
 def count_hour(
-    spark: SparkSession, folder: str, hour: int = 10, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY
+    spark: SparkSession, source: Source, hour: int = 10, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY
 ) -> DataFrame:
-    return counts.count_hour(readings(spark, folder), hour, sensor_type, day)
+    return counts.count_hour(_rows(spark, source), hour, sensor_type, day)
 
 
 def count_hour_sensor(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     hour: int = 10,
     sensor_id: int = 9,
     sensor_type: str = DEFAULT_TYPE,
     day: str = DEFAULT_DAY,
 ) -> DataFrame:
-    return counts.count_hour_sensor(readings(spark, folder), hour, sensor_id, sensor_type, day)
+    return counts.count_hour_sensor(_rows(spark, source), hour, sensor_id, sensor_type, day)
 
 
-def hourly_counts(spark: SparkSession, folder: str, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
-    return counts.hourly_counts(readings(spark, folder), sensor_type, day)
+def hourly_counts(spark: SparkSession, source: Source, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
+    return counts.hourly_counts(_rows(spark, source), sensor_type, day)
 
 
 def sensor_hourly_counts(
-    spark: SparkSession, folder: str, sensor_id: int = 9, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY
+    spark: SparkSession, source: Source, sensor_id: int = 9, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY
 ) -> DataFrame:
-    return counts.sensor_hourly_counts(readings(spark, folder), sensor_id, sensor_type, day)
+    return counts.sensor_hourly_counts(_rows(spark, source), sensor_id, sensor_type, day)
 
 
-def hourly_report(spark: SparkSession, folder: str, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
-    return counts.hourly_report(readings(spark, folder), sensor_type, day)
+def hourly_report(spark: SparkSession, source: Source, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
+    return counts.hourly_report(_rows(spark, source), sensor_type, day)
 
 
-def hourly_counts_all(spark: SparkSession, folder: str) -> DataFrame:
-    return counts.hourly_counts_all(readings(spark, folder))
+def hourly_counts_all(spark: SparkSession, source: Source) -> DataFrame:
+    return counts.hourly_counts_all(_rows(spark, source))
 
 
 def hourly_counts_range(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     first_day: str = "2025-06-01",
     last_day: str = "2025-06-14",
     sensor_type: str = DEFAULT_TYPE,
 ) -> DataFrame:
-    return counts.hourly_counts_range(spark, readings(spark, folder), first_day, last_day, sensor_type)
+    return counts.hourly_counts_range(spark, _rows(spark, source), first_day, last_day, sensor_type)
 
 
 def hour_slice(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     hour: int = 10,
     limit: int | None = None,
     sensor_type: str = DEFAULT_TYPE,
     day: str = DEFAULT_DAY,
 ) -> DataFrame:
-    return slices.hour_slice(readings(spark, folder), hour, limit, sensor_type, day)
+    return slices.hour_slice(_rows(spark, source), hour, limit, sensor_type, day)
 
 
 def sensor_slice(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     hour: int = 10,
     sensor_id: int = 9,
     limit: int | None = None,
     sensor_type: str = DEFAULT_TYPE,
     day: str = DEFAULT_DAY,
 ) -> DataFrame:
-    return slices.sensor_slice(readings(spark, folder), hour, sensor_id, limit, sensor_type, day)
+    return slices.sensor_slice(_rows(spark, source), hour, sensor_id, limit, sensor_type, day)
+
 
+def preview(spark: SparkSession, source: Source, n: int = 5, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
+    return slices.preview(_rows(spark, source), n, sensor_type, day)
 
-def preview(spark: SparkSession, folder: str, n: int = 5, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
-    return slices.preview(readings(spark, folder), n, sensor_type, day)
 
+def sensors_per_type(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.sensors_per_type(_rows(spark, source))
 
-def sensors_per_type(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.sensors_per_type(readings(spark, folder))
 
+def approx_sensors_per_type(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.approx_sensors_per_type(_rows(spark, source))
 
-def approx_sensors_per_type(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.approx_sensors_per_type(readings(spark, folder))
 
+def dataset_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.dataset_catalog(_rows(spark, source))
 
-def dataset_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.dataset_catalog(readings(spark, folder))
 
+def null_profile(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.null_profile(_rows(spark, source))
 
-def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.null_profile(readings(spark, folder))
 
+def hourly_stats(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.hourly_stats(_rows(spark, source))
 
-def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.hourly_stats(readings(spark, folder))
 
+def approx_hourly_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.approx_hourly_quantiles(_rows(spark, source))
 
-def approx_hourly_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.approx_hourly_quantiles(readings(spark, folder))
+
+def hourly_stats_range(
+    spark: SparkSession,
+    source: Source,
+    first_day: str = "2025-04-25",
+    last_day: str = "2025-06-14",
+    sensor_type: str = DEFAULT_TYPE,
+) -> DataFrame:
+    return profiles.hourly_stats_range(_rows(spark, source), first_day, last_day, sensor_type)
 
 
-def sensor_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.sensor_daily_counts(readings(spark, folder))
+def sensor_daily_counts(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.sensor_daily_counts(_rows(spark, source))
 
 
-def sensor_directory(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.sensor_directory(readings(spark, folder))
+def sensor_directory(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.sensor_directory(_rows(spark, source))
 
 
-def latest_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.latest_per_sensor(readings(spark, folder))
+def latest_per_sensor(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.latest_per_sensor(_rows(spark, source))
 
 
-def reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.reading_anomalies(readings(spark, folder))
+def reading_anomalies(spark: SparkSession, source: Source) -> DataFrame:
+    return profiles.reading_anomalies(_rows(spark, source))

@@ -83,6 +83,10 @@ def tenant_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_plans.tenant_hourly_stats(readings(spark, folder), tenants(spark, folder), tenant_sensors(spark, folder))
 
 
+def tenant_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    return tenant_plans.tenant_daily_report(readings(spark, folder), tenants(spark, folder), tenant_sensors(spark, folder))
+
+
 def tenant_subset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_plans.tenant_subset_audit(tenants(spark, folder), tenant_sensors(spark, folder), readings(spark, folder))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import clean, messages
 from sensorlake.operators.dedup import latest_per_key as keep_latest
-from sensorlake.plans import topic_reports
+from sensorlake.plans import counts, topic_reports
 from sensorlake.schema import READING_COLUMNS, ROW_KEY
 
 REJECT_COLUMNS = ["seq", "key", "value", "ingested_at", "reason"]
@@ -108,6 +108,19 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return store.rows()
 
 
+def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole way of the feed: export lines are published to a topic, the
+    topic streams into a table that starts as ``readings``, and the table's
+    hourly reports are returned.  The run's folder keeps rejects and counters."""
+    root = new_run_dir(spark, "feed_to_report")
+    lines = export_lines(spark, folder)
+    clean.reject_malformed(lines).write.parquet(f"{root}/rejected_lines")
+    produced = publish_lines(lines, f"{root}/topic")
+    spark.createDataFrame([produced]).write.json(f"{root}/produced")
+    store = run_topic_stream(spark, f"{root}/topic", readings(spark, folder), root)
+    return counts.hourly_reports(store.filed_rows())
+
+
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys per dataset hour, maintained by a streaming query."""
     root = new_run_dir(spark, "stream_hourly_counts")
@@ -125,22 +138,21 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
     produced = publish_lines(export_lines(spark, folder), f"{root}/topic")
 
     consumer = Observation("consumer")
-    decoded = messages.decode_with_status(topic_messages(spark, folder)).observe(
+    decoded = messages.decode_with_status(topic_messages(spark, folder)).persist()
+    counted = decoded.observe(
         consumer,
         F.count(F.lit(1)).alias("messages_consumed"),
         F.count_if(F.col("reason").isNotNull()).alias("messages_rejected"),
     )
-    messages.rows_where(decoded, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
+    messages.rows_where(counted, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
     stored = Observation("stored")
     store = ReadingStore.fresh(spark, root)
-    accepted = messages.rows_where(
-        messages.decode_with_status(topic_messages(spark, folder)), True, [*READING_COLUMNS, "seq"]
-    )
     store.upsert(
-        accepted,
+        messages.rows_where(decoded, True, [*READING_COLUMNS, "seq"]),
         "topic",
         observe=lambda df: df.observe(stored, F.count_if(F.col("is_new")).alias("keys_stored")),
     )
+    decoded.unpersist()
     p, c, s = produced, consumer.get, stored.get
     row = {
         "lines_read": p["lines_read"],

@@ -8,7 +8,7 @@ pre-aggregated in every task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans.datasets import select_dataset
@@ -83,18 +83,22 @@ def sensor_hourly_counts(
 def hourly_report(readings: DataFrame, sensor_type: str = DEFAULT_TYPE, day: str = DEFAULT_DAY) -> DataFrame:
     """The 24 hourly counts plus a total row (hour null) that sums them."""
     one_row = select_dataset(readings, sensor_type, day).agg(_hour_array().alias("counts"))
-    with_total = one_row.select(
-        F.concat(
-            F.transform("counts", lambda n, h: F.struct(h.cast("int").alias("hour"), n.alias("n_records"))),
-            F.array(
-                F.struct(
-                    F.lit(None).cast("int").alias("hour"),
-                    F.aggregate("counts", F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("n_records"),
-                )
-            ),
-        ).alias("rows")
+    return one_row.select(F.inline(hours_and_total("counts"))).orderBy(F.col("hour").asc_nulls_last())
+
+
+def hours_and_total(counts: str) -> Column:
+    """An array of 24 counts as rows: the hours, and their sum with hour null."""
+    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, n: acc + n)
+    return F.concat(
+        F.transform(counts, lambda n, h: F.struct(h.cast("int").alias("hour"), n.alias("n_records"))),
+        F.array(F.struct(F.lit(None).cast("int").alias("hour"), total.alias("n_records"))),
     )
-    return with_total.select(F.inline("rows")).orderBy(F.col("hour").asc_nulls_last())
+
+
+def hourly_reports(readings: DataFrame) -> DataFrame:
+    """The hourly report of every dataset, in one pass over the table."""
+    per_dataset = readings.groupBy("type_key", "day").agg(_hour_array().alias("counts"))
+    return per_dataset.select("type_key", "day", F.inline(hours_and_total("counts")))
 
 
 def hourly_counts_all(readings: DataFrame) -> DataFrame:
@@ -125,6 +129,8 @@ def hourly_counts_range(
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("d")
     ).select(F.date_format("d", "yyyy-MM-dd").alias("day"))
+    if "p_day" in readings.columns:  # calendar days have folders of their own
+        readings = readings.where(F.col("p_day").between(first.isoformat(), last.isoformat()))
     counts = (
         readings.where(F.col("type_key") == F.lit(sensor_type.lower()))
         .where(F.col("day").between(first.isoformat(), last.isoformat()))
@@ -139,6 +145,19 @@ def hourly_counts_range(
 
 
 # DuckDB reference SQL over the input tables (registered as views).
+# ``table`` is the table, or a query in brackets that gives its rows.
+HOURLY_REPORTS_SQL = """
+WITH r AS (SELECT type_key, day, hour FROM {table}),
+counted AS (
+  SELECT d.type_key, d.day, h.hour::INTEGER AS hour, count(r.hour)::BIGINT AS n_records
+  FROM (SELECT DISTINCT type_key, day FROM r) d CROSS JOIN range(24) h(hour)
+  LEFT JOIN r ON r.type_key IS NOT DISTINCT FROM d.type_key AND r.day IS NOT DISTINCT FROM d.day AND r.hour = h.hour
+  GROUP BY ALL)
+SELECT * FROM counted
+UNION ALL
+SELECT type_key, day, NULL, sum(n_records)::BIGINT FROM counted GROUP BY type_key, day
+"""
+
 COUNT_TOTAL_SQL = """
 SELECT count(*)::BIGINT AS n_records FROM readings
 WHERE type_key = lower('{sensor_type}') AND day = replace('{day}', '_', '-')

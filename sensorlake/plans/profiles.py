@@ -9,11 +9,13 @@ which would send every row of a hot sensor to one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.parse import dataset_name
-from sensorlake.schema import FLOAT_COLUMNS, READING_COLUMNS
+from sensorlake.functions.parse import dataset_name, normalize_day, normalize_type
+from sensorlake.schema import DEFAULT_TYPE, FLOAT_COLUMNS, READING_COLUMNS
 
 
 def _non_zero_id():
@@ -99,6 +101,19 @@ def approx_hourly_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
+def hourly_stats_range(readings: DataFrame, first_day: str, last_day: str, sensor_type: str = DEFAULT_TYPE) -> DataFrame:
+    """Hourly statistics of one type with a row for every hour of a range of
+    days, so that outages show as zeros.  The hours come from the parameters."""
+    first, last = dt.date.fromisoformat(normalize_day(first_day)), dt.date.fromisoformat(normalize_day(last_day))
+    days = [(first + dt.timedelta(n)).isoformat() for n in range((last - first).days + 1)]
+    hours = readings.sparkSession.createDataFrame([(d, h) for d in days for h in range(24)], "day string, hour int")
+    if "p_day" in readings.columns:  # calendar days have folders of their own
+        readings = readings.where(F.col("p_day").between(first.isoformat(), last.isoformat()))
+    of_type = readings.where((F.col("type_key") == normalize_type(sensor_type)) & F.col("day").between(first.isoformat(), last.isoformat()))
+    joined = hours.join(hourly_stats(of_type).drop("type_key"), ["day", "hour"], "left")
+    return joined.fillna(0, ["n_records", "n_sensors"]).orderBy("day", "hour")
+
+
 def sensor_daily_counts(readings: DataFrame) -> DataFrame:
     """Per dataset and sensor: rows and distinct hours (any hour value)."""
     return readings.groupBy("type_key", "day", "sensor_id").agg(
@@ -255,6 +270,17 @@ SELECT type_key, day, hour, count(*)::BIGINT AS n_records,
 FROM readings GROUP BY type_key, day, hour
 """
 
+HOURLY_STATS_RANGE_SQL = f"""
+SELECT strftime(d.d, '%Y-%m-%d') AS day, h.hour::INTEGER AS hour,
+       coalesce(n_records, 0)::BIGINT AS n_records, coalesce(n_sensors, 0)::BIGINT AS n_sensors,
+       temperature_avg, temperature_min, temperature_max, humidity_avg, humidity_min, humidity_max
+FROM generate_series(DATE '{{first_day}}', DATE '{{last_day}}', INTERVAL 1 DAY) d(d)
+CROSS JOIN range(24) h(hour)
+LEFT JOIN (SELECT * FROM ({HOURLY_STATS_SQL}) WHERE type_key = lower('{{sensor_type}}')) s
+  ON s.day = strftime(d.d, '%Y-%m-%d') AND s.hour = h.hour
+ORDER BY 1, 2
+"""
+
 SENSOR_DAILY_COUNTS_SQL = """
 SELECT type_key, day, sensor_id, count(*)::BIGINT AS n_records,
        count(DISTINCT hour)::BIGINT AS n_hours

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.plans.counts import hours_and_total
+
 
 def tenant_types(tenants: DataFrame) -> DataFrame:
     """``(tenant_id, type_key)`` for every type a tenant may read."""
@@ -58,6 +60,23 @@ def tenant_hourly_stats(readings: DataFrame, tenants: DataFrame, tenant_sensors:
     )
 
 
+def tenant_daily_report(readings: DataFrame, tenants: DataFrame, tenant_sensors: DataFrame) -> DataFrame:
+    """Each tenant's report: for every dataset that it may read, the 24 hourly
+    counts of its chosen sensors and their total (hour null).
+
+    Rows are counted per sensor and dataset first.  Every readable dataset
+    also adds a row of zeros, so those without readings are reported too.
+    """
+    pairs = readable_pairs(tenants, tenant_sensors)
+    hours = [f"h{h}" for h in range(24)]
+    per_sensor = readings.groupBy("type_key", "day", "sensor_id").agg(*[F.count_if(F.col("hour") == h).alias(f"h{h}") for h in range(24)])
+    chosen = per_sensor.join(pairs, ["sensor_id", "type_key"]).select("tenant_id", "type_key", "day", *hours)
+    datasets = per_sensor.select("type_key", "day").distinct().join(tenant_types(tenants), "type_key")
+    zeros = datasets.select("tenant_id", "type_key", "day", *[F.lit(0).cast("bigint").alias(h) for h in hours])
+    summed = chosen.unionByName(zeros).groupBy("tenant_id", "type_key", "day").agg(F.array(*[F.sum(h) for h in hours]).alias("counts"))
+    return summed.select("tenant_id", "type_key", "day", F.inline(hours_and_total("counts")))
+
+
 def tenant_subset_audit(tenants: DataFrame, tenant_sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Per tenant: subset rows, distinct sensors, repeated rows, sensors with
     no readings at all and sensors readable under the tenant's types."""
@@ -109,6 +128,24 @@ FROM readings r JOIN pairs p ON p.sensor_id = r.sensor_id AND p.type_key = r.typ
 GROUP BY p.tenant_id, r.sensor_id, r.type_key, r.day, r.hour
 """
 
+TENANT_DAILY_REPORT_SQL = """
+WITH types AS (SELECT DISTINCT tenant_id, unnest(sensor_types) AS type_key FROM tenants),
+subset AS (SELECT DISTINCT tenant_id, sensor_id FROM tenant_sensors),
+slots AS (
+  SELECT t.tenant_id, d.type_key, d.day, h.hour
+  FROM types t JOIN (SELECT DISTINCT type_key, day FROM readings) d USING (type_key), range(24) h(hour)),
+found AS (
+  SELECT s.tenant_id, r.type_key, r.day, r.hour, count(*) AS n
+  FROM readings r JOIN subset s USING (sensor_id) GROUP BY ALL),
+counted AS (
+  SELECT s.tenant_id, s.type_key, s.day, s.hour::INTEGER AS hour, coalesce(f.n, 0)::BIGINT AS n_records
+  FROM slots s LEFT JOIN found f ON f.tenant_id = s.tenant_id AND f.type_key = s.type_key
+   AND f.day IS NOT DISTINCT FROM s.day AND f.hour = s.hour)
+SELECT * FROM counted
+UNION ALL
+SELECT tenant_id, type_key, day, NULL, sum(n_records)::BIGINT FROM counted GROUP BY tenant_id, type_key, day
+"""
+
 TENANT_SUBSET_AUDIT_SQL = """
 WITH stored AS (SELECT DISTINCT sensor_id, type_key FROM readings),
 subset AS (SELECT DISTINCT tenant_id, sensor_id FROM tenant_sensors),

@@ -8,10 +8,12 @@ lines containing ';' or '"' are written exactly as read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from sensorlake.schema import EXPORT_LINES_SCHEMA, HEADER
+from sensorlake.schema import HEADER
+from sensorlake.session import shared_dir
 
 
 def write_semicolon_files(
@@ -45,21 +47,44 @@ def write_semicolon_files(
     writer.csv(path)
 
 
-def read_semicolon_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of written semicolon files (headers dropped), with the file
-    each came from.  Line order inside a file is kept by the reader."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema("line string")
-        .csv(path)
-        .withColumn("file_path", F.col("_metadata.file_path"))
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` with the file and the block of
+    it that they come from.  Only a line feed, or a carriage return before
+    one, ends a line."""
+    raw = reader.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    line = F.regexp_replace("value", r"\r\z", "")
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), line.alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines from ``text_lines`` with their number in their file and, as
+    ``line_id``, their position in all files, which are ordered by name.
+
+    Large files are read in blocks by several tasks.  The lines are kept in
+    the checkpoint folder first, so that their blocks do not change between
+    counting and numbering; then one row per block says how many lines lie
+    before it.
+    """
+    shared_dir(lines.sparkSession)
+    placed = lines.select("file_name", "block", "line", F.monotonically_increasing_id().alias("at")).checkpoint()
+    counted = placed.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+
+    def before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    blocks = counted.select(
+        "file_name",
+        "block",
+        "first",
+        before(Window.orderBy("file_name", "block")).alias("before"),
+        before(Window.partitionBy("file_name").orderBy("block")).alias("before_in_file"),
+    )
+    nth = F.col("at") - F.col("first") + 1
+    return placed.join(blocks, ["file_name", "block"]).select(
+        (F.col("before") + nth).alias("line_id"), "file_name", (F.col("before_in_file") + nth).alias("line_no"), "line"
     )
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines stored as Parquet (one or many files, read in one pass)."""
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The export lines of a folder of semicolon-separated text files."""
+    return number_lines(text_lines(spark.read, path))

@@ -70,6 +70,11 @@ def partition_day(day: Column) -> Column:
     )
 
 
+def in_folder(type_key: str, day: str) -> Column:
+    """Whether a row lies in the folder of a dataset; this prunes all others."""
+    return (F.col("p_type") == partition_type(F.lit(type_key))) & (F.col("p_day") == partition_day(F.lit(day)))
+
+
 def with_partition_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumn("p_type", partition_type(F.col("type_key"))).withColumn("p_day", partition_day(F.col("day")))
 
@@ -123,12 +128,16 @@ class ReadingStore:
         cols = [*READING_COLUMNS, *ORIGIN_COLUMNS] if with_origin else READING_COLUMNS
         return self.spark.table(self.full_name).select(*cols)
 
+    def filed_rows(self) -> DataFrame:
+        """The readings with their folder columns, by which reports on single
+        datasets leave out all other folders."""
+        return self.spark.table(self.full_name).select(*READING_COLUMNS, *PARTITION_COLUMNS)
+
     def dataset(self, sensor_type: str, day: str) -> DataFrame:
         """One dataset; the partition predicates prune every other folder."""
         t, d = normalize_type(sensor_type), normalize_day(day)
         return self.spark.table(self.full_name).where(
-            (F.col("p_type") == partition_type(F.lit(t)))
-            & (F.col("p_day") == partition_day(F.lit(d)))
+            in_folder(t, d)
             & (F.col("type_key") == t)
             & (F.col("day") == d)
         ).select(*READING_COLUMNS)

@@ -44,7 +44,10 @@ def publish(
     )
     if fmt == "kafka":
         (
-            rows.select("key", "value", F.col("topic_partition").alias("partition"))
+            # one task per topic partition keeps each sensor's messages in order
+            rows.repartition("topic_partition")
+            .sortWithinPartitions("topic_partition", "seq")
+            .select("key", "value", F.col("topic_partition").alias("partition"))
             .write.format("kafka")
             .options(**(kafka_options or {}))
             .option("topic", topic)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators import clean
 from sensorlake.operators.messages import decode_with_status, rows_where
 from sensorlake.schema import EXPORT_LINES_SCHEMA, READING_COLUMNS
+from sensorlake.sources.export_files import number_lines, text_lines
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.topic import read_topic_stream
 
@@ -49,17 +50,17 @@ def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
 def ingest_messages(store: ReadingStore, messages: DataFrame, quarantine: str, metrics: str, batch_id: int) -> dict:
     """Decode one batch of messages, quarantine the undecodable ones with
     their reason and upsert the rest.  Returns the batch's counters."""
-    messages.persist()
+    decoded = decode_with_status(messages).persist()
     try:
         obs = Observation(f"messages_{batch_id}")
-        decoded = decode_with_status(messages).observe(
+        counted = decoded.observe(
             obs,
             F.count(F.lit(1)).alias("consumed"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         )
-        rejects = rows_where(decoded, False, ["seq", "key", "value", "ingested_at", "reason"])
+        rejects = rows_where(counted, False, ["seq", "key", "value", "ingested_at", "reason"])
         write_batch_table(rejects, quarantine, batch_id)
-        accepted = rows_where(decode_with_status(messages), True, [*READING_COLUMNS, "seq"])
+        accepted = rows_where(decoded, True, [*READING_COLUMNS, "seq"])
         store.upsert(accepted, "topic", batch_time(messages))
         counts = obs.get
         report = {
@@ -72,7 +73,7 @@ def ingest_messages(store: ReadingStore, messages: DataFrame, quarantine: str, m
         write_batch_table(row, metrics, batch_id)
         return report
     finally:
-        messages.unpersist()
+        decoded.unpersist()
 
 
 def start_topic_ingest(
@@ -85,11 +86,13 @@ def start_topic_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "10 seconds",
+    fmt: str = "parquet",
+    kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Stream the topic into the store.  ``available_now`` drains what is
     there and stops; otherwise a micro-batch runs every ``processing_time``,
     which is also the interval of the consumed/rejected/inserted counters."""
-    stream = with_batch_time(read_topic_stream(spark, topic, max_files_per_trigger))
+    stream = with_batch_time(read_topic_stream(spark, topic, max_files_per_trigger, fmt, kafka_options))
     writer = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: ingest_messages(store, df, quarantine, metrics, batch_id)
@@ -113,6 +116,16 @@ def ingest_file_batch(store: ReadingStore, lines: DataFrame, quarantine: str, ba
         lines.unpersist()
 
 
+def ingest_text_batch(store: ReadingStore, lines: DataFrame, quarantine: str, batch_id: int) -> None:
+    """One micro-batch of text files.  Its lines are numbered among
+    themselves, so later batches count as later sources."""
+    loaded = batch_time(lines)
+    numbered = number_lines(lines)
+    write_batch_table(clean.reject_malformed(numbered), quarantine, batch_id)
+    typed = clean.typed_measurements(numbered).withColumnRenamed("line_id", "seq")
+    store.upsert(typed, f"files loaded at {loaded}", loaded)
+
+
 def start_file_ingest(
     spark: SparkSession,
     landing: str,
@@ -121,16 +134,21 @@ def start_file_ingest(
     quarantine: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Stream export files (Parquet files of export lines, one per export
-    file) as they land in ``landing`` into the store.  The checkpoint keeps
+    """Stream export files as they land in ``landing`` into the store: text
+    files (``fmt="text"``), or Parquet files of export lines.  The checkpoint keeps
     the list of files already loaded, so a restart skips them."""
-    reader = spark.readStream.schema(EXPORT_LINES_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "text":
+        stream, ingest_batch = text_lines(reader, landing), ingest_text_batch
+    else:
+        stream, ingest_batch = reader.schema(EXPORT_LINES_SCHEMA).parquet(landing), ingest_file_batch
     writer = (
-        with_batch_time(reader.parquet(landing))
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_file_batch(store, df, quarantine, batch_id))
+        with_batch_time(stream)
+        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(store, df, quarantine, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from sensorlake.jobs import ingest, store_admin, topics
+from sensorlake.jobs import ingest, reports, store_admin, topics
 from sensorlake.operators import messages as message_ops
-from sensorlake.plans import export_reports, tenants, topic_reports
+from sensorlake.plans import counts, export_reports, profiles, tenants, topic_reports
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings, topic_messages
 from sensorlake.streaming import live_counts
@@ -90,6 +90,22 @@ def test_tenant_queries_match_reference(spark, odd):
     assert_same_rows(store_admin.tenant_subset_audit(spark, odd), con.execute(tenants.TENANT_SUBSET_AUDIT_SQL).df())
 
 
+def test_tenant_daily_report_matches_reference(spark, small):
+    expected = duck_for(small).execute(tenants.TENANT_DAILY_REPORT_SQL).df()
+    assert_same_rows(store_admin.tenant_daily_report(spark, small), expected)
+
+
+def test_feed_to_report_matches_reference(spark, small):
+    sql = counts.HOURLY_REPORTS_SQL.format(table=f"({export_reports.FILE_INGEST_SQL})")
+    assert_same_rows(topics.feed_to_report(spark, small), duck_for(small).execute(sql).df())
+
+
+def test_hourly_stats_range_matches_reference(spark, small):
+    sql = profiles.HOURLY_STATS_RANGE_SQL.format(first_day="2025-05-30", last_day="2025-06-16", sensor_type="BMP280")
+    assert_same_rows(reports.hourly_stats_range(spark, small, "2025-05-30", "2025-06-16", "BMP280"), duck_for(small).execute(sql).df())
+    assert reports.hourly_stats_range(spark, small, "2025-06-02", "2025-06-01").count() == 0
+
+
 def test_table_reset_and_tiering_match_reference(spark, odd):
     con = duck_for(odd)
     assert_same_rows(

@@ -3,7 +3,12 @@ aggregates are partial before their shuffle."""
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from sensorlake.jobs import exports, reports, topics
+from sensorlake.sources.store import ReadingStore
+from sensorlake.sources.tables import readings
 
 
 def _plan(df) -> str:
@@ -35,3 +40,12 @@ def test_latest_per_sensor_aggregates_partially(spark, small):
     plan = _plan(reports.latest_per_sensor(spark, small))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
     assert "Window" not in plan
+
+
+def test_reports_on_the_stored_table_read_only_their_folders(spark, small):
+    store = ReadingStore.fresh(spark, tempfile.mkdtemp(prefix="sensorlake-store-"))
+    store.load_snapshot(readings(spark, small))
+    for job in (reports.hourly_counts, reports.count_hour, reports.preview, reports.hour_slice, reports.hourly_counts_range, reports.hourly_stats_range):
+        stored = job(spark, store)
+        assert re.search(r"PartitionFilters: \[[^]]*p_day", _plan(stored)), job.__name__
+        assert stored.collect() == job(spark, small).collect(), job.__name__
