@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import counts, profiles, slices
+from sensorlake.plans import counts, profiles, silences, slices
 from sensorlake.schema import DEFAULT_DAY, DEFAULT_TYPE
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings
@@ -141,5 +141,9 @@ def latest_per_sensor(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.latest_per_sensor(_rows(spark, source))
 
 
+def sensor_gaps(spark: SparkSession, source: Source, seconds: int = 86400, end: str = "2025-06-15 00:00:00") -> DataFrame:
+    return silences.sensor_gaps(_rows(spark, source), seconds, end)
+
+
 def reading_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.reading_anomalies(_rows(spark, source))

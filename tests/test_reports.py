@@ -7,7 +7,8 @@ import pytest
 from sensorlake.jobs import ingest, reports, topics
 from sensorlake.operators import clean
 from sensorlake.operators import messages as message_ops
-from sensorlake.plans import counts, export_reports, profiles, slices, topic_reports
+from sensorlake.plans import counts, export_reports, profiles, silences, slices, topic_reports
+from sensorlake.sources.tables import readings
 
 from conftest import assert_same_rows, duck_for
 
@@ -146,3 +147,17 @@ def test_anomalies_flag_one_outlier_among_eight_readings(spark):
     ]
     flagged = reading_anomalies(spark.createDataFrame(rows, READINGS_SCHEMA)).collect()
     assert [(r["sensor_id"], r["day"]) for r in flagged] == [(1, "2025-06-06")]
+
+
+def test_gaps_between_readings_and_up_to_the_end(spark):
+    # made-up readings: two a day and a microsecond apart, two exactly a day apart, an impossible hour
+    times = ["2025-06-01T00:00:00", "2025-06-02 00:00:00.000001Z", "2025-06-03T00:00:00.000001", "2025-06-03T25:00:00"]
+    rows = spark.createDataFrame([("bme280", i, t) for i in (0, 7) for t in times], "type_key string, sensor_id bigint, timestamp string")
+    found = silences.sensor_gaps(rows, 86400, "2025-06-05 00:00:00").orderBy("gap_start").collect()
+    assert [(r["sensor_id"], r["day"], r["gap_end"] is None, r["gap_seconds"]) for r in found] == [(7, "2025-06-01", False, 86400.000001), (7, "2025-06-03", True, 172799.999999)]
+
+
+def test_gaps_match_reference(spark, odd):
+    for seconds in (600, 86400):
+        sql = silences.SENSOR_GAPS_SQL.format(seconds=seconds, end="2025-06-15 00:00:00")
+        assert_same_rows(silences.sensor_gaps(readings(spark, odd), seconds), duck_for(odd).execute(sql).df())
