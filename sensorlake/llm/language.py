@@ -10,7 +10,6 @@ shortest is the score: when it is narrow, the language is doubtful.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -81,11 +80,6 @@ class Compressors:
         return self.languages[best], 1 - sizes[best] / sizes[others[0]] if others else 1.0
 
 
-@lru_cache(maxsize=2)
-def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> Compressors:
-    return Compressors(dictionaries)
-
-
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.01) -> DataFrame:
     """``docs`` with the columns ``lang_pred``, ``score`` (0 to 1) and
     ``doubtful``: whether the score is not above ``least_margin``.
@@ -97,7 +91,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
 
     @F.arrow_udf("lang_pred string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
-        judge = compressors(known)
+        judge = Compressors(known)  # made in milliseconds, so no worker keeps it
         found = [judge.predict(t) for t in each(texts)]
         columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])

@@ -12,7 +12,7 @@ import json
 import os
 import struct
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import regex
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 BYTE_LEVEL = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Stored words of one worker; beyond this the store starts anew, to bound memory.
-STORED_WORDS = 300_000
+STORED_WORDS = 200_000
 
 
 class UnassignedCharacter(Exception):
@@ -80,7 +80,7 @@ class TokenIds(dict):
         splitter = definition["pre_tokenizer"]
         if definition["normalizer"] or splitter["type"] != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("only plain byte-level tokenizers are encoded word by word")
-        self.tokenizer = Tokenizer.from_str(text)
+        self.definition = text
         self.special = special_pattern(definition)
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         if any(vocabulary["".join(pair)] != 256 + rank for rank, pair in enumerate(merges)):
@@ -102,6 +102,11 @@ class TokenIds(dict):
         check_characters(text)
         return b"".join([_packed(self.merger.encode_ordinary(word)) for word in BYTE_LEVEL.findall(text)])
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """For texts that cannot go word by word; most workers never need it."""
+        return Tokenizer.from_str(self.definition)
+
     def _encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
