@@ -96,7 +96,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
         columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    named = docs.withColumn("lang_pred", predicted("text"))
+    # called nondeterministic, so that a filter on the result does not judge every text a second time
+    named = docs.withColumn("lang_pred", predicted.asNondeterministic()("text"))
     named = named.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang_pred"))
     return named.withColumn("doubtful", F.col("score") <= least_margin)
 
