@@ -8,7 +8,8 @@ the tokens relative to the most that a text of this length can have.
 
 What is usual differs by language and by length: longer texts repeat more
 tokens.  So bands are quartiles over all texts of one language and about one
-length that pass the plain counting rules.
+length that pass the plain counting rules.  Copies of a text count once, or a
+text with very many copies would be the only usual one.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def word_pieces(model: bytes) -> WordPieces:
 
 
 def measure(docs: DataFrame, model: str) -> DataFrame:
-    """Counts and tokenizer measures of each row of ``docs(doc_id, text, lang)``."""
+    """Counts, tokenizer measures and the text's hash for each row of
+    ``docs(doc_id, text, lang)``."""
     proto = Path(model).read_bytes()
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +115,10 @@ def measure(docs: DataFrame, model: str) -> DataFrame:
                 rows.append((*counted, *pieces.measures(words, counted[1])))
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 8
             types = [pa.int64()] * 5 + [pa.float64()] * 3
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "lang", *COUNTS, *MEASURES])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "lang", "text_hash", *COUNTS, *MEASURES])
 
-    schema = f"doc_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, {', '.join(f'{m} double' for m in MEASURES)}"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "lang", "cast(text as binary) data").mapInArrow(measured, schema)
+    schema = f"doc_id long, lang string, text_hash long, {', '.join(f'{c} long' for c in COUNTS)}, {', '.join(f'{m} double' for m in MEASURES)}"
+    return docs.selectExpr("cast(doc_id as long) doc_id", "lang", "cast(text as binary) data", "xxhash64(text) text_hash").mapInArrow(measured, schema)
 
 
 def base_failed() -> Column:
@@ -124,9 +126,9 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def _bands(measured: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+def _bands(texts: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{prefix}_{m}") for m in MEASURES]
-    return measured.where(~F.col("base_failed")).groupBy(*[F.col(k).alias(f"{prefix}_{k}") for k in keys]).agg(F.count("*").alias(f"{prefix}_n"), *quartiles)
+    return texts.groupBy(*[F.col(k).alias(f"{prefix}_{k}") for k in keys]).agg(F.count("*").alias(f"{prefix}_n"), *quartiles)
 
 
 def judge(docs: DataFrame, model: str, spread: float = 3.0) -> DataFrame:
@@ -141,7 +143,8 @@ def judge(docs: DataFrame, model: str, spread: float = 3.0) -> DataFrame:
     """
     half_octave = F.floor(2 * F.log2(F.greatest("n_words", F.lit(1)))).alias("size")
     measured = settled(measure(docs, model).select("*", base_failed().alias("base_failed"), half_octave))
-    near, wide = _bands(measured, ["lang", "size"], "near"), _bands(measured, ["lang"], "wide")
+    texts = measured.where(~F.col("base_failed")).groupBy("lang", "size", "text_hash").agg(*[F.min(m).alias(m) for m in MEASURES])
+    near, wide = _bands(texts, ["lang", "size"], "near"), _bands(texts, ["lang"], "wide")
     joined = measured.join(near, F.col("lang").eqNullSafe(F.col("near_lang")) & (F.col("size") == F.col("near_size")), "left")
     joined = joined.join(wide, F.col("lang").eqNullSafe(F.col("wide_lang")), "left")
     usual = F.lit(True)
