@@ -4,7 +4,8 @@ Licence notices are recognised by the cosine between TF-IDF vectors of a
 line, or of the whole file, and of known notices.  Words are weighed by how
 rare they are in all files.  Only few lines need a vector: whatever a line
 says in a notice's most common words alone cannot reach the threshold, so a
-line must hold one of its rarer ones.
+line must hold one of its rarer ones.  Common words' weights are known where
+the lines are read; the few lines whose rare words decide are joined to theirs.
 
 A file without a notice takes the licence of the nearest folder above it that
 has a licence file.
@@ -60,34 +61,48 @@ def words(text: str) -> list[str]:
 VOCABULARY = frozenset(word for _, notice in NOTICES for word in words(notice))
 
 
-def document_frequencies(files: DataFrame) -> tuple[dict[str, int], int]:
-    """How many of all files hold each word of the notices, and the number of
-    files.  Only these words' counts are gathered."""
+#: Words that at least one file in so many holds have their weights sent to
+#: all tasks.  There are at most so many times a file's distinct words.
+COMMON = 100
+
+#: A task hands on its counts when it holds so many words.
+HELD_WORDS = 200_000
+
+
+def document_frequencies(files: DataFrame) -> DataFrame:
+    """``(word, n)``: how many of all files hold each word.  The empty word
+    stands for the files themselves."""
+
+    def listed(found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
             for text in each(batch.column(0)):
                 found[""] += 1
-                found.update(VOCABULARY.intersection(words(text or "")))
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+                found.update(set(words(text or "")))
+                if len(found) >= HELD_WORDS:
+                    yield listed(found)
+                    found.clear()
+        yield listed(found)
 
-    counts = {r["word"]: r["n"] for r in files.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    return counts, counts.pop("", 0)
+    return files.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Notices:
-    """The known notices as unit vectors."""
+    """The known notices as unit vectors.  ``frequencies`` holds at least the
+    common words."""
 
     def __init__(self, frequencies: dict[str, int], files: int, threshold: float):
         self.threshold = threshold
-        self.weights = {w: math.log((1 + files) / (1 + frequencies.get(w, 0))) + 1 for w in VOCABULARY}
-        self.unknown = math.log(1 + files) + 1  # a word that no notice has counts as rare
+        self.weights = {w: math.log((1 + files) / (1 + frequencies.get(w, 0))) + 1 for w in VOCABULARY.union(frequencies)}
+        self.least = math.log((1 + files) / (1 + files / COMMON)) + 1  # any other word weighs more
         self.vectors = [(name, self.unit(Counter(words(notice)))) for name, notice in NOTICES]
         self.telling = {word for _, vector in self.vectors for word in self._telling(vector)}
 
     def unit(self, counts: Counter) -> dict[str, float]:
-        weighed = {w: n * self.weights.get(w, self.unknown) for w, n in counts.items()}
+        weighed = {w: n * self.weights[w] for w, n in counts.items()}
         size = math.sqrt(sum(x * x for x in weighed.values()))
         return {w: x / size for w, x in weighed.items()}
 
@@ -103,21 +118,42 @@ class Notices:
             light.add(word)
         return [w for w in vector if w not in light]
 
-    def best(self, found: list[str]) -> tuple[float, str | None]:
-        vector = self.unit(Counter(found))
-        scores = [(sum(x * vector.get(w, 0.0) for w, x in notice.items()), name) for name, notice in self.vectors]
-        return max(scores, key=lambda s: s[0])
-
-    def stated(self, text: str | None) -> tuple[str | None, float]:
-        """The licence that a line or the whole text states, and its cosine."""
+    def stated(self, text: str | None) -> tuple[str | None, float, list[dict]]:
+        """The licence that a line or the whole text states, its cosine, and
+        the parts that may state one, depending on their rare words' weights."""
+        score, name, undecided = 0.0, None, []
         if not text or self.telling.isdisjoint(words(text)):
-            return None, 0.0
-        score, name = self.best(words(text))
-        for line in text.split("\n"):
-            found = words(line)
-            if not self.telling.isdisjoint(found):
-                score, name = max((score, name), self.best(found), key=lambda s: s[0])
-        return (name, score) if score >= self.threshold else (None, score)
+            return name, score, undecided
+        for part in dict.fromkeys([text, *text.split("\n")]):
+            found = Counter(words(part))
+            if self.telling.isdisjoint(found):
+                continue
+            weighed = {w: n * self.weights[w] for w, n in found.items() if w in self.weights}
+            product, nearest = max(((sum(x * weighed.get(w, 0.0) for w, x in notice.items()), name) for name, notice in self.vectors), key=lambda s: s[0])
+            square = sum(x * x for x in weighed.values())
+            rare = [{"word": w, "times": n} for w, n in found.items() if w not in self.weights]
+            most = product / math.sqrt(square + sum((r["times"] * self.least) ** 2 for r in rare))
+            if rare and most >= self.threshold:
+                undecided.append({"name": nearest, "product": product, "square": square, "rare": rare})
+            elif most > score:
+                score, name = most, nearest
+        return name if score >= self.threshold else None, score, undecided
+
+
+UNDECIDED = "array<struct<name string, product double, square double, rare array<struct<word string, times long>>>>"
+UNDECIDED_ARROW = pa.list_(pa.struct({"name": pa.string(), "product": pa.float64(), "square": pa.float64(), "rare": pa.list_(pa.struct({"word": pa.string(), "times": pa.int64()}))}))
+
+
+def decided(scanned: DataFrame, frequencies: DataFrame, files: int, threshold: float) -> DataFrame:
+    """``scanned`` with its undecided parts' cosines worked out."""
+    parts = scanned.where(F.size("undecided") > 0).select("row", F.posexplode("undecided").alias("part", "of")).select("row", "part", "of.name", "of.product", "of.square", F.inline("of.rare"))
+    weighed = F.col("times") * (F.log((1 + files) / (1 + F.col("n"))) + 1)
+    parts = parts.join(frequencies, "word").groupBy("row", "part", "name", "product", "square").agg(F.sum(weighed * weighed).alias("rest"))
+    cosine = F.col("product") / F.sqrt(F.col("square") + F.col("rest"))
+    best = parts.groupBy("row").agg(F.max(F.struct(cosine.alias("score"), "name")).alias("best"))
+    nearer = F.coalesce(F.col("best.score") > F.col("similarity"), F.lit(False))
+    own = F.when(nearer, F.when(F.col("best.score") >= threshold, F.col("best.name"))).otherwise(F.col("own"))
+    return scanned.join(best, "row", "left").select("path", "folder", own.alias("own"), F.greatest("similarity", "best.score").alias("similarity"))
 
 
 def scan_licences(files: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -128,19 +164,23 @@ def scan_licences(files: DataFrame, threshold: float = 0.7) -> DataFrame:
     Whole texts are searched.  Null and empty texts state nothing but can
     inherit; a null path cannot.  If a folder has several licence files, the
     first by name counts.  Repeated rows are judged alike; an empty table
-    gives no row.
+    gives no row.  A ``similarity`` below the threshold is an upper bound: rare
+    words then weigh as the least rare of them would.
     """
-    frequencies, total = document_frequencies(files)
-    notices = Notices(frequencies, total, threshold)
+    frequencies = settled(document_frequencies(files))
+    total = frequencies.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = frequencies.where((F.col("n") * COMMON >= total) | F.col("word").isin(*VOCABULARY)).where("word != ''")
+    notices = Notices({r["word"]: r["n"] for r in common.collect()}, total, threshold)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [notices.stated(t) for t in each(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["path", "own", "similarity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _, _ in found], pa.string()), pa.array([s for _, s, _ in found], pa.float64()), pa.array([u for _, _, u in found], UNDECIDED_ARROW)], ["path", "own", "similarity", "undecided"])
 
-    scanned = files.select(F.col("path").cast("string"), "text").mapInArrow(judged, "path string, own string, similarity double")
+    scanned = files.select(F.col("path").cast("string"), "text").mapInArrow(judged, f"path string, own string, similarity double, undecided {UNDECIDED}")
     scanned = scanned.withColumn("folder", F.regexp_replace("path", "/?[^/]*$", ""))
-    scanned = settled(scanned)
+    scanned = settled(scanned.withColumn("row", F.monotonically_increasing_id()))
+    scanned = settled(decided(scanned, frequencies, total, threshold))
 
     stating = scanned.where(F.col("own").isNotNull() & F.col("path").rlike(LICENCE_FILES))
     stating = stating.groupBy(F.col("folder").alias("above")).agg(F.min_by(F.struct("own", "path"), "path").alias("from"))
