@@ -36,16 +36,18 @@ def learn(docs: DataFrame, per_language: int = 400, characters: int = 240_000, m
     and from each a stretch at a random place, so long that together they have
     about ``characters``.  Rare languages give longer stretches, since a longer
     dictionary alone would win texts.  These limits bound what reaches the
-    driver.  Rows without text or language teach nothing."""
+    driver.  Copies of a text count once, so that they do not crowd out the
+    others.  Rows without text or language teach nothing."""
     usable = docs.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
+    texts_of = usable.groupBy("lang", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("copies"))
+    sizes = {r["lang"]: r["texts"] for r in texts_of.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
     if not sizes:
         return {}
     n = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
     share, stretch = F.lit(per_language) / n, F.ceil(F.lit(characters) / F.least(n, F.lit(per_language))).cast("int")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
     start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - stretch, F.lit(1)))
-    chosen = usable.where(draw < share).dropDuplicates(["text"]).select("lang", F.substring("text", start, stretch).alias("text"))
+    chosen = usable.where(draw < share).dropDuplicates(["lang", "text"]).select("lang", F.substring("text", start, stretch).alias("text"))
     texts = defaultdict(list)
     for row in chosen.orderBy(F.xxhash64("text"), "text").collect():
         if len(texts[row["lang"]]) < 2 * per_language:
