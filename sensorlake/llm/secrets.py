@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives removed by a
 random forest.
 
-A candidate is a long run of key-like characters with a digit.  Checksums,
+A candidate is a long run of key-like characters with a digit, any value that
+is assigned to a secret's name, or the password in an address.  Checksums,
 identifiers and parts of addresses look the same, so the forest judges each
 candidate by its length, its character transitions, how much of it ordinary
 words cover, its document's path and the words beside it.  It learns from
@@ -21,7 +22,20 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.common import corpus, settled
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+LONG_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+
+#: The password in an address such as ``scheme://user:password@host``.
+ADDRESS_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]+(?=@)"
+
+#: A value of any length assigned to a secret's name: up to the closing quote,
+#: or without the punctuation that follows it.
+_NAMED = r"""(?i:secret|token|passw|pwd|api.?key|access.?key|private.?key|auth|credential)[A-Za-z0-9_.-]{0,20}["']?\s{0,3}[:=]\s{0,3}"""
+NAMED_VALUE = rf"""(?<=[:=]\s{{0,3}}["'`]?)(?!(?i:bearer|basic)\s)(?:(?<={_NAMED}")[^\s"]+|(?<={_NAMED}')[^\s']+|(?<={_NAMED}`)[^\s`]+|(?<={_NAMED})[^\s"'`:=]\S*(?<![,;.)\]}}>"'`]))"""
+
+CANDIDATE = f"{ADDRESS_PASSWORD}|{NAMED_VALUE}|{LONG_RUN}"
+
+#: Values that stand for another one: constants, calls and placeholders.
+REFERENCE = r"(?i)^(none|null|nil|true|false|undefined|str|string)$|^[a-z_][a-z0-9_.]*[(\[]|^[$%]?[{<(]"
 
 #: Names that announce a secret, and names that announce something public.
 SECRET_NAMES = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
@@ -39,7 +53,7 @@ ORDINARY = r"(?i)(example|sample|test|dummy|change|your|name|user|admin|value|da
 #: Paths whose files hold made-up keys.
 SAMPLE_PATHS = r"(?i)(test|example|sample|fixture|doc|mock|demo)"
 
-FEATURES = ["length", "transitions", "digits", "capitals", "variety", "ordinary", "sample_path", "secret_name", "public_name", "assigned", "quoted"]
+FEATURES = ["length", "transitions", "digits", "capitals", "variety", "ordinary", "sample_path", "secret_name", "public_name", "assigned", "quoted", "reference"]
 
 MASK = "[secret]"
 
@@ -61,6 +75,7 @@ def features(found: DataFrame) -> DataFrame:
     def says(text: Column, pattern: str) -> Column:
         return F.coalesce(text.rlike(pattern), F.lit(False)).cast("double")
 
+    in_address = says(before, "://[^\\s/:@]*:$") * says(F.col("after"), "^@")
     return found.select(
         "*",
         size.cast("double").alias("length"),
@@ -70,21 +85,23 @@ def features(found: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(F.split(value, ""))) / size).alias("variety"),
         (1 - F.length(F.regexp_replace(value, ORDINARY, "")) / size).alias("ordinary"),
         says(F.col("path"), SAMPLE_PATHS).alias("sample_path"),
-        says(before, SECRET_NAMES).alias("secret_name"),
-        says(before, PUBLIC_NAMES).alias("public_name"),
+        F.greatest(says(before, SECRET_NAMES), in_address).alias("secret_name"),
+        (says(before, PUBLIC_NAMES) * (1 - in_address)).alias("public_name"),
         says(before, ASSIGNED).alias("assigned"),
         says(before, "[\"'`]$").alias("quoted"),
+        says(value, REFERENCE).alias("reference"),
     )
 
 
 def label_by_rule(measured: DataFrame) -> DataFrame:
     """``measured`` with ``label``: 1 where the value has a known key's format
     or is assigned to a secret's name, 0 where a public name stands beside it or no name does, or
-    ordinary words fill it, and null where the surroundings leave it open."""
+    ordinary words fill it or it refers to another value, and null where the surroundings leave it open."""
     named = (F.col("secret_name") == 1) & (F.col("assigned") == 1)
     public = (F.col("public_name") == 1) | (F.col("ordinary") > 0.3) | (F.col("digits") == 1)
+    reference = F.col("reference") == 1
     plain = (F.col("secret_name") == 0) & (F.col("assigned") == 0)
-    return measured.withColumn("label", F.when(F.col("value").rlike(KEY_FORMATS) | (named & ~public), 1.0).when(~named & (public | plain), 0.0))
+    return measured.withColumn("label", F.when(F.col("value").rlike(KEY_FORMATS) | (named & ~public & ~reference), 1.0).when(reference | (~named & (public | plain)), 0.0))
 
 
 def judge(measured: DataFrame, labelled: DataFrame, per_label: int = 20_000, trees: int = 20) -> DataFrame:
@@ -121,13 +138,16 @@ def find_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
 
 def mask_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by a mask, and
-    ``n_chars`` following it if there is such a column.  Texts without a
+    ``n_chars`` following it if there is such a column.  A short secret can be
+    an ordinary word elsewhere, so it is replaced only where a candidate stands.  Texts without a
     candidate are neither joined nor shuffled."""
     secrets = find_secrets(docs, path).where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
     has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     masked = docs.where(has_candidate).join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    text = F.expr(f"aggregate(coalesce(_secrets, array()), text, (t, s) -> replace(t, s, '{MASK}'))")
-    masked = masked.withColumn("text", text).drop("_doc", "_secrets")
+    known = F.coalesce("_secrets", F.array().cast("array<string>"))
+    in_place = F.zip_with(F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda part, value: F.concat(part, F.when(F.array_contains(known, value), MASK).otherwise(F.coalesce(value, F.lit("")))))
+    long = F.filter(known, lambda s: F.length(s) >= 16)
+    masked = masked.withColumn("text", F.aggregate(long, F.array_join(in_place, ""), lambda t, s: F.replace(t, s, F.lit(MASK)))).drop("_doc", "_secrets")
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.where(~has_candidate).unionByName(masked)
