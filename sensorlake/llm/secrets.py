@@ -104,16 +104,23 @@ def label_by_rule(measured: DataFrame) -> DataFrame:
     return measured.withColumn("label", F.when(F.col("value").rlike(KEY_FORMATS) | (named & ~public & ~reference), 1.0).when(reference | (~named & (public | plain)), 0.0))
 
 
+def lessons(labelled: DataFrame, kind: float, most: int) -> DataFrame:
+    """At most ``most`` different findings with the label ``kind``, chosen by
+    a hash.  Copies of a finding count once."""
+    different = labelled.where(F.col("label") == kind).groupBy("value", "before").agg(F.min(F.struct(*FEATURES, "label")).alias("of"))
+    return different.orderBy(F.xxhash64("value", "before"), "value", "before").limit(most).select("value", "before", "of.*")
+
+
 def judge(measured: DataFrame, labelled: DataFrame, per_label: int = 20_000, trees: int = 20) -> DataFrame:
     """``measured`` with ``score``, the forest's probability of a secret.
 
-    The forest learns from at most ``per_label`` labelled findings of each
-    kind, chosen by a hash.  If all labels agree, so do the scores; without
+    The forest learns from at most ``per_label`` different labelled findings
+    of each kind.  If all labels agree, so do the scores; without
     labels nothing is called a secret."""
     kinds = [r["label"] for r in labelled.where("label is not null").select("label").distinct().collect()]
     if len(kinds) < 2:
         return measured.withColumn("score", F.lit(kinds[0] if kinds else 0.0))
-    some = [labelled.where(F.col("label") == kind).orderBy(F.xxhash64("value", "before"), "value", "before").limit(per_label) for kind in (0.0, 1.0)]
+    some = [lessons(labelled, kind, per_label) for kind in (0.0, 1.0)]
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     sample = settled(vectors.transform(some[0].unionByName(some[1])).select("features", "label"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=7).fit(sample)
