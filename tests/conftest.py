@@ -1,19 +1,13 @@
-"""Shared fixtures: a local Spark session, the test-data folders and a
-DuckDB connection with the tables registered as views."""
+"""Shared fixtures: a local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["export_lines", "topic_messages", "readings", "tenants", "tenant_sensors"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -56,35 +50,3 @@ def odd() -> str:
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows copy of the tables")
     return folder
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 4)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    return v
-
-
-def sorted_rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in r) for r in pdf[cols].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns)
-    assert sorted_rows(got, list(got.columns)) == sorted_rows(expected, list(got.columns))

@@ -15,7 +15,7 @@ from sensorlake.plans import export_reports
 from sensorlake.schema import HEADER
 from sensorlake.sources.tables import export_lines
 
-from conftest import assert_same_rows, duck_for
+from reference_tables import assert_same_rows, duck_for
 
 
 def _numbers(spark, n):

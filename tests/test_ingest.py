@@ -12,7 +12,7 @@ from sensorlake.sources.tables import readings, topic_messages
 from sensorlake.streaming import live_counts
 from sensorlake.streaming.ingest import start_topic_ingest
 
-from conftest import assert_same_rows, duck_for
+from reference_tables import assert_same_rows, duck_for
 
 
 def _sorted(df):

@@ -6,7 +6,7 @@ from sensorlake.operators import clean
 from sensorlake.schema import EXPORT_LINES_SCHEMA, HEADER
 from sensorlake.sources.tables import export_lines
 
-from conftest import assert_same_rows, duck_for
+from reference_tables import assert_same_rows, duck_for
 
 # Made-up export file for the test, with deliberately malformed lines.
 LINES = [

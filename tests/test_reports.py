@@ -10,7 +10,7 @@ from sensorlake.operators import messages as message_ops
 from sensorlake.plans import counts, export_reports, profiles, silences, slices, topic_reports
 from sensorlake.sources.tables import readings
 
-from conftest import assert_same_rows, duck_for
+from reference_tables import assert_same_rows, duck_for
 
 P = {"sensor_type": "BME280", "day": "2025-06-01", "hour": 10, "sensor_id": 9, "n": 5}
 
