@@ -117,3 +117,8 @@ def normalize_type(sensor_type: str) -> str:
 def normalize_day(day: str) -> str:
     """Accept a day as ``YYYY-MM-DD`` or ``YYYY_MM_DD``."""
     return day.replace("_", "-")
+
+
+def micros_of(time: Column) -> Column:
+    """Microseconds since 1970 of a time without a zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)

@@ -3,6 +3,8 @@ splits, co-location and publishing to the topic."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from sensorlake.schema import DEFAULT_TOPIC_PARTITIONS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import topic as topic_io
 from sensorlake.sources.export_files import write_semicolon_files
-from sensorlake.sources.store import load_time
-from sensorlake.sources.tables import export_lines
+from sensorlake.sources.folders import Folders
+from sensorlake.sources.tables import export_lines, partitions_for
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,23 +75,31 @@ def split_by_day(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def write_chunks(spark: SparkSession, lines: DataFrame, n_chunks: int, output: str) -> DataFrame:
     """Assign chunks and write them twice: as header-first ';' files for
-    external producers, and as a Parquet chunk table (with line ids) that
-    the Spark producer reads one chunk of.  Each run writes a folder of its
-    own, and readers take the latest, so no chunk of an earlier run is left
-    among them."""
+    external producers (``files``), and as a Parquet chunk table with line ids
+    that the Spark producer reads one chunk of (``table``).
+
+    Both appear only when they are complete.  The chunks of an earlier run
+    then make way and are kept in a ``_replaced`` folder, which Spark and other
+    readers of such folders pass over; whoever looks after the storage may
+    delete it."""
     chunked = assign_chunks(clean.data_lines(lines), n_chunks)
     rows = chunked.select("line_id", "file_name", "line_no", "line", "position", "chunk_id")
-    ordered = _ordered(rows, "position").withColumn("run", F.lit(load_time()))
-    write_semicolon_files(ordered, f"{output}/files", partition_by=["run", "chunk_id"], mode="append")
-    ordered.write.mode("append").partitionBy("run", "chunk_id").parquet(f"{output}/table")
+    ordered = rows.repartitionByRange(partitions_for(lines), "position").sortWithinPartitions("position")
+    run, folders = uuid.uuid4().hex, Folders(spark, output)
+    staged = f"{output}/_staged/{run}"
+    write_semicolon_files(ordered, f"{staged}/files", partition_by=["chunk_id"])
+    ordered.write.partitionBy("chunk_id").parquet(f"{staged}/table")
+    for kind in ("files", "table"):
+        if folders.names(f"{output}/{kind}"):
+            folders.move(f"{output}/{kind}", f"{output}/_replaced/{run}/{kind}")
+        if not folders.move(f"{staged}/{kind}", f"{output}/{kind}"):
+            raise RuntimeError(f"another run has just written {output}/{kind}")
     return rows
 
 
 def read_chunk(spark: SparkSession, chunks: str, chunk: int) -> DataFrame:
-    """The lines of one chunk of the latest run; only its folder is read."""
-    table = spark.read.parquet(f"{chunks}/table")
-    latest = table.agg(F.max("run")).first()[0]
-    return table.where((F.col("run") == latest) & (F.col("chunk_id") == chunk)).select("line_id", "file_name", "line_no", "line")
+    """The lines of one chunk; only its folder is read."""
+    return spark.read.parquet(f"{chunks}/table").where(F.col("chunk_id") == chunk).select("line_id", "file_name", "line_no", "line")
 
 
 def split_chunks(spark: SparkSession, folder: str, n_chunks: int = 12, output: str | None = None) -> DataFrame:

@@ -13,16 +13,16 @@ from sensorlake.operators import clean
 from sensorlake.plans import export_reports
 from sensorlake.session import new_run_dir
 from sensorlake.sources.export_files import read_export_files
-from sensorlake.sources.store import ReadingStore, load_time
+from sensorlake.sources.store import BY_POSITION, ReadingStore, load_time
 from sensorlake.sources.tables import export_lines, readings
 
 
-def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str, source: str = "export lines", loaded: int | None = None) -> dict:
-    """Quarantine rejected lines and upsert the accepted ones (seq = line id).
+def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str, loaded: int = BY_POSITION) -> dict:
+    """Quarantine rejected lines and add the accepted ones (seq = line id).
 
-    The lines are read, spread and classified once and kept for both
-    writes.  Counters come from the writes themselves: lines by status while
-    the quarantine is written, and keys stored while the merged datasets are.
+    The lines are read, spread and classified once and kept for both writes.
+    Returns how many lines had each status, counted while the quarantine is
+    written, and the load's name.
     """
     line_obs = Observation("lines")
     status = clean.line_status(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -36,14 +36,8 @@ def load_lines(store: ReadingStore, lines: DataFrame, quarantine: str, source: s
         )
         clean.reject_malformed(counted.drop("status")).write.mode("append").parquet(quarantine)
         typed = clean.typed_measurements(status.drop("status")).withColumnRenamed("line_id", "seq")
-        store_obs = Observation("store")
-        store.upsert(
-            typed,
-            source,
-            loaded,
-            observe=lambda df: df.observe(store_obs, F.count_if(F.col("is_new")).alias("keys_loaded")),
-        )
-        return {**line_obs.get, **store_obs.get}
+        load = store.upsert(typed, loaded)
+        return {**line_obs.get, "load": load}
     finally:
         status.unpersist()
 
@@ -53,7 +47,7 @@ def load_files(store: ReadingStore, path: str, quarantine: str, loaded: int | No
     earlier ones by name, and the whole load outranks what is stored.  To run
     a load again, pass the time ``loaded`` of its first run."""
     loaded = load_time() if loaded is None else loaded
-    return load_lines(store, read_export_files(store.spark, path), quarantine, f"files loaded at {loaded}", loaded)
+    return load_lines(store, read_export_files(store.spark, path), quarantine, loaded)
 
 
 def file_ingest(spark: SparkSession, folder: str) -> DataFrame:

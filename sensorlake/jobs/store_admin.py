@@ -30,23 +30,30 @@ def table_reset(
     return store.rows()
 
 
+def days_ago(run_date: str, days: int) -> str:
+    return (dt.date.fromisoformat(run_date) - dt.timedelta(days=days)).isoformat()
+
+
 def move_to_cold(hot: ReadingStore, cold: ReadingStore, run_date: str, hot_days: int, moves_log: str) -> DataFrame:
     """Move every dataset whose day is a valid date more than ``hot_days``
     before ``run_date`` from ``hot`` to ``cold``.
 
-    The rows are merged into ``cold`` by key, so a retried move changes nothing
-    and rows that arrive late for a moved day join the others there.  Only
-    when every key is found in ``cold`` are the datasets dropped from ``hot``,
-    in one catalog statement.  Until then a reader of ``hot`` sees them whole.
-    Only the moved days' folders are read on either side.  Each move is
-    appended to ``moves_log`` with the run time; ``n_cold`` counts the moved
-    keys found in cold storage.
+    The rows are added to ``cold``, where a retried move changes nothing and
+    late rows of a moved day join the others.  Only when every key is found
+    there, exactly what was copied is taken from ``hot``, in one step for all
+    datasets.  Rows that arrive while this runs stay in ``hot``, count in
+    ``n_left`` and go with the next move.  Only the moved days' folders are
+    read on either side.  Each move is appended to ``moves_log`` with the run
+    time; ``n_cold`` counts the moved keys found in cold storage.
     """
     spark = hot.spark
-    cutoff = (dt.date.fromisoformat(run_date) - dt.timedelta(days=hot_days)).isoformat()
-    old = hot.days_before(cutoff)
-    cold.merge(old)
-    found = cold.days_before(cutoff).select(*[F.col(c).alias(f"cold_{c}") for c in ROW_KEY], F.lit(1).alias("found"))
+    seen = hot.version()
+    folders = hot.before(seen, days_ago(run_date, hot_days))
+    old = hot.read(seen, folders)
+    cold.upsert(old, loaded=None)
+    stored = cold.version()
+    there = cold.read(stored, [f for f in folders if f in stored.parts])
+    found = there.select(*[F.col(c).alias(f"cold_{c}") for c in ROW_KEY], F.lit(1).alias("found"))
     same_key = reduce(and_, [F.col(c).eqNullSafe(F.col(f"cold_{c}")) for c in ROW_KEY])
     checked = old.join(found, same_key, "left").groupBy("type_key", "day").agg(F.count("*").alias("n_hot"), F.count("found").alias("n_cold"))
     # One row per dataset to move: the list is bounded by the number of datasets.
@@ -54,12 +61,13 @@ def move_to_cold(hot: ReadingStore, cold: ReadingStore, run_date: str, hot_days:
     missing = [(r["type_key"], r["day"]) for r in moves if r["n_cold"] != r["n_hot"]]
     if missing:
         raise RuntimeError(f"cold storage lacks rows of {missing[:5]}")
-    hot.drop_datasets([(r["type_key"], r["day"]) for r in moves])
+    hot.drop_folders(seen, folders)
     verified = spark.createDataFrame(
         [(r["type_key"], r["day"], r["n_hot"], r["n_cold"]) for r in moves],
         "type_key string, day string, n_hot bigint, n_cold bigint",
     )
-    left = hot.days_before(cutoff).groupBy("type_key", "day").agg(F.count("*").alias("n_left"))
+    now = hot.version()
+    left = hot.read(now, [f for f in folders if f in now.parts]).groupBy("type_key", "day").agg(F.count("*").alias("n_left"))
     result = (
         verified.join(left, ["type_key", "day"], "left")
         .select("type_key", "day", "n_hot", "n_cold", F.coalesce("n_left", F.lit(0)).cast("bigint").alias("n_left"))

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import clean, messages
 from sensorlake.operators.dedup import latest_per_key as keep_latest
 from sensorlake.plans import counts, topic_reports
-from sensorlake.schema import READING_COLUMNS, ROW_KEY
-
-REJECT_COLUMNS = ["seq", "key", "value", "ingested_at", "reason"]
+from sensorlake.schema import ROW_KEY
 from sensorlake.session import new_run_dir
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import export_lines, readings, table_path, topic_messages
@@ -19,6 +17,8 @@ from sensorlake.streaming import ingest as stream_ingest_io
 from sensorlake.streaming import live_counts
 from sensorlake.jobs.exports import publish_lines
 
+REJECT_COLUMNS = ["seq", "key", "value", "ingested_at", "reason"]
+
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_messages(topic_messages(spark, folder))
@@ -71,7 +71,7 @@ def topic_backfill(spark: SparkSession, folder: str) -> DataFrame:
     decoded = messages.decode_with_status(topic_messages(spark, folder)).persist()
     try:
         messages.rows_where(decoded, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
-        store.upsert(messages.rows_where(decoded, True, [*READING_COLUMNS, "seq"]), "topic")
+        store.upsert(stream_ingest_io.accepted_rows(decoded), loaded=None)
     finally:
         decoded.unpersist()
     return store.rows()
@@ -124,7 +124,8 @@ def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys per dataset hour, maintained by a streaming query."""
     root = new_run_dir(spark, "stream_hourly_counts")
-    query = live_counts.start_hourly_counts(spark, topic_source(folder), f"{root}/counts", f"{root}/_checkpoint")
+    store = ReadingStore.fresh(spark, root)
+    query = live_counts.start_hourly_counts(spark, topic_source(folder), store, f"{root}/counts", f"{root}/_checkpoint")
     query.awaitTermination()
     return live_counts.current_hourly_counts(spark, f"{root}/counts")
 
@@ -133,7 +134,7 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
     """One run of files to topic to table, with counters collected by the
     writes themselves: the producer's topic write counts lines by status, the
     consumer's quarantine write counts consumed and rejected messages, and
-    the table write counts the keys it stores."""
+    the table write counts the rows it adds.  The keys are counted in the table."""
     root = new_run_dir(spark, "ingest_counters")
     produced = publish_lines(export_lines(spark, folder), f"{root}/topic")
 
@@ -145,15 +146,15 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("messages_rejected"),
     )
     messages.rows_where(counted, False, REJECT_COLUMNS).write.mode("append").parquet(f"{root}/quarantine")
-    stored = Observation("stored")
+    inserted = Observation("inserted")
     store = ReadingStore.fresh(spark, root)
-    store.upsert(
-        messages.rows_where(decoded, True, [*READING_COLUMNS, "seq"]),
-        "topic",
-        observe=lambda df: df.observe(stored, F.count_if(F.col("is_new")).alias("keys_stored")),
+    load = store.upsert(
+        stream_ingest_io.accepted_rows(decoded),
+        loaded=None,
+        observe=lambda df: df.observe(inserted, F.count(F.lit(1)).alias("rows_inserted")),
     )
     decoded.unpersist()
-    p, c, s = produced, consumer.get, stored.get
+    p, c = produced, consumer.get
     row = {
         "lines_read": p["lines_read"],
         "lines_empty": p["lines_empty"],
@@ -161,8 +162,8 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
         "messages_produced": p["messages_produced"],
         "messages_consumed": c["messages_consumed"],
         "messages_rejected": c["messages_rejected"],
-        "rows_inserted": c["messages_consumed"] - c["messages_rejected"],
-        "keys_stored": s["keys_stored"],
+        "rows_inserted": inserted.get["rows_inserted"],
+        "keys_stored": store.keys_won(load),
     }
     schema = ", ".join(f"{k} bigint" for k in row)
     result = spark.createDataFrame([tuple(row.values())], schema)

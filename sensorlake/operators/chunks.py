@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.parse import day_of
+from sensorlake.sources.tables import partitions_for
 
 
 def with_positions(rows: DataFrame, order_col: str = "line_id", n_partitions: int | None = None) -> DataFrame:
     """Add ``position``: the 0-based rank of each row by ``order_col``
     (which must be unique)."""
-    spark = rows.sparkSession
-    parts = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
-        rows.repartitionByRange(parts, order_col)
+        rows.repartitionByRange(n_partitions or partitions_for(rows), order_col)
         .sortWithinPartitions(order_col)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))

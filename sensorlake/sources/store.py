@@ -1,57 +1,71 @@
-"""The stored reading table: one catalog table per namespace, partitioned by
-dataset (sensor type and day) and sorted by hour, sensor and timestamp
-inside every dataset.
+"""The stored reading table: readings by dataset (sensor type and day), shared
+by any number of writing applications.
+
+**Loads only add files.**  A load writes its own rows, sorted, into a folder
+of its own, which then appears in the table in one step.  It reads nothing
+and replaces nothing, so loads never wait for each other or undo each
+other's rows, and a message that arrives late costs as much as any other.
+
+**Which row wins.**  Every row keeps the time ``loaded`` and its arrival
+position ``seq``.  Of the rows of one key the latest load wins, and within a
+load time the largest position.  Readers apply this rule wherever a dataset
+has rows of several loads, so the result depends neither on the order of the
+loads nor on how often one was repeated.
+
+**Compaction** rewrites datasets with changes, and no others, to one row per
+key.  A numbered version then lists which folders hold each dataset.  Versions
+are published in one step and only if no other took the number, so of two
+compactions at once both may finish, but a dataset takes one result.  Loads
+that arrive meanwhile stay beside it.
 
 **Folders.**  ``p_type`` and ``p_day`` name the folder of a dataset and are
 never null, so filters on them prune; the exact ``type_key`` and ``day`` text
 stays inside the files.  Every calendar day has a folder of its own.  Other
 days come from malformed timestamps and would make one tiny folder per
 reading; they share a folder per date prefix (``2025-05-07 00:19:15`` goes to
-``2025-05-07.other``) or the folder ``other``.
-
-**Loads.**  A load merges its rows with the datasets that they touch, writes
-these once into a folder of its own, and then points each dataset's partition
-at its new files.  So a dataset is always whole, either before or after the
-load; a load that stops at any moment is simply run again.  No session setting
-is changed.  Loads of one table that run in one application wait for each
-other; only one application at a time may write a table.
-
-**Which row wins.**  Every row keeps its ``source``, the time ``loaded`` and
-its arrival position ``seq`` in that source.  Among rows of one source the
-largest position wins, among sources the later load.  A load that is run
-again keeps its time, and therefore changes nothing.
+``2025-05-07.other``) or the folder ``other``.  Files are sorted by hour,
+sensor and timestamp, and carry Bloom filters of their sensors.
+
+The storage must move a folder in one step, as HDFS and local disks do.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable
-from threading import RLock
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.parse import is_calendar_date, normalize_day, normalize_type
 from sensorlake.schema import READING_COLUMNS, READINGS_SCHEMA
+from sensorlake.sources.folders import Folders
+from sensorlake.sources.tables import partitions_for
 
 PARTITION_COLUMNS = ["p_type", "p_day"]
-ORIGIN_COLUMNS = ["source", "loaded", "seq"]
+ORIGIN_COLUMNS = ["loaded", "seq"]
 STORE_COLUMNS = [*READING_COLUMNS, *ORIGIN_COLUMNS, *PARTITION_COLUMNS]
+STORE_SCHEMA = T.StructType(
+    [
+        *READINGS_SCHEMA.fields,
+        *(T.StructField(c, T.LongType()) for c in ORIGIN_COLUMNS),
+        *(T.StructField(c, T.StringType()) for c in ["load", *PARTITION_COLUMNS]),
+    ]
+)
 # The write order; it starts with the folder and ends with the full row key.
 _SORT_COLUMNS = [*PARTITION_COLUMNS, "type_key", "day", "hour", "sensor_id", "timestamp"]
 # The folder of types and days without text.
 _NO_TEXT = "none"
+# How the names of loads and of compacted rows begin.
+_CHANGES, _MERGED = "changes-", "merged-"
 
-_LOCKS: defaultdict[str, RLock] = defaultdict(RLock)
-
-
-def _ddl_columns() -> str:
-    cols = [f"`{f.name}` {f.dataType.simpleString().upper()}" for f in READINGS_SCHEMA.fields]
-    cols += ["`source` STRING", "`loaded` BIGINT", "`seq` BIGINT", "`p_type` STRING", "`p_day` STRING"]
-    return ", ".join(cols)
+# Load times of rows with nothing to order them by: a table's first contents,
+# and sources whose positions alone decide.
+FIRST, BY_POSITION = 0, 1
 
 
 def partition_type(type_key: Column) -> Column:
@@ -84,23 +98,39 @@ def load_time() -> int:
     return time.time_ns() // 1000
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The winning row of each key."""
+    order = [F.col(c).desc_nulls_last() for c in ORIGIN_COLUMNS]
+    place = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(*order, F.desc("load")))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+@dataclass(frozen=True)
+class Version:
+    """Which loads hold rows of each dataset folder at one moment."""
+
+    number: int
+    parts: dict[str, list[str]]
+    # Loads that the parts account for; any other load counts as a whole.
+    settled: frozenset[str]
+
+    def compact(self, folder: str) -> bool:
+        return len(self.parts[folder]) == 1 and self.parts[folder][0].startswith(_MERGED)
+
+
 class ReadingStore:
-    """A namespace (catalog database) holding the ``readings`` table."""
+    """A namespace: a folder of its own that holds the reading table."""
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, table: str = "readings"):
+    def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = namespace
         self.location = location.rstrip("/")
-        self.table_name = table
+        self.data = f"{self.location}/data"
         # Readers may go on with replaced files for so long.
         self.keep_seconds = 3600.0
-        # Where this object wrote each folder's files, and what it replaced.
-        self._places: dict[tuple[str, str], str] = {}
-        self._replaced: list[tuple[float, str]] = []
-
-    @property
-    def full_name(self) -> str:
-        return f"`{self.namespace}`.`{self.table_name}`"
+        self._folders = Folders(spark, self.location)
+        self._written: set[tuple[str, str]] = set()
+        self._replaced: list[tuple[float, str, str]] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str, prefix: str = "sensorlake") -> "ReadingStore":
@@ -110,194 +140,228 @@ class ReadingStore:
 
     # -- definition -------------------------------------------------------
     def create(self) -> "ReadingStore":
-        """Create the namespace and the table if they do not exist."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.location}'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_ddl_columns()}) "
-            f"USING parquet PARTITIONED BY (p_type, p_day)"
-        )
+        """Create the namespace with an empty table unless it exists."""
+        if not self._folders.names(f"{self.location}/versions/*"):
+            self._publish(Version(1, {}, frozenset()))
         return self
 
     def reset_namespace(self) -> "ReadingStore":
-        """Drop the namespace with its data and recreate it empty."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace}` CASCADE")
-        return self.create()
+        """Empty the whole table."""
+        self.drop_folders(self.version())
+        return self
+
+    def version(self) -> Version:
+        """The table's present contents."""
+        number = max(map(int, self._folders.names(f"{self.location}/versions/*")), default=0)
+        listed = json.loads(self._folders.read_text(f"{self.location}/versions/{number}/parts.json")) if number else {"parts": {}, "settled": []}
+        parts = {folder: list(loads) for folder, loads in listed["parts"].items()}
+        loads = self._folders.names(f"{self.data}/load={_CHANGES}*")
+        names = frozenset(load.removeprefix("load=") for load in loads)
+        for load in sorted(names - set(listed["settled"])):
+            for folder in self.folders_of(load):
+                parts.setdefault(folder, []).append(load)
+        return Version(number, parts, names)
+
+    def _publish(self, version: Version) -> bool:
+        """Make this the table's contents, unless its number is taken."""
+        mine = uuid.uuid4().hex
+        listed = json.dumps({"by": mine, "settled": sorted(version.settled), "parts": version.parts})
+        self._folders.write_text(f"{self.location}/staged/{mine}/parts.json", listed)
+        place = f"{self.location}/versions/{version.number}"
+        return self._folders.move(f"{self.location}/staged/{mine}", place) and json.loads(self._folders.read_text(f"{place}/parts.json"))["by"] == mine
+
+    def _replace(self, seen: Version, new: dict[str, str | None]) -> list[str]:
+        """Put one load, or nothing, in the place of all that ``seen`` had in
+        each folder.  What has arrived since stays.  Returns the folders done;
+        others were replaced by another application first."""
+        while True:
+            now = self.version()
+            done = [f for f in new if set(seen.parts[f]) <= set(now.parts.get(f, []))]
+            parts = dict(now.parts)
+            for folder in done:
+                kept = [load for load in now.parts.get(folder, []) if load not in seen.parts[folder]]
+                parts[folder] = [*([new[folder]] if new[folder] else []), *kept]
+            if not done or self._publish(Version(now.number + 1, {f: p for f, p in parts.items() if p}, now.settled)):
+                moment = time.monotonic()
+                self._replaced += [(moment, load, f) for f in done for load in seen.parts[f]]
+                return done
 
     # -- reading ----------------------------------------------------------
+    def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.data}/load={load}/{folder}" for folder in folders for load in version.parts[folder]]
+        if not paths:
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        return self.spark.read.schema(STORE_SCHEMA).option("basePath", self.data).parquet(*paths)
+
+    def read(self, version: Version | None = None, folders: Iterable[str] | None = None) -> DataFrame:
+        """Each key's winning row with all stored columns, in some folders or
+        all.  Compacted datasets are read as they are; only those with changes
+        are merged."""
+        version = version or self.version()
+        chosen = list(version.parts if folders is None else folders)
+        changed = [f for f in chosen if not version.compact(f)]
+        whole = self._scan(version, [f for f in chosen if version.compact(f)])
+        if not changed:
+            return whole
+        merged = latest_versions(self._scan(version, changed))
+        return merged if len(changed) == len(chosen) else whole.unionByName(merged)
+
     def rows(self, with_origin: bool = False) -> DataFrame:
         cols = [*READING_COLUMNS, *ORIGIN_COLUMNS] if with_origin else READING_COLUMNS
-        return self.spark.table(self.full_name).select(*cols)
+        return self.read().select(*cols)
 
     def filed_rows(self) -> DataFrame:
         """The readings with their folder columns, by which reports on single
         datasets leave out all other folders."""
-        return self.spark.table(self.full_name).select(*READING_COLUMNS, *PARTITION_COLUMNS)
+        return self.read().select(*READING_COLUMNS, *PARTITION_COLUMNS)
+
+    def folder_of(self, sensor_type: str, day: str) -> str:
+        """A dataset's folder, spelled as Spark does."""
+        t, d = F.lit(normalize_type(sensor_type)), F.lit(normalize_day(day))
+        row = self.spark.range(1).select(partition_type(t).alias("t"), partition_day(d).alias("d")).first()
+        escaped = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        return f"p_type={escaped(row['t'])}/p_day={escaped(row['d'])}"
+
+    @staticmethod
+    def before(version: Version, day: str) -> list[str]:
+        """The folders of calendar days before ``day``."""
+        days = {f: f.rpartition("p_day=")[2] for f in version.parts}
+        return [f for f, d in days.items() if len(d) == len("YYYY-MM-DD") and d < day]
 
     def dataset(self, sensor_type: str, day: str) -> DataFrame:
-        """One dataset; the partition predicates prune every other folder."""
-        t, d = normalize_type(sensor_type), normalize_day(day)
-        return self.spark.table(self.full_name).where(
-            in_folder(t, d)
-            & (F.col("type_key") == t)
-            & (F.col("day") == d)
-        ).select(*READING_COLUMNS)
-
-    def days_before(self, day: str) -> DataFrame:
-        """All rows of calendar days before a day, with their origin; only
-        these days' folders are read."""
-        old = is_calendar_date(F.col("p_day")) & (F.col("p_day") < F.lit(day))
-        return self.spark.table(self.full_name).where(old).select(*READING_COLUMNS, *ORIGIN_COLUMNS)
+        """One dataset; no other folder is even listed."""
+        version, folder = self.version(), self.folder_of(sensor_type, day)
+        found = self.read(version, [folder] if folder in version.parts else [])
+        same = (F.col("type_key") == normalize_type(sensor_type)) & (F.col("day") == normalize_day(day))
+        return found.where(same).select(*READING_COLUMNS)
 
     def datasets(self) -> DataFrame:
         """``(type_key, day)`` of every stored dataset with its row count."""
-        return self.spark.table(self.full_name).groupBy("type_key", "day").agg(F.count(F.lit(1)).alias("n_records"))
+        return self.read().groupBy("type_key", "day").agg(F.count(F.lit(1)).alias("n_records"))
 
-    def _in_folders(self, folders: list[tuple[str, str]]) -> DataFrame:
-        """The stored rows of some folders; no other folder is read."""
-        named = [f"{t}/{d}" for t, d in folders]
-        return self.spark.table(self.full_name).where(F.concat_ws("/", *PARTITION_COLUMNS).isin(named))
+    def folders_of(self, load: str) -> list[str]:
+        """The dataset folders that a load has rows in."""
+        return self._folders.names(f"{self.data}/load={load}/p_type=*/p_day=*", 2)
 
-    # -- writing ----------------------------------------------------------
-    def merge_plan(self, incoming: DataFrame, folders: list[tuple[str, str]], source: str | None, loaded: int | None) -> DataFrame:
-        """The winning row of each key in the touched folders; ``is_new`` says
-        whether it is an incoming one.
+    def changes(self, version: Version | None = None) -> DataFrame:
+        """Every row that loads have added since their datasets were compacted."""
+        version = version or self.version()
+        loads = {f: [load for load in parts if load.startswith(_CHANGES)] for f, parts in version.parts.items()}
+        added = Version(version.number, {f: p for f, p in loads.items() if p}, version.settled)
+        return self._scan(added, added.parts)
 
-        Rows are range-partitioned on the full key, which spreads even a
-        dataset that holds a third of the table evenly over tasks, serves the
-        per-key window without another shuffle, and leaves every task a sorted
-        range to write.
-        """
-        stored = self._in_folders(folders).select(*STORE_COLUMNS, F.lit(False).alias("is_new"))
-        rows = incoming.select(*STORE_COLUMNS, F.lit(True).alias("is_new")).unionByName(stored)
-        # positions compare within a source, so its stored rows count as loaded now
-        rank = F.when(F.col("source") == F.lit(source), F.lit(loaded)).otherwise(F.col("loaded"))
-        order = [rank.desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col("is_new").desc()]
-        place = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(*order))
-        return rows.repartitionByRange(*_SORT_COLUMNS).withColumn("place", place).where(F.col("place") == 1).drop("place")
+    def keys_won(self, load: str) -> int:
+        """How many keys have their row from a load that is not yet compacted."""
+        version = self.version()
+        touched = [f for f in self.folders_of(load) if load in version.parts.get(f, [])]
+        return self.read(version, touched).where(F.col("load") == load).count()
+
+    # -- writing ----------------------------------------------------------
+    def _write(self, rows: DataFrame, load: str) -> list[str]:
+        """Write sorted rows where no reader sees them, then show them as
+        ``load`` in one step.  Returns its dataset folders."""
+        staged = f"{self.location}/staged/{uuid.uuid4().hex}"
+        (
+            rows.select(*STORE_COLUMNS)
+            .write.partitionBy(*PARTITION_COLUMNS)
+            .option("parquet.bloom.filter.enabled#sensor_id", "true")
+            .option("parquet.bloom.filter.expected.ndv#sensor_id", "100000")
+            .parquet(staged)
+        )
+        folders = self._folders.names(f"{staged}/p_type=*/p_day=*", 2)
+        if folders and self._folders.move(staged, f"{self.data}/load={load}"):
+            self._written |= {(load, f) for f in folders}
+        return folders
 
     def upsert(
         self,
         incoming: DataFrame,
-        source: str = "rows",
-        loaded: int | None = None,
+        loaded: int | None = BY_POSITION,
+        name: str | None = None,
         observe: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Merge rows (reading columns plus ``seq``) into the datasets they
-        touch.  ``source`` names what ``seq`` counts in, and ``loaded`` is the
-        load's time, by default now; a load that is run again must pass its
-        first time.  ``observe`` may watch the merged rows as they are written.
+    ) -> str:
+        """Add rows (reading columns plus ``seq``).  ``loaded`` is the load's
+        time; with None, every row brings its own in a column ``loaded``.  A
+        load with a ``name`` is added once, however often it is run.
+        ``observe`` may watch the rows as they are written.  Returns the load's
+        name.
+
+        The rows are dealt out by dataset for few, sorted files; adaptive
+        execution splits a dataset that holds much of them.
         """
-        loaded = load_time() if loaded is None else loaded
-        origin = incoming.select(*READING_COLUMNS, F.lit(source).alias("source"), F.lit(loaded).cast("bigint").alias("loaded"), "seq")
-        self.merge(origin, source, loaded, observe)
+        load = f"{_CHANGES}{name or uuid.uuid4().hex}"
+        if name and self._folders.names(f"{self.data}/load={load}"):
+            return load
+        rows = incoming if loaded is None else incoming.withColumn("loaded", F.lit(loaded).cast("bigint"))
+        rows = with_partition_columns(rows).select(*STORE_COLUMNS)
+        rows = rows.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS]).sortWithinPartitions(*_SORT_COLUMNS)
+        self._write(observe(rows) if observe else rows, load)
+        return load
+
+    def _merge(self, rows: DataFrame, seen: Version, folders: list[str]) -> list[str]:
+        """Store one row per key in the place of what some folders held.
 
-    def merge(
-        self,
-        incoming: DataFrame,
-        source: str | None = None,
-        loaded: int | None = None,
-        observe: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Merge rows that carry their origin.  ``source`` and ``loaded`` are
-        given if it is the same for all of them."""
-        rows = with_partition_columns(incoming).select(*STORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            with _LOCKS[self.full_name]:
-                # one entry per dataset, as the catalog has
-                folders = [tuple(r) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()]
-                winners = self.merge_plan(rows, folders, source, loaded)
-                self._replace(folders, observe(winners) if observe else winners)
-                self.retire()
-        finally:
-            rows.unpersist()
-
-    def _replace(self, folders: list[tuple[str, str]], rows: DataFrame) -> None:
-        """Write the folders' new rows beside the old ones, then switch."""
-        written = f"{self.location}/loads/{uuid.uuid4().hex}"
-        rows.select(*STORE_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(written)
-        self._switch(folders, written)
-
-    def _switch(self, folders: list[tuple[str, str]], written: str) -> None:
-        """Point the partitions at their new files, each in one step."""
-        there = {tuple(part.split("=", 1)[1] for part in r[0].split("/")) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
-        added = []
-        for folder in folders:
-            escaped = tuple(_path_text(part) for part in folder)
-            place = f"{written}/p_type={escaped[0]}/p_day={escaped[1]}"
-            if escaped in there or folder in there:
-                self._point(folder, place)
-            else:
-                added.append(f"{_partition(folder)} LOCATION {_sql_text(place)}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(added)}")
+        Rows are range-partitioned on the full key, which spreads even a
+        dataset that holds a third of the table evenly over tasks, serves the
+        per-key window without another shuffle, and leaves every task a sorted
+        range to write.
+        """
+        load = f"{_MERGED}{uuid.uuid4().hex}"
+        written = self._write(latest_versions(rows.repartitionByRange(partitions_for(rows), *_SORT_COLUMNS)), load)
+        seen = Version(seen.number, {f: [] for f in written} | {f: seen.parts.get(f, []) for f in folders}, seen.settled)
+        return self._replace(seen, {f: load if f in written else None for f in seen.parts})
 
-        now = time.monotonic()
-        for folder in folders:
-            if folder in self._places:
-                self._replaced.append((now, self._places[folder]))
-            self._places[folder] = f"{written}/p_type={_path_text(folder[0])}/p_day={_path_text(folder[1])}"
+    def load_snapshot(self, snapshot: DataFrame) -> None:
+        """Load rows whose arrival order is unknown, such as an export of an
+        earlier table.  Every other load outranks them."""
+        rows = snapshot.select(*READING_COLUMNS, F.lit(FIRST).cast("bigint").alias("loaded"), F.lit(None).cast("bigint").alias("seq"), F.lit("").alias("load"))
+        self._merge(with_partition_columns(rows), self.version(), [])
+
+    def compact(self) -> list[str]:
+        """Merge the changes of every dataset that has any, and free the space
+        of what this replaces once readers are done with it.  Run it on a
+        schedule; it can stop at any moment.  Returns the dataset folders."""
+        version = self.version()
+        changed = [f for f in version.parts if not version.compact(f)]
+        done = self._merge(self._scan(version, changed), version, changed) if changed else []
+        self.retire()
+        return done
 
     def retire(self) -> int:
-        """Delete files that this object wrote and replaced more than
-        ``keep_seconds`` ago, when no reader needs them any more.  Returns the
-        number of folders deleted."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        old = [place for at, place in self._replaced if time.monotonic() - at >= self.keep_seconds]
-        for place in old:
-            folder = path(place)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-        self._replaced = self._replaced[len(old) :]
+        """Delete files that this object wrote and that were replaced more than
+        ``keep_seconds`` ago.  Returns their number of dataset folders."""
+        now = time.monotonic()
+        old = [(load, f) for at, load, f in self._replaced if now - at >= self.keep_seconds and (load, f) in self._written]
+        self._replaced = [r for r in self._replaced if now - r[0] < self.keep_seconds]
+        for load, folder in old:
+            self._folders.delete(f"{self.data}/load={load}/{folder}")
+            self._written.discard((load, folder))
         return len(old)
 
-    def _point(self, folder: tuple[str, str], place: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name} {_partition(folder)} SET LOCATION {_sql_text(place)}")
+    def unused(self) -> list[str]:
+        """Folders that the table does not use any more.  Those of earlier runs
+        are left to whoever looks after the storage."""
+        version = self.version()
+        used = {f"load={load}/{folder}" for folder, loads in version.parts.items() for load in loads}
+        return [f"{self.data}/{p}" for p in self._folders.names(f"{self.data}/load=*/p_type=*/p_day=*", 3) if p not in used]
 
-    def load_snapshot(self, snapshot: DataFrame) -> None:
-        """Load rows whose arrival order is unknown, such as an export of an
-        earlier table.  Every other load outranks them."""
-        self.upsert(snapshot.select(*READING_COLUMNS).withColumn("seq", F.lit(None).cast("bigint")), "snapshot", 0)
+    def drop_folders(self, seen: Version, folders: Iterable[str] | None = None) -> list[str]:
+        """Take away what ``seen`` had in some folders, or in all.  Rows that
+        arrived since stay."""
+        chosen = list(seen.parts if folders is None else folders)
+        return self._replace(seen, dict.fromkeys(chosen)) if chosen else []
 
     def truncate_dataset(self, sensor_type: str, day: str) -> None:
         """Empty one dataset; other datasets' files are not touched, and an
-        absent dataset is no error."""
-        self.drop_datasets([(normalize_type(sensor_type), normalize_day(day))])
-
-    def drop_datasets(self, datasets: list[tuple[str, str]]) -> None:
-        """Drop several datasets.  Calendar days go with their folders in one
-        catalog statement; other days share folders, which are rewritten
-        without them."""
-        if not datasets:
-            return
-        keys = self.spark.createDataFrame(datasets, "type_key string, day string")
-        placed = with_partition_columns(keys).select(*PARTITION_COLUMNS, is_calendar_date(F.col("day")).alias("own")).distinct().collect()
-        shared = [(r["p_type"], r["p_day"]) for r in placed if not r["own"]]
-        empty = [(r["p_type"], r["p_day"]) for r in placed if r["own"]]
-        with _LOCKS[self.full_name]:
-            if shared:
-                stored = self._in_folders(shared)
-                dropped = stored["type_key"].eqNullSafe(keys["type_key"]) & stored["day"].eqNullSafe(keys["day"])
-                kept = stored.join(F.broadcast(keys), dropped, "left_anti").select(*STORE_COLUMNS)
-                left = {tuple(r) for r in kept.select(*PARTITION_COLUMNS).distinct().collect()}
-                empty += [folder for folder in shared if folder not in left]
-                if left:
-                    self._replace(sorted(left), kept)
-            if empty:
-                listed = ", ".join(_partition(folder) for folder in empty)
-                self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {listed}")
-
-
-def _partition(folder: tuple[str, str]) -> str:
-    return f"PARTITION (p_type = {_sql_text(folder[0])}, p_day = {_sql_text(folder[1])})"
-
-
-def _path_text(value: str) -> str:
-    """A partition value as Spark spells it in paths."""
-    return "".join(f"%{ord(c):02X}" if c < " " or c in _ESCAPED else c for c in value)
-
-
-# The characters that partition paths hold in hexadecimal.
-_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        absent dataset is no error.  A malformed day shares its folder, which
+        is rewritten without it."""
+        type_key, day = normalize_type(sensor_type), normalize_day(day)
+        folder = self.folder_of(type_key, day)
+        while folder in (version := self.version()).parts:
+            if self.spark.range(1).select(is_calendar_date(F.lit(day))).first()[0]:
+                done = self.drop_folders(version, [folder])
+            else:
+                dropped = F.col("type_key").eqNullSafe(type_key) & F.col("day").eqNullSafe(day)
+                done = self._merge(self._scan(version, [folder]).where(~dropped), version, [folder])
+            if done:
+                return

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.schema import TABLE_SCHEMAS
@@ -27,6 +29,20 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df
 
 
+#: Shuffled rows of about so many stored bytes make one partition.
+PARTITION_BYTES = 64 * 2**20
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions a shuffle of these rows needs, from the size of the
+    tables behind them; so tasks stay the same size however large the input
+    is.  Rows of unknown size get the session's usual number."""
+    spark = rows.sparkSession
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    known = size < 2**60
+    return max(spark.sparkContext.defaultParallelism, ceil(size / PARTITION_BYTES)) if known else int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 

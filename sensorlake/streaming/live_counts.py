@@ -1,4 +1,9 @@
-"""Live reports kept up to date while the topic streams in."""
+"""Live reports kept up to date while the topic streams in.
+
+Each batch appends what it changed to a log of its own, from which the present
+report is read.  Logs have a fixed schema, so a topic without a single
+accepted message gives an empty report.
+"""
 
 from __future__ import annotations
 
@@ -8,52 +13,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators.messages import decode_with_status, rows_where
 from sensorlake.plans.topic_reports import rows_per_interval, throughput_windows
-from sensorlake.schema import READING_COLUMNS, ROW_KEY
+from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.topic import read_topic_stream
-from sensorlake.streaming.ingest import write_batch_table
+from sensorlake.streaming.ingest import accepted_rows, batch_name, write_batch_table
+
+HOURLY_LOG = "type_key string, day string, hour int, n_records bigint, batch_id bigint"
+INTERVAL_LOG = "window_start timestamp_ntz, n_rows bigint, batch_id bigint"
 
 
-def _accepted(stream: DataFrame) -> DataFrame:
-    return rows_where(decode_with_status(stream), True, ["seq", "ingested_at", *READING_COLUMNS])
+def open_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The log at ``path``, made if there is none."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def start_hourly_counts(
     spark: SparkSession,
     topic: str,
+    store: ReadingStore,
     changelog: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Distinct row keys per (type_key, day, hour), updated every batch.
 
-    Keys already seen are remembered in the query's state store (no
-    watermark, so a late or redelivered reading never counts twice); each
-    batch appends the counts it changed to ``changelog``, keyed by batch.
+    A batch adds its rows to ``store`` and then counts the datasets that it
+    touched, there and nowhere else.  The stream itself remembers no key, so
+    what it holds does not grow with the table; late and redelivered readings
+    count once, and a batch that runs again gives the same counts.
     """
-    counts = (
-        _accepted(read_topic_stream(spark, topic, max_files_per_trigger))
-        .select(*ROW_KEY)
-        .dropDuplicates(ROW_KEY)
-        .groupBy("type_key", "day", "hour")
-        .agg(F.count(F.lit(1)).alias("n_records"))
-    )
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch_table(df, changelog, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    open_log(spark, changelog, HOURLY_LOG)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        load = store.upsert(accepted_rows(decode_with_status(batch)), loaded=None, name=batch_name(checkpoint, batch_id))
+        touched = store.read(folders=store.folders_of(load))
+        counts = touched.groupBy("type_key", "day", "hour").agg(F.count(F.lit(1)).alias("n_records"))
+        write_batch_table(counts, changelog, batch_id)
+
+    stream = read_topic_stream(spark, topic, max_files_per_trigger)
+    return stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def current_hourly_counts(spark: SparkSession, changelog: str) -> DataFrame:
     """The latest count of every (type_key, day, hour) in the changelog."""
-    log = spark.read.parquet(changelog)
-    return (
-        log.groupBy("type_key", "day", "hour")
-        .agg(F.max_by("n_records", "batch_id").alias("n_records"))
-        .select("type_key", "day", "hour", F.col("n_records").cast("bigint"))
-    )
+    log = open_log(spark, changelog, HOURLY_LOG)
+    return log.groupBy("type_key", "day", "hour").agg(F.max_by("n_records", "batch_id").alias("n_records"))
 
 
 def start_throughput(
@@ -69,9 +73,11 @@ def start_throughput(
     watermark: late messages are added to their interval, and the latest
     interval is written like any other.  The state is one number for each
     interval, however many messages it holds."""
-    windows = rows_per_interval(_accepted(read_topic_stream(spark, topic, max_files_per_trigger)), seconds)
+    open_log(spark, changelog, INTERVAL_LOG)
+    accepted = rows_where(decode_with_status(read_topic_stream(spark, topic, max_files_per_trigger)), True, ["ingested_at"])
     return (
-        windows.writeStream.outputMode("update")
+        rows_per_interval(accepted, seconds)
+        .writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: write_batch_table(df, changelog, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -81,5 +87,5 @@ def start_throughput(
 
 def current_throughput(spark: SparkSession, changelog: str, seconds: int = 10) -> DataFrame:
     """The throughput of all intervals so far, with running totals."""
-    latest = spark.read.parquet(changelog).groupBy("window_start").agg(F.max_by("n_rows", "batch_id").alias("n_rows"))
-    return throughput_windows(latest, seconds)
+    log = open_log(spark, changelog, INTERVAL_LOG)
+    return throughput_windows(log.groupBy("window_start").agg(F.max_by("n_rows", "batch_id").alias("n_rows")), seconds)

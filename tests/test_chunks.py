@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
 
 import pytest
@@ -13,7 +14,7 @@ from sensorlake.operators.chunks import assign_chunks, chunk_size, with_position
 from sensorlake.operators.clean import data_lines
 from sensorlake.plans import export_reports
 from sensorlake.schema import HEADER
-from sensorlake.sources.tables import export_lines
+from sensorlake.sources.tables import export_lines, partitions_for
 
 from reference_tables import assert_same_rows, duck_for
 
@@ -46,7 +47,7 @@ def test_split_chunks_matches_reference_and_files_restore_lines(spark, odd):
     assert_same_rows(rows, duck_for(odd).execute(export_reports.SPLIT_CHUNKS_SQL.format(n_chunks=5)).df())
     restored = []
     for chunk in range(5):
-        for path in sorted(glob.glob(f"{out}/files/run=*/chunk_id={chunk}/part-*")):
+        for path in sorted(glob.glob(f"{out}/files/chunk_id={chunk}/part-*")):
             with open(path, encoding="utf-8") as fh:
                 text = fh.read().split("\n")
             assert text[0] == HEADER
@@ -72,10 +73,18 @@ def test_fewer_chunks_leave_none_of_the_old_ones(spark, small):
     exports.split_chunks(spark, small, n_chunks=2, output=out)
     lines = exports.split_chunks(spark, small, n_chunks=2).count()
     assert sum(exports.read_chunk(spark, out, c).count() for c in range(6)) == lines
+    assert {os.path.basename(d) for d in glob.glob(f"{out}/files/chunk_id=*")} == {"chunk_id=0", "chunk_id=1"}
     with pytest.raises(ValueError):
         exports.chunk_publish(spark, small, n_chunks=6, chunk=4, chunks=out)
 
 
+def test_shuffles_follow_the_size_of_the_input(spark, small, monkeypatch):
+    lines = export_lines(spark, small)
+    assert partitions_for(lines) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("sensorlake.sources.tables.PARTITION_BYTES", 2000)
+    assert partitions_for(lines) == with_positions(lines).rdd.getNumPartitions() > 20
+
+
 def test_partition_by_sensor_colocates(spark, small):
     parts = exports.partition_by_sensor(spark, small, n_partitions=5)
     assert parts.groupBy("sensor_id").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0

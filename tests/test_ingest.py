@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from sensorlake.jobs import ingest, reports, store_admin, topics
 from sensorlake.operators import messages as message_ops
 from sensorlake.plans import counts, export_reports, profiles, tenants, topic_reports
+from sensorlake.schema import TOPIC_SCHEMA
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings, topic_messages
 from sensorlake.streaming import live_counts
@@ -70,6 +76,51 @@ def test_throughput_stream_counts_late_and_last_messages(spark, small):
     )
 
 
+def _sent(spark, folder, values):
+    """Made-up messages, in one file of a topic."""
+    rows = [(i, 0, "7", v, dt.datetime(2025, 6, 1, 2, 0, i)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("values", [[], ["{bad", "null", "[]"]])
+def test_live_reports_of_a_topic_without_accepted_messages_are_empty(spark, values):
+    root = tempfile.mkdtemp(prefix="sensorlake-empty-")
+    _sent(spark, f"{root}/topic_messages.parquet", values)
+    assert topics.throughput_windows(spark, root).count() == 0
+    assert topics.stream_hourly_counts(spark, root).count() == 0
+
+
+def test_hourly_counts_stream_counts_only_touched_datasets_and_survives_restarts(spark, small, monkeypatch):
+    root = tempfile.mkdtemp(prefix="sensorlake-live-")
+    store = ReadingStore.fresh(spark, root)
+    topic = topic_messages(spark, small)
+    middle = topic.selectExpr("(min(seq) + max(seq)) / 2 AS m").first()["m"]
+    # the later half lands first, so the earlier half arrives late
+    topic.where(f"seq > {middle}").coalesce(1).write.parquet(f"{root}/landing")
+    live_counts.start_hourly_counts(spark, f"{root}/landing", store, f"{root}/out", f"{root}/ck").awaitTermination()
+    topic.where(f"seq <= {middle}").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+
+    def stop(*args):
+        raise ConnectionError("made up for the test")
+
+    write = live_counts.write_batch_table
+    monkeypatch.setattr(live_counts, "write_batch_table", stop)
+    with pytest.raises(StreamingQueryException):
+        live_counts.start_hourly_counts(spark, f"{root}/landing", store, f"{root}/out", f"{root}/ck").awaitTermination()
+    monkeypatch.setattr(live_counts, "write_batch_table", write)
+    live_counts.start_hourly_counts(spark, f"{root}/landing", store, f"{root}/out", f"{root}/ck").awaitTermination()
+    expected = duck_for(small).execute(message_ops.STREAM_HOURLY_COUNTS_SQL).df()
+    assert_same_rows(live_counts.current_hourly_counts(spark, f"{root}/out"), expected)
+
+    rows = store.rows().where("hour = 2").limit(1).drop("location")
+    one = message_ops.encode_messages(rows.withColumn("location", F.lit(None).cast("float"))).first()
+    _sent(spark, f"{root}/landing", [one["value"]])
+    live_counts.start_hourly_counts(spark, f"{root}/landing", store, f"{root}/out", f"{root}/ck").awaitTermination()
+    last = spark.read.parquet(f"{root}/out").where("batch_id = 2")
+    assert last.select("type_key", "day").distinct().count() == 1
+    assert_same_rows(live_counts.current_hourly_counts(spark, f"{root}/out"), expected)
+
+
 def test_ingest_counters_reconcile(spark, small):
     row = topics.ingest_counters(spark, small).first()
     files = spark.read.parquet(f"{small}/export_lines.parquet").select("file_name").distinct().count()

@@ -47,7 +47,8 @@ def test_later_files_and_loads_win_and_repeated_loads_change_nothing(spark):
     store = ReadingStore.fresh(spark, tempfile.mkdtemp(prefix="sensorlake-store-"))
     quarantine = tempfile.mkdtemp(prefix="sensorlake-q-")
     report = load_files(store, folder, quarantine, 100)
-    assert report == {"lines_read": 7, "lines_empty": 0, "lines_rejected": 1, "lines_accepted": 4, "keys_loaded": 2}
+    assert store.keys_won(report.pop("load")) == 2
+    assert report == {"lines_read": 7, "lines_empty": 0, "lines_rejected": 1, "lines_accepted": 4}
     assert _temperatures(store) == {"01": 11, "02": 20}
     load_files(store, _folder(a="\n".join([HEADER, _line(1, 30)])), quarantine, 200)
     assert _temperatures(store) == {"01": 30, "02": 20}
