@@ -23,6 +23,7 @@ from sensorlake.operators.messages import decode_with_status, rows_where
 from sensorlake.schema import EXPORT_LINES_SCHEMA, READING_COLUMNS
 from sensorlake.sources.export_files import number_lines, text_lines
 from sensorlake.sources.store import BY_POSITION, ReadingStore
+from sensorlake.sources.tables import spread_for_parsing
 from sensorlake.sources.topic import read_topic_stream
 
 
@@ -66,7 +67,7 @@ def ingest_messages(store: ReadingStore, messages: DataFrame, quarantine: str, m
     """Decode one batch of messages, quarantine the undecodable ones with
     their reason and add the rest as the load ``name``.  Returns the batch's
     counters."""
-    decoded = decode_with_status(messages).persist()
+    decoded = decode_with_status(spread_for_parsing(messages)).persist()
     try:
         obs = Observation(f"messages_{name}")
         counted = decoded.observe(
@@ -129,7 +130,7 @@ def start_topic_ingest(
 def ingest_file_batch(store: ReadingStore, lines: DataFrame, quarantine: str, name: str, batch_id: int) -> None:
     """One micro-batch of export lines (whole files): quarantine rejects and
     add accepted lines with their line id as arrival position."""
-    lines.persist()
+    lines = spread_for_parsing(lines).persist()
     try:
         write_batch_table(clean.reject_malformed(lines), quarantine, batch_id)
         typed = clean.typed_measurements(lines).withColumnRenamed("line_id", "seq")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.messages import decode_with_status, rows_where
 from sensorlake.plans.topic_reports import rows_per_interval, throughput_windows
 from sensorlake.sources.store import ReadingStore
+from sensorlake.sources.tables import spread_for_parsing
 from sensorlake.sources.topic import read_topic_stream
 from sensorlake.streaming.ingest import accepted_rows, batch_name, write_batch_table
 
@@ -45,7 +46,7 @@ def start_hourly_counts(
     open_log(spark, changelog, HOURLY_LOG)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        load = store.upsert(accepted_rows(decode_with_status(batch)), loaded=None, name=batch_name(checkpoint, batch_id))
+        load = store.upsert(accepted_rows(decode_with_status(spread_for_parsing(batch))), loaded=None, name=batch_name(checkpoint, batch_id))
         touched = store.read(folders=store.folders_of(load))
         counts = touched.groupBy("type_key", "day", "hour").agg(F.count(F.lit(1)).alias("n_records"))
         write_batch_table(counts, changelog, batch_id)
