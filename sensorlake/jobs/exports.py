@@ -90,8 +90,7 @@ def write_chunks(spark: SparkSession, lines: DataFrame, n_chunks: int, output: s
     write_semicolon_files(ordered, f"{staged}/files", partition_by=["chunk_id"])
     ordered.write.partitionBy("chunk_id").parquet(f"{staged}/table")
     for kind in ("files", "table"):
-        if folders.names(f"{output}/{kind}"):
-            folders.move(f"{output}/{kind}", f"{output}/_replaced/{run}/{kind}")
+        folders.move_away(f"{output}/{kind}", f"{output}/_replaced/{run}/{kind}")
         if not folders.move(f"{staged}/{kind}", f"{output}/{kind}"):
             raise RuntimeError(f"another run has just written {output}/{kind}")
     return rows

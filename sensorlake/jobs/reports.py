@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import counts, profiles, silences, slices
+from sensorlake.plans import areas, counts, profiles, silences, slices, trends
 from sensorlake.schema import DEFAULT_DAY, DEFAULT_TYPE
+from sensorlake.session import new_run_dir
 from sensorlake.sources.store import ReadingStore
+from sensorlake.sources.summaries import DatasetSummaries
 from sensorlake.sources.tables import readings
 
 Source = str | ReadingStore
@@ -147,3 +149,26 @@ def sensor_gaps(spark: SparkSession, source: Source, seconds: int = 86400, end:
 
 def reading_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.reading_anomalies(_rows(spark, source))
+
+
+def sensor_bias(spark: SparkSession, source: Source) -> DataFrame:
+    return areas.sensor_bias(_rows(spark, source))
+
+
+def area_weather(spark: SparkSession, source: Source) -> DataFrame:
+    return areas.area_weather(_rows(spark, source))
+
+
+def sensor_trends(spark: SparkSession, source: Source, run_date: str = "2025-06-15", hot_days: int = 30) -> DataFrame:
+    return trends.sensor_trends(_rows(spark, source), run_date, hot_days)
+
+
+def approx_range_stats(spark: SparkSession, folder: str, first_day: str = "2025-05-01", last_day: str = "2025-05-31") -> DataFrame:
+    """Store ``readings``, summarise every dataset, and answer for a range of
+    days from the summaries alone."""
+    root = new_run_dir(spark, "approx_range_stats")
+    store = ReadingStore.fresh(spark, root)
+    store.load_snapshot(readings(spark, folder))
+    summaries = DatasetSummaries(store, f"{root}/summaries")
+    summaries.refresh()
+    return summaries.range_stats(first_day, last_day)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.plans import tenants as tenant_plans
 from sensorlake.schema import ROW_KEY
 from sensorlake.session import new_run_dir
+from sensorlake.sources.namespaces import TenantNamespaces
 from sensorlake.sources.store import ReadingStore
 from sensorlake.sources.tables import readings, tenant_sensors, tenants
 
@@ -91,6 +92,15 @@ def tenant_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_plans.tenant_hourly_stats(readings(spark, folder), tenants(spark, folder), tenant_sensors(spark, folder))
 
 
+def tenant_namespaces(spark: SparkSession, folder: str, run_date: str = "2025-06-15", output: str | None = None) -> DataFrame:
+    """Copy to each tenant's namespace the readings that it may see, hot and
+    cold apart, in the place of what an earlier run left."""
+    copies = tenant_plans.tenant_readings(readings(spark, folder), tenants(spark, folder), tenant_sensors(spark, folder), run_date)
+    namespaces = TenantNamespaces(spark, output or f"{new_run_dir(spark, 'tenant_namespaces')}/tenants")
+    namespaces.replace(copies)
+    return namespaces.rows()
+
+
 def tenant_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_plans.tenant_daily_report(readings(spark, folder), tenants(spark, folder), tenant_sensors(spark, folder))
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.parse import is_calendar_date
 from sensorlake.plans.counts import hours_and_total
+from sensorlake.schema import READING_COLUMNS
 
 
 def tenant_types(tenants: DataFrame) -> DataFrame:
@@ -60,6 +62,17 @@ def tenant_hourly_stats(readings: DataFrame, tenants: DataFrame, tenant_sensors:
     )
 
 
+def tenant_readings(readings: DataFrame, tenants: DataFrame, tenant_sensors: DataFrame, run_date: str = "2025-06-15") -> DataFrame:
+    """Every reading once for each tenant that may see it, with the tenant's
+    ``namespace`` and the ``tier`` it belongs to: ``cold`` if its day is a date
+    more than the tenant's ``hot_days`` before ``run_date``."""
+    named = tenants.select("tenant_id", "namespace", "hot_days")
+    pairs = readable_pairs(tenants, tenant_sensors).join(named, "tenant_id")
+    oldest = F.date_sub(F.lit(run_date).cast("date"), F.col("hot_days")).cast("string")
+    tier = F.when(is_calendar_date(F.col("day")) & (F.col("day") < oldest), "cold").otherwise("hot")
+    return readings.join(pairs, ["sensor_id", "type_key"]).select("tenant_id", "namespace", tier.alias("tier"), *READING_COLUMNS)
+
+
 def tenant_daily_report(readings: DataFrame, tenants: DataFrame, tenant_sensors: DataFrame) -> DataFrame:
     """Each tenant's report: for every dataset that it may read, the 24 hourly
     counts of its chosen sensors and their total (hour null).
@@ -169,3 +182,15 @@ FROM tenants t
 LEFT JOIN counts USING (tenant_id) LEFT JOIN dist USING (tenant_id)
 LEFT JOIN unknown USING (tenant_id) LEFT JOIN readable USING (tenant_id)
 """
+
+# DuckDB reference SQL.
+TENANT_READINGS_SQL = """
+SELECT t.tenant_id, t.namespace,
+       CASE WHEN regexp_full_match(r.day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(r.day, '%Y-%m-%d') IS NOT NULL
+             AND r.day < strftime(DATE '{run_date}' - to_days(t.hot_days), '%Y-%m-%d') THEN 'cold' ELSE 'hot' END AS tier,
+       r.sensor_id, r.sensor_type, r.location, r.lat, r.lon, r.day, r.hour, r.timestamp, r.pressure, r.altitude,
+       r.pressure_sealevel, r.temperature, r.humidity, r.type_key
+FROM tenants t
+JOIN (SELECT DISTINCT tenant_id, sensor_id FROM tenant_sensors) s ON s.tenant_id = t.tenant_id
+JOIN readings r ON r.sensor_id = s.sensor_id AND list_contains(t.sensor_types, r.type_key)
+"""

@@ -50,5 +50,10 @@ class Folders:
             raise error
         return True
 
+    def move_away(self, source: str, target: str) -> None:
+        """Move a folder to a new place if it is there."""
+        if self._fs.exists(self._path(source)) and not self.move(source, target):
+            raise FileExistsError(target)
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)

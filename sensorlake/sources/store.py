@@ -98,10 +98,14 @@ def load_time() -> int:
     return time.time_ns() // 1000
 
 
+def _latest_first() -> list[Column]:
+    """Orders the rows of one key from the one that counts to the oldest."""
+    return [F.col(c).desc_nulls_last() for c in (*ORIGIN_COLUMNS, "load")]
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """The winning row of each key."""
-    order = [F.col(c).desc_nulls_last() for c in ORIGIN_COLUMNS]
-    place = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(*order, F.desc("load")))
+    place = F.row_number().over(Window.partitionBy(*_SORT_COLUMNS).orderBy(*_latest_first()))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
@@ -250,11 +254,21 @@ class ReadingStore:
         added = Version(version.number, {f: p for f, p in loads.items() if p}, version.settled)
         return self._scan(added, added.parts)
 
-    def keys_won(self, load: str) -> int:
-        """How many keys have their row from a load that is not yet compacted."""
+    def outcome(self, load: str) -> dict[str, int]:
+        """What became of a load that is not yet compacted: how many keys have
+        their row from it, and how many of its rows lost to another load's."""
         version = self.version()
         touched = [f for f in self.folders_of(load) if load in version.parts.get(f, [])]
-        return self.read(version, touched).where(F.col("load") == load).count()
+        winner = F.first("load").over(Window.partitionBy(*_SORT_COLUMNS).orderBy(*_latest_first()))
+        rows = self._scan(version, touched).withColumn("winner", winner).where(F.col("load") == load)
+        key = F.struct(*_SORT_COLUMNS)
+        won = F.col("winner") == load
+        counts = rows.groupBy(key.alias("key")).agg(F.count_if(won).alias("won"), F.count_if(~won).alias("lost"))
+        return counts.agg(F.count_if(F.col("won") > 0).alias("keys_won"), F.coalesce(F.sum("lost"), F.lit(0)).alias("rows_lost")).first().asDict()
+
+    def keys_won(self, load: str) -> int:
+        """How many keys have their row from a load that is not yet compacted."""
+        return self.outcome(load)["keys_won"]
 
     # -- writing ----------------------------------------------------------
     def _write(self, rows: DataFrame, load: str) -> list[str]:
