@@ -247,6 +247,11 @@ class ReadingStore:
         """The dataset folders that a load has rows in."""
         return self._folders.names(f"{self.data}/load={load}/p_type=*/p_day=*", 2)
 
+    def versions(self, version: Version | None = None) -> DataFrame:
+        """Every stored row, those that others outrank included."""
+        version = version or self.version()
+        return self._scan(version, version.parts)
+
     def changes(self, version: Version | None = None) -> DataFrame:
         """Every row that loads have added since their datasets were compacted."""
         version = version or self.version()
