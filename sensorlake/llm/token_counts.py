@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,9 @@ NOT_SPACES = regex.compile("[\x1c-\x1f]")
 #: Words of up to so many bytes share their stored prefixes.
 SHARED_LENGTH = 48
 
+#: Runs of up to so many characters are remembered whole.
+STORED_RUN = 1000
+
 COUNTS_SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long"
 
 
@@ -89,32 +93,43 @@ class PrefixCounts(dict):
             _store(self.together, key, found)
         return found
 
-    def _prefix(self, word: str, at: int, store: dict, end: str = "") -> tuple[str, int]:
+    def _prefix(self, word: str, at: int, end: str = "") -> tuple[str, int]:
         """The last token and the number of tokens of ``word[:at]``, which is
-        a word of its own if ``end`` is given.  Open prefixes are stored: by
-        their text for usual words, which share them, else by position."""
+        a word of its own if ``end`` is given.  Open prefixes are stored by
+        their text, so that words share them."""
         if not at:
             return "", 0
-        key = word[:at] if store is self.prefixes else at
-        if not end and (known := store.get(key)):
+        key = word[:at]
+        if not end and (known := self.prefixes.get(key)):
             return known
         for start in range(max(0, at - self.longest), at):
             token = word[start:at] + end
             if token in self.vocabulary:
-                last, count = self._prefix(word, start, store)
+                last, count = self._prefix(word, start)
                 if self._stand(last, token):
                     if not end:
-                        _store(store, key, (token, count + 1))
+                        _store(self.prefixes, key, (token, count + 1))
                     return token, count + 1
         raise ValueError(f"no token ends at {at} in {word!r}")
 
-    def _store_for(self, word: str) -> dict:
-        if len(word) <= SHARED_LENGTH:
-            return self.prefixes
-        store: dict = {}
+    def _after(self, word: str, at: int, sizes: array, counts: array, end: str = "") -> tuple[int, int]:
+        """The length of the last token of ``word[:at]`` and the number of its
+        tokens, from those of all shorter prefixes."""
+        for start in range(max(0, at - self.longest), at):
+            token = word[start:at] + end
+            if token in self.vocabulary and self._stand(word[start - sizes[start] : start], token):
+                return at - start, counts[start] + 1
+        raise ValueError(f"no token ends at {at} in a word of {len(word)} bytes")
+
+    def _long_word(self, word: str) -> tuple[array, array]:
+        """The last token's length and the number of tokens at every prefix of
+        a long word, which shares them with no other: a few bytes each."""
+        sizes, counts = array("H", [0]), array("Q", [0])
         for at in range(1, len(word)):
-            self._prefix(word, at, store)
-        return store
+            size, count = self._after(word, at, sizes, counts)
+            sizes.append(size)
+            counts.append(count)
+        return sizes, counts
 
     def _spelled(self, word: str) -> str:
         return "".join([self.letters[b] for b in word.encode()])
@@ -124,22 +139,27 @@ class PrefixCounts(dict):
         if count is None:
             check_characters(word)
             spelled = self._spelled(word)
-            count = self._prefix(spelled, len(spelled), self._store_for(spelled), self.end)[1]
+            if len(spelled) > SHARED_LENGTH:
+                return self._after(spelled, len(spelled), *self._long_word(spelled), self.end)[1]
+            count = self._prefix(spelled, len(spelled), self.end)[1]
             _store(self.words, word, count)
         return count
 
     def __missing__(self, run: str) -> int:
         count = sum(map(self.word_count, WORDS.findall(run)))
-        _store(self, run, count)
+        if len(run) <= STORED_RUN:
+            _store(self, run, count)
         return count
 
     def word_prefixes(self, word: str) -> list[int]:
         """Tokens of the word's first 1, 2, ... characters, each taken as a
         word of its own, as it is when a text is cut there."""
         spelled = self._spelled(word)
-        store = self._store_for(spelled)
         ends = accumulate(len(character.encode()) for character in word)
-        return [self._prefix(spelled, at, store, self.end)[1] for at in ends]
+        if len(spelled) > SHARED_LENGTH:
+            known = self._long_word(spelled)
+            return [self._after(spelled, at, *known, self.end)[1] for at in ends]
+        return [self._prefix(spelled, at, self.end)[1] for at in ends]
 
     @staticmethod
     def normal(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import struct
 import zlib
 from collections import Counter
@@ -84,3 +85,14 @@ def test_the_plan_uses_up_the_histogram(histogram):
     assert used == histogram
     if len(histogram) == 64:
         assert sequences <= 1.01 * sum(length * n for length, n in histogram.items()) / 64 + 1
+
+
+@pytest.mark.parametrize("letters, size", [("etaoin", 1_000_000), ("日本語文字", 110_000), ("ab", 49), ("né", 30)])
+def test_one_unbroken_word(tokenizers, letters, size):
+    draw = random.Random(size)
+    word = "".join(draw.choices(letters, k=size))
+    definition = read_tokenizer(f"{tokenizers}/word_bpe_49k.json")
+    counter, library = prefix_counts(definition), Tokenizer.from_str(definition)
+    assert counter.count(word) == len(library.encode(word, add_special_tokens=False).ids)
+    short = word[:300]
+    assert counter.word_prefixes(short) == [len(library.encode(short[:n], add_special_tokens=False).ids) for n in range(1, len(short) + 1)]
