@@ -32,6 +32,9 @@ TEMPLATE = (
     "{% endfor %}"
 )
 
+#: What the standard template puts before a turn's role and after its text.
+BEGIN, END = "### ", " </turn>\n"
+
 PARTS = regex.compile(r"\{%\s*(.*?)\s*%\}|\{\{\s*(.*?)\s*\}\}", regex.DOTALL)
 SYMBOLS = regex.compile(r"\s*(?:('[^']*'|\"[^\"]*\")|([A-Za-z_]\w*)|(==|!=|[|+().]))")
 
@@ -295,18 +298,31 @@ def compiled(template: str) -> Callable[..., tuple[str, list[tuple[int, int]]]]:
     return render
 
 
-TURN = regex.compile(r"### ((?:[^\\:]|\\.)*+): ((?:[^\\<]|\\.|<(?!/turn>))*+)(?<= )</turn>\n", regex.DOTALL)
+def _label_end(formatted: str, at: int) -> int:
+    """Where the role that begins at ``at`` ends: at the first colon that no
+    backslash escapes."""
+    while (at := formatted.find(":", at)) >= 0:
+        before = at
+        while formatted[before - 1] == "\\":
+            before -= 1
+        if (at - before) % 2 == 0:
+            return at
+        at += 1
+    return -1
 
 
 def read_back(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts of a conversation that the standard template
-    formatted."""
+    formatted.  A space before the closing mark shows its turn's end: inside a
+    text a backslash stands there."""
     turns, at = [], 0
     while at < len(formatted):
-        if not (found := TURN.match(formatted, at)):
+        colon = _label_end(formatted, at + len(BEGIN))
+        end = formatted.find(END, colon + 1)
+        if not formatted.startswith(BEGIN, at) or colon < 0 or end < 0:
             raise ValueError(f"no turn begins at {at}")
-        turns.append((unescape(found[1]), unescape(found[2][:-1])))
-        at = found.end()
+        turns.append((unescape(formatted[at + len(BEGIN) : colon]), unescape(formatted[colon + 2 : end])))
+        at = end + len(END)
     return turns
 
 
