@@ -37,9 +37,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: are all alike would otherwise reject every small difference.
 MEASURES = {"chars_per_token": 0.1, "byte_share": 0.1, "token_entropy": 0.03}
 
-#: Quartiles of fewer texts are too uncertain; all lengths of the language
-#: then share a band.
-LEAST_TEXTS = 30
+#: Quartiles of few texts are uncertain.  Those of all lengths of the language
+#: count with them, as much as so many texts.
+WIDE_TEXTS = 10
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -137,7 +137,8 @@ def judge(docs: DataFrame, model: str, spread: float = 3.0) -> DataFrame:
 
     A text is kept if it passes the counting rules and each measure lies
     within ``spread`` interquartile ranges of the quartiles of its language
-    and length.  Texts without a language have bands of their own.  A null
+    and length.  The fewer texts a length has, the more its quartiles are drawn
+    to those of the whole language.  Texts without a language have bands of their own.  A null
     text has no words and fails, repeated rows are judged alike, and an empty
     table gives no row.
     """
@@ -147,11 +148,11 @@ def judge(docs: DataFrame, model: str, spread: float = 3.0) -> DataFrame:
     near, wide = _bands(texts, ["lang", "size"], "near"), _bands(texts, ["lang"], "wide")
     joined = measured.join(near, F.col("lang").eqNullSafe(F.col("near_lang")) & (F.col("size") == F.col("near_size")), "left")
     joined = joined.join(wide, F.col("lang").eqNullSafe(F.col("wide_lang")), "left")
-    usual = F.lit(True)
+    usual, trust = F.lit(True), F.col("near_n") / (F.col("near_n") + WIDE_TEXTS)
     for m, least in MEASURES.items():
-        band = F.when(F.col("near_n") >= LEAST_TEXTS, F.col(f"near_{m}")).otherwise(F.col(f"wide_{m}"))
-        slack = F.greatest(spread * (band[1] - band[0]), F.lit(least))
-        usual = usual & F.col(m).between(band[0] - slack, band[1] + slack)
+        low, high = (trust * F.col(f"near_{m}")[i] + (1 - trust) * F.col(f"wide_{m}")[i] for i in (0, 1))
+        slack = F.greatest(spread * (high - low), F.lit(least))
+        usual = usual & F.col(m).between(low - slack, high + slack)
     kept = ~F.col("base_failed") & F.coalesce(usual, F.lit(True))
     return joined.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "lang", *MEASURES)
 
