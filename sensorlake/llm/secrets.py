@@ -147,10 +147,12 @@ def mask_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by a mask, and
     ``n_chars`` following it if there is such a column.  A short secret can be
     an ordinary word elsewhere, so it is replaced only where a candidate stands.  Texts without a
-    candidate are neither joined nor shuffled."""
-    secrets = find_secrets(docs, path).where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
+    candidate are neither joined nor shuffled.  Rows are told apart by id and
+    text together, so repeated and missing ids do no harm."""
+    key = F.xxhash64("doc_id", "text")
+    secrets = find_secrets(docs.select(key.alias("doc_id"), "text", path), path).where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
     has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    masked = docs.where(has_candidate).join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    masked = docs.where(has_candidate).join(secrets, key == F.col("_doc"), "left")
     known = F.coalesce("_secrets", F.array().cast("array<string>"))
     in_place = F.zip_with(F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda part, value: F.concat(part, F.when(F.array_contains(known, value), MASK).otherwise(F.coalesce(value, F.lit("")))))
     long = F.filter(known, lambda s: F.length(s) >= 16)
