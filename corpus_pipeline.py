@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import corpus
+from sensorlake.llm.common import corpus, settled
 from sensorlake.llm.language import identify, learn
 from sensorlake.llm.mixing import mixed_rows
 from sensorlake.llm.packing import pack
@@ -25,33 +25,40 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter and those whose language is doubtful;
-    ``lang`` becomes the language found."""
-    judged = identify(docs, learn(docs)).where("lang_pred != 'und' and not doubtful")
-    return judged.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drops documents whose text is null or has no letter, and those whose
+    language is doubtful; ``lang`` becomes the language found.  Other columns
+    keep their values, whatever their names, and repeated rows stay."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    judged = identify(rows, learn(docs)).where("lang_pred != 'und' and not doubtful")
+    return judged.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group.
-    Of repeated rows with that id one stays; rows without an id stay."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    Of several rows with that id the first by text stays; rows without an id
+    stay."""
+    kept = settled(near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count())
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.xxhash64(*docs.columns)))
+    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").select(F.struct("*").alias("row"), first.alias("nth"))
+    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
+    return single.unionByName(repeated.where("nth = 1").select("row.*")).unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Masks secrets inside the texts; no document goes."""
+    """Masks secrets inside the texts; no document goes, and null texts stay."""
     return mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats documents of small sources, each at most twice, so that no
-    source crowds out the others."""
+    source crowds out the others.  Documents without a source form one, and
+    those without text stay once."""
     return mixed_rows(docs, tokenizer_file(TOKENIZER))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of the documents and their places in training sequences."""
+    """The pieces of the documents and their places in training sequences.  A
+    null or empty text is a piece of one token, its end."""
     return pack(docs, tokenizer_file(TOKENIZER))
 
 
