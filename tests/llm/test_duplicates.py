@@ -87,5 +87,20 @@ def test_vectors_against_brute_force(spark):
     expected = {i: (int(near[i].sum()) - 1, component[i], component[i] == i) for i in range(240)}
     expected |= {r[0]: (0, r[0], True) for r in rows[240:]}
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    assert {r[0]: tuple(r)[1:] for r in near_duplicate_vectors(table).collect()} == expected
+    for sizes in ({}, {"shard": 8, "block": 10_000}, {"shard": 30, "block": 16}):  # with few and many slices and blocks
+        assert {r[0]: tuple(r)[1:] for r in near_duplicate_vectors(table, **sizes).collect()} == expected
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_a_dense_cluster_is_dealt_into_blocks(spark):
+    """Slightly different copies of one vector, which no slice parts."""
+    draw = np.random.default_rng(5)
+    vectors = (draw.normal(size=32) + draw.normal(size=(3000, 32)) * 0.11).astype(np.float32)
+    units = vectors.astype(np.float64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(table, shard=500, block=400).collect()}
+    links = near.sum(axis=1) - 1
+    assert all(found[i] <= links[i] for i in range(3000))
+    assert 1_000_000 < 0.999 * links.sum() <= sum(found.values())
