@@ -10,6 +10,10 @@ keyed by their Hamming distance to the parent: a search follows only edges
 within the radius of its own distance.  The trees travel by shuffle, not by
 broadcast, since together they hold the whole corpus.  A shard reports one
 link for each fingerprint that joins others, never all pairs.
+
+In a large or dense shard a search would visit many nodes.  Such a shard is
+split again by the bits that are still free, in the same way, until its trees
+are small.
 """
 
 from __future__ import annotations
@@ -29,9 +33,8 @@ from sensorlake.llm.components import Groups, components
 #: The bits of every byte value.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
-#: From this size on, a shard is linked by shared neighbours instead of a
-#: tree: in a dense cluster a tree's search visits nearly every node.
-TREE_SIZE = 1024
+#: Fingerprints in one tree, at most.
+TREE_SIZE = 256
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -61,9 +64,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(hashed, "doc_id long, bits long")
 
 
-def link_by_tree(prints: list[int], radius: int, groups: Groups) -> None:
+def link_by_tree(prints: list[int], rows: list[int], radius: int, groups: Groups) -> None:
     """Join all fingerprints within the radius by searching the BK-tree of
-    those before."""
+    those before.  ``rows`` are their numbers in ``groups``."""
     children: list[dict[int, int]] = [{}]
     for new in range(1, len(prints)):
         value, waiting = prints[new], [0]
@@ -71,7 +74,7 @@ def link_by_tree(prints: list[int], radius: int, groups: Groups) -> None:
             node = waiting.pop()
             distance = (value ^ prints[node]).bit_count()
             if distance <= radius:
-                groups.join(node, new)
+                groups.join(rows[node], rows[new])
             edges = children[node]
             if len(edges) <= 2 * radius:
                 waiting += [child for edge, child in edges.items() if abs(edge - distance) <= radius]
@@ -84,34 +87,25 @@ def link_by_tree(prints: list[int], radius: int, groups: Groups) -> None:
         children.append({})
 
 
-def link_by_neighbours(prints: np.ndarray, groups: Groups) -> None:
-    """Join all fingerprints at most two bits apart: exactly those that are
-    equal after flipping at most one bit of each.  The work grows with the
-    number of fingerprints, however dense they lie."""
-    flips = np.concatenate([[0], np.uint64(1) << np.arange(64, dtype=np.uint64)]).astype(np.uint64)
-    for part in range(max(1, len(prints) // 100_000)):
-        parts = np.uint64(max(1, len(prints) // 100_000))
-        keys, owners = [], []
-        for flip in flips:
-            flipped = prints ^ flip
-            mine = np.flatnonzero((flipped * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % parts == part)
-            keys.append(flipped[mine])
-            owners.append(mine)
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key, kind="stable")
-        same = np.flatnonzero(key[order[1:]] == key[order[:-1]])
-        pairs = np.unique(np.stack([owner[order[same]], owner[order[same + 1]]]), axis=1)
-        for i, j in pairs.T.tolist():
-            groups.join(i, j)
-
-
-def link_shard(prints: np.ndarray, radius: int) -> list[int]:
-    """For each distinct fingerprint of a shard, the first one of its group."""
+def link_shard(prints: np.ndarray, radius: int, free: np.ndarray, tree_size: int = TREE_SIZE) -> list[int]:
+    """For each distinct fingerprint of a shard, the first one of its group.
+    Only in the bits ``free`` do they differ."""
     groups = Groups(len(prints))
-    if radius == 2 and len(prints) >= TREE_SIZE:
-        link_by_neighbours(prints, groups)
-    else:
-        link_by_tree(prints.tolist(), radius, groups)
+    waiting = [(np.arange(len(prints)), free)]
+    while waiting:
+        rows, bits = waiting.pop()
+        if len(rows) <= tree_size:
+            link_by_tree(prints[rows].tolist(), rows.tolist(), radius, groups)
+        elif len(bits) <= radius:  # no two can lie further apart
+            for row in rows[1:].tolist():
+                groups.join(int(rows[0]), row)
+        else:
+            for part in np.array_split(bits, radius + 1):
+                values = prints[rows] & np.bitwise_or.reduce(np.uint64(1) << part.astype(np.uint64))
+                order = np.argsort(values, kind="stable")
+                cuts = [0, *(np.flatnonzero(np.diff(values[order])) + 1).tolist(), len(rows)]
+                others = np.setdiff1d(bits, part)
+                waiting += [(rows[order[i:j]], others) for i, j in zip(cuts, cuts[1:], strict=False) if j - i > 1]
     return [groups.find(i) for i in range(len(prints))]
 
 
@@ -132,7 +126,9 @@ def links(nodes: DataFrame, radius: int) -> DataFrame:
         out: list[tuple[int, int]] = []
         for shard in complete_groups(batches, 2):
             node = shard.column("node").to_pylist()
-            roots = link_shard(shard.column("bits").to_numpy().view(np.uint64), radius)
+            block = shard.column("block")[0].as_py()
+            free = np.setdiff1d(np.arange(64), np.arange(cuts[block], cuts[block + 1]))
+            roots = link_shard(shard.column("bits").to_numpy().view(np.uint64), radius, free)
             out += [(node[i], node[root]) for i, root in enumerate(roots) if i != root]
             if len(out) >= 10_000:
                 yield _pairs(out)

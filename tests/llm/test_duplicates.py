@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from sensorlake.llm.components import Groups, components
 from sensorlake.llm.embeddings import near_duplicate_vectors
-from sensorlake.llm.simhash import fingerprint, link_by_neighbours, link_by_tree, links, near_duplicates
+from sensorlake.llm.simhash import fingerprint, link_shard, links, near_duplicates
 
 
 def _brute(n, near):
@@ -52,13 +52,11 @@ def _cluster(n):
 
 
 @pytest.mark.parametrize("n", [2, 30, 250])
-def test_trees_and_neighbours_link_the_same(spark, n):
+def test_large_and_small_trees_link_the_same(spark, n):
     prints = _cluster(n)
     expected = _brute(n, lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 2)
-    for link in (lambda g: link_by_tree(prints, 2, g), lambda g: link_by_neighbours(np.array(prints, np.uint64), g)):
-        groups = Groups(n)
-        link(groups)
-        assert [groups.find(i) for i in range(n)] == expected
+    for tree_size in (1, 5, 40, 1000):
+        assert link_shard(np.array(prints, np.uint64), 2, np.arange(64), tree_size) == expected
     nodes = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(prints)], "bits long, node long")
     groups = Groups(n)
     for a, b in links(nodes, 2).collect():
@@ -66,6 +64,17 @@ def test_trees_and_neighbours_link_the_same(spark, n):
     assert [groups.find(i) for i in range(n)] == expected
 
 
+def test_a_dense_shard_of_many_fingerprints():
+    """All values of 14 bits, then only those with an even number of bits in
+    sixteen, which are two bits apart; beside them, some that link nothing."""
+    whole = np.arange(1 << 14, dtype=np.uint64)
+    assert link_shard(whole, 1, np.arange(64)) == [0] * len(whole)
+    even = np.array([i for i in range(1 << 16) if i.bit_count() % 2 == 0], np.uint64)
+    alone = np.array([0b111 << i for i in range(20, 60, 4)], np.uint64)
+    assert link_shard(np.concatenate([even, alone]), 2, np.arange(64)) == [0] * len(even) + [len(even) + i for i in range(10)]
+    assert link_shard(whole[:1024], 10, np.arange(10)) == [0] * 1024
+
+
 def test_near_duplicates_of_odd_rows(docs, nothing):
     found = {(r["doc_id"], r["fingerprint"], r["component_id"]) for r in near_duplicates(docs).collect()}
     components_of = {doc_id: component for doc_id, _, component in found}
