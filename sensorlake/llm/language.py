@@ -28,21 +28,23 @@ UNKNOWN = "und"
 PART = 4096
 
 
-def learn(docs: DataFrame, per_language: int = 400, characters: int = 240_000, most_languages: int = 500) -> dict[str, bytes]:
+def learn(docs: DataFrame, per_language: int = 400, characters: int = 240_000, all_characters: int = 120_000_000) -> dict[str, bytes]:
     """A dictionary for each language of ``docs(text, lang)``, the most common
     language first.
 
     It is made of a sample: about ``per_language`` texts of each language,
     and from each a stretch at a random place, so long that together they have
     about ``characters``.  Rare languages give longer stretches, since a longer
-    dictionary alone would win texts.  These limits bound what reaches the
-    driver.  Copies of a text count once, so that they do not crowd out the
+    dictionary alone would win texts.  All dictionaries together have about
+    ``all_characters``: the more languages there are, the shorter is each.
+    These limits bound what reaches the driver.  Copies of a text count once, so that they do not crowd out the
     others.  Rows without text or language teach nothing."""
     usable = docs.select("text", "lang").where("text is not null and lang is not null")
     texts_of = usable.groupBy("lang", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("copies"))
-    sizes = {r["lang"]: r["texts"] for r in texts_of.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
+    sizes = {r["lang"]: r["texts"] for r in texts_of.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("n")).orderBy(F.desc("n"), "lang").collect()}
     if not sizes:
         return {}
+    characters = min(characters, all_characters // len(sizes))
     n = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
     share, stretch = F.lit(per_language) / n, F.ceil(F.lit(characters) / F.least(n, F.lit(per_language))).cast("int")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
