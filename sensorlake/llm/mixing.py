@@ -8,19 +8,21 @@ any source too often.
 The weights are realised by whole passes over each source and a part of one
 more.  A source is dealt into blocks by a hash, every pass visits its blocks
 in an order of its own, and the last pass stops at the block that meets the
-source's token budget.  The most plentiful source, in relation to its weight,
-is passed exactly once, so every document is used.
+source's token budget.  Each source's documents are spread evenly over the
+whole mixture.  The most plentiful source is passed exactly once, so every
+document is used.
+
+Sources are planned in Spark, so there may be any number of them.  Only a
+histogram of their sizes reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import corpus, each, settled
@@ -30,24 +32,32 @@ from sensorlake.llm.vocabulary import read_tokenizer, token_ids, tokenizer_file
 #: one block.
 BLOCKS = 64
 
-#: The plan holds a few numbers per source and block; more sources than this
-#: are refused, since they would not fit the driver.
-MOST_SOURCES = 20_000
+#: Sources whose sizes differ by less than about one part in this number are
+#: counted together when the exponent is chosen.  So at most 44 times as many
+#: sizes reach the driver.
+FINENESS = 1000
+
+#: A plan of up to so many rows is broadcast, a larger one is not.
+MOST_BROADCAST = 500_000
 
 
-def tempered(tokens: list[int], exponent: float) -> list[float]:
-    """Weights in proportion to the token shares raised to the exponent."""
-    total = sum(tokens)
-    powers = [(n / total) ** exponent for n in tokens]
-    return [p / sum(powers) for p in powers]
+def tempered(tokens: list[float], exponent: float, times: list[int] | None = None) -> list[float]:
+    """Weights in proportion to the token shares raised to the exponent.
+    ``times`` says how many sources have each size, if not one."""
+    times = times or [1] * len(tokens)
+    largest = max(tokens)
+    powers = [(n / largest) ** exponent for n in tokens]
+    total = math.fsum(p * t for p, t in zip(powers, times, strict=True))
+    return [p / total for p in powers]
 
 
-def entropy(weights: list[float]) -> float:
+def entropy(weights: list[float], times: list[int] | None = None) -> float:
     """Between 0 and 1, which equal weights have."""
-    return -sum(w * math.log(w) for w in weights) / math.log(len(weights)) if len(weights) > 1 else 1.0
+    times = times or [1] * len(weights)
+    return -math.fsum(t * w * math.log(w) for w, t in zip(weights, times, strict=True) if w) / math.log(sum(times)) if sum(times) > 1 else 1.0
 
 
-def passes(tokens: list[int], weights: list[float]) -> list[float]:
+def passes(tokens: list[float], weights: list[float]) -> list[float]:
     """Passes over each source, at least one."""
     needed = [w / n for n, w in zip(tokens, weights, strict=True)]
     return [n / min(needed) for n in needed]
@@ -65,13 +75,13 @@ def bisect(holds: Callable[[float], bool], steps: int = 50) -> float:
     return high
 
 
-def choose_exponent(tokens: list[int], most_passes: float, target_entropy: float) -> float:
+def choose_exponent(tokens: list[float], most_passes: float, target_entropy: float, times: list[int] | None = None) -> float:
     """The exponent nearest to the natural shares that reaches the target
     entropy, or as near to it as the limit on passes allows."""
-    within_limit = bisect(lambda x: max(passes(tokens, tempered(tokens, x))) <= most_passes)
-    if entropy(tempered(tokens, 1.0)) >= target_entropy:
+    within_limit = bisect(lambda x: max(passes(tokens, tempered(tokens, x, times))) <= most_passes)
+    if entropy(tempered(tokens, 1.0, times), times) >= target_entropy:
         return 1.0
-    reached = 1 - bisect(lambda x: entropy(tempered(tokens, 1 - x)) >= target_entropy)
+    reached = 1 - bisect(lambda x: entropy(tempered(tokens, 1 - x, times), times) >= target_entropy)
     return max(within_limit, reached)
 
 
@@ -97,39 +107,28 @@ def with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "source", source_key(), block_of(), tokens("text").alias("tokens"))
 
 
-def shuffled(source: str, turn: int, seed: int) -> list[int]:
-    """The order in which a pass visits the source's blocks."""
-    keys = pd.util.hash_array(pd.array([f"{seed}/{turn}/{source}/{b}" for b in range(BLOCKS)], dtype="object").to_numpy())
-    return sorted(range(BLOCKS), key=keys.__getitem__)
-
-
 def plan_blocks(counted: DataFrame, most_passes: float, target_entropy: float, seed: int) -> DataFrame:
-    """``(source_key, block, turn, at)``: which pass visits a block, and
-    where in the whole mixture, from 0 to 1."""
-    spark = counted.sparkSession
-    sums = counted.groupBy("source_key", "block").agg(F.sum("tokens").alias("tokens")).limit(MOST_SOURCES * BLOCKS + 1).collect()
-    if len(sums) > MOST_SOURCES * BLOCKS:
-        raise ValueError(f"more than {MOST_SOURCES} sources: group them first")
-    blocks: dict[str, dict[int, int]] = defaultdict(dict)
-    for row in sums:
-        blocks[row["source_key"]][row["block"]] = row["tokens"]
-    totals = {source: sum(of.values()) for source, of in sorted(blocks.items())}
-    filled = [source for source, n in totals.items() if n]
-    rows = [(source, block, 0, 0.5) for source, n in totals.items() if not n for block in blocks[source]]  # no tokens: once
-    if filled:
-        tokens = [totals[s] for s in filled]
-        weights = tempered(tokens, choose_exponent(tokens, most_passes, target_entropy))
-        for source, wanted in zip(filled, passes(tokens, weights), strict=True):
-            budget = round(wanted * totals[source])
-            used = 0
-            for turn in range(math.ceil(wanted)):
-                for block in shuffled(source, turn, seed):
-                    size = blocks[source].get(block)
-                    # a block joins the last pass if that brings the sum nearer to the budget
-                    if size is not None and (turn == 0 or used + size / 2 <= budget):
-                        rows.append((source, block, turn, min(1.0, (used + size / 2) / budget)))
-                        used += size
-    return spark.createDataFrame(rows, "source_key string, block int, turn int, at double")
+    """``(source_key, block, turn, start, share)``: which pass visits a block,
+    and which part of the mixture, from 0 to 1, its documents are spread over."""
+    blocks = settled(counted.groupBy("source_key", "block").agg(F.sum("tokens").alias("size")))
+    totals = blocks.groupBy("source_key").agg(F.sum("size").alias("total"))
+    alike = totals.where("total > 0").groupBy(F.round(F.log("total") * FINENESS).alias("scale"))
+    sizes = alike.agg(F.avg("total").alias("tokens"), F.count("*").alias("times"), F.max("total").alias("largest")).orderBy("scale").collect()
+    wanted = F.lit(1.0)
+    if sizes:
+        exponent = choose_exponent([r["tokens"] for r in sizes], most_passes, target_entropy, [r["times"] for r in sizes])
+        flattened = F.pow(F.lit(float(max(r["largest"] for r in sizes))) / F.col("total"), F.lit(1 - exponent))
+        wanted = F.when(F.col("total") > 0, F.least(flattened, F.lit(float(max(1.0, most_passes))))).otherwise(1.0)
+    visits = blocks.join(totals.withColumn("wanted", wanted), "source_key").withColumn("turn", F.explode(F.sequence(F.lit(0), F.ceil("wanted").cast("int") - 1)))
+    # a source has at most BLOCKS rows for each pass
+    visited = Window.partitionBy("source_key").orderBy("turn", F.xxhash64(F.lit(seed), "turn", "source_key", "block"), "block").rowsBetween(Window.unboundedPreceding, -1)
+    budget = F.greatest(F.col("wanted") * F.col("total"), F.lit(1.0))
+    visits = visits.withColumn("before", F.coalesce(F.sum("size").over(visited), F.lit(0)))
+    # a block joins the last pass if that brings the sum nearer to the budget
+    visits = visits.where((F.col("turn") == 0) | (F.col("before") + F.col("size") / 2 <= budget))
+    share = F.when(F.col("total") > 0, F.col("size") / budget).otherwise(1.0)
+    plan = settled(visits.select("source_key", "block", "turn", (F.col("before") / budget).alias("start"), share.alias("share")))
+    return F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
 
 
 def mix(docs: DataFrame, tokenizer: str, most_passes: float = 2.0, target_entropy: float = 0.98, seed: int = 7) -> DataFrame:
@@ -143,8 +142,9 @@ def mix(docs: DataFrame, tokenizer: str, most_passes: float = 2.0, target_entrop
     """
     counted = settled(with_tokens(docs, tokenizer))
     plan = plan_blocks(counted, most_passes, target_entropy, seed)
-    # the plan is bounded by the sources' limit
-    return counted.join(F.broadcast(plan), ["source_key", "block"]).select("doc_id", "source", "tokens", "turn", "at")
+    within = (F.pmod(F.xxhash64("doc_id", "turn"), F.lit(1_000_003)) + 0.5) / 1_000_003
+    at = F.least(F.lit(1.0), F.col("start") + F.col("share") * within)
+    return counted.join(plan, ["source_key", "block"]).select("doc_id", "source", "tokens", "turn", at.alias("at"))
 
 
 def mixed_rows(docs: DataFrame, tokenizer: str, most_passes: float = 2.0, target_entropy: float = 0.98, seed: int = 7) -> DataFrame:
@@ -152,7 +152,7 @@ def mixed_rows(docs: DataFrame, tokenizer: str, most_passes: float = 2.0, target
     counted = with_tokens(docs, tokenizer).groupBy("source_key", "block").agg(F.sum("tokens").alias("tokens"))
     plan = plan_blocks(counted, most_passes, target_entropy, seed)
     plan = plan.select(F.col("source_key").alias("_source"), F.col("block").alias("_block"))
-    return docs.join(F.broadcast(plan), (source_key() == F.col("_source")) & (block_of() == F.col("_block"))).drop("_source", "_block")
+    return docs.join(plan, (source_key() == F.col("_source")) & (block_of() == F.col("_block"))).drop("_source", "_block")
 
 
 def mixed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
