@@ -46,6 +46,17 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause Simplified License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
 ]
 
 #: File names that state the licence of their folder.
@@ -58,9 +69,6 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-VOCABULARY = frozenset(word for _, notice in NOTICES for word in words(notice))
-
-
 #: Words that at least one file in so many holds have their weights sent to
 #: all tasks.  There are at most so many times a file's distinct words.
 COMMON = 100
@@ -91,14 +99,14 @@ def document_frequencies(files: DataFrame) -> DataFrame:
 
 
 class Notices:
-    """The known notices as unit vectors.  ``frequencies`` holds at least the
-    common words."""
+    """Known notices as unit vectors.  ``frequencies`` holds at least the
+    common words and the notices' own."""
 
-    def __init__(self, frequencies: dict[str, int], files: int, threshold: float):
+    def __init__(self, notices: list[tuple[str, str]], frequencies: dict[str, int], files: int, threshold: float):
         self.threshold = threshold
-        self.weights = {w: math.log((1 + files) / (1 + frequencies.get(w, 0))) + 1 for w in VOCABULARY.union(frequencies)}
+        self.weights = {w: math.log((1 + files) / (1 + frequencies.get(w, 0))) + 1 for w in frequencies.keys() | {w for _, notice in notices for w in words(notice)}}
         self.least = math.log((1 + files) / (1 + files / COMMON)) + 1  # any other word weighs more
-        self.vectors = [(name, self.unit(Counter(words(notice)))) for name, notice in NOTICES]
+        self.vectors = [(name, self.unit(Counter(words(notice)))) for name, notice in notices if words(notice)]
         self.telling = {word for _, vector in self.vectors for word in self._telling(vector)}
 
     def unit(self, counts: Counter) -> dict[str, float]:
@@ -129,7 +137,7 @@ class Notices:
             if self.telling.isdisjoint(found):
                 continue
             weighed = {w: n * self.weights[w] for w, n in found.items() if w in self.weights}
-            product, nearest = max(((sum(x * weighed.get(w, 0.0) for w, x in notice.items()), name) for name, notice in self.vectors), key=lambda s: s[0])
+            product, nearest = max(((sum(x * weighed.get(w, 0.0) for w, x in notice.items()), name) for name, notice in self.vectors), key=lambda s: s[0], default=(0.0, None))
             square = sum(x * x for x in weighed.values())
             rare = [{"word": w, "times": n} for w, n in found.items() if w not in self.weights]
             most = product / math.sqrt(square + sum((r["times"] * self.least) ** 2 for r in rare))
@@ -156,25 +164,36 @@ def decided(scanned: DataFrame, frequencies: DataFrame, files: int, threshold: f
     return scanned.join(best, "row", "left").select("path", "folder", own.alias("own"), F.greatest("similarity", "best.score").alias("similarity"))
 
 
-def scan_licences(files: DataFrame, threshold: float = 0.7) -> DataFrame:
+def scan_licences(files: DataFrame, threshold: float = 0.7, notices: DataFrame | None = None, most_notices: int = 5000) -> DataFrame:
     """``(path, licence, similarity, stated_in)`` for each row of
     ``files(path, text)``.  ``stated_in`` is the path itself, the licence file
     that it inherits from, or null where no licence is found.
 
+    ``notices(licence, text)`` holds the notices to look for instead of the
+    usual ones: single lines or full texts, at most ``most_notices``, since
+    every task compares with all of them.  Rows with a null or without a word
+    are ignored.
+
     Whole texts are searched.  Null and empty texts state nothing but can
     inherit; a null path cannot.  If a folder has several licence files, the
     first by name counts.  Repeated rows are judged alike; an empty table
     gives no row.  A ``similarity`` below the threshold is an upper bound: rare
     words then weigh as the least rare of them would.
     """
+    known = NOTICES
+    if notices is not None:
+        known = [tuple(r) for r in notices.select("licence", "text").dropna().distinct().orderBy("licence", "text").limit(most_notices + 1).collect()]
+        if len(known) > most_notices:
+            raise ValueError(f"more than {most_notices} notices")
+    vocabulary = sorted({w for _, notice in known for w in words(notice)})
     frequencies = settled(document_frequencies(files))
     total = frequencies.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = frequencies.where((F.col("n") * COMMON >= total) | F.col("word").isin(*VOCABULARY)).where("word != ''")
-    notices = Notices({r["word"]: r["n"] for r in common.collect()}, total, threshold)
+    common = frequencies.where((F.col("n") * COMMON >= total) | F.col("word").isin(*vocabulary)).where("word != ''")
+    judge = Notices(known, {r["word"]: r["n"] for r in common.collect()}, total, threshold)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [notices.stated(t) for t in each(batch.column(1))]
+            found = [judge.stated(t) for t in each(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _, _ in found], pa.string()), pa.array([s for _, s, _ in found], pa.float64()), pa.array([u for _, _, u in found], UNDECIDED_ARROW)], ["path", "own", "similarity", "undecided"])
 
     scanned = files.select(F.col("path").cast("string"), "text").mapInArrow(judged, f"path string, own string, similarity double, undecided {UNDECIDED}")
