@@ -62,8 +62,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
+#: For words of few ids.
+PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
+
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACK[len(ids)](*ids) if len(ids) < len(PACK) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class LooseSpace(Exception):
@@ -92,7 +96,8 @@ class TokenIds(dict):
     def __missing__(self, run: str) -> bytes:
         if not run or run[0].isspace() or run[-1].isspace():
             raise LooseSpace
-        ids = self._by_words(" " + run)
+        # a run of plain letters is one word, and needs no splitting
+        ids = _packed(self.merger.encode_ordinary(" " + run)) if run.isascii() and run.isalpha() else self._by_words(" " + run)
         if len(self) >= STORED_WORDS:
             self.clear()
         self[run] = ids
