@@ -20,13 +20,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before per-row parsing when it has fewer
-    splits than the cluster has task slots (a single small file is one
-    split).  Large inputs already have more splits and are left alone."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Spread rows evenly over tasks before per-row parsing.  A scan's own
+    splits do not see to that: a file written as a single row group is read by
+    one task, into however many splits it is cut."""
+    return df.repartition(partitions_for(df))
 
 
 #: Shuffled rows of about so many stored bytes make one partition.

@@ -14,7 +14,7 @@ from sensorlake.operators.chunks import assign_chunks, chunk_size, with_position
 from sensorlake.operators.clean import data_lines
 from sensorlake.plans import export_reports
 from sensorlake.schema import HEADER
-from sensorlake.sources.tables import export_lines, partitions_for
+from sensorlake.sources.tables import export_lines, partitions_for, spread_for_parsing
 
 from reference_tables import assert_same_rows, duck_for
 
@@ -85,6 +85,21 @@ def test_shuffles_follow_the_size_of_the_input(spark, small, monkeypatch):
     assert partitions_for(lines) == with_positions(lines).rdd.getNumPartitions() > 20
 
 
+def test_all_tasks_parse_a_file_of_one_row_group(spark):
+    path = tempfile.mkdtemp(prefix="sensorlake-rows-")
+    spark.range(40000).coalesce(1).write.mode("append").parquet(path)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = spark.read.parquet(path)
+        assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        shares = spread_for_parsing(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sum(r["count"] for r in shares) == 40000
+    assert max(r["count"] for r in shares) < 1.5 * 40000 / spark.sparkContext.defaultParallelism
+
+
 def test_partition_by_sensor_colocates(spark, small):
     parts = exports.partition_by_sensor(spark, small, n_partitions=5)
     assert parts.groupBy("sensor_id").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
