@@ -100,6 +100,18 @@ def test_all_tasks_parse_a_file_of_one_row_group(spark):
     assert max(r["count"] for r in shares) < 1.5 * 40000 / spark.sparkContext.defaultParallelism
 
 
+def test_parsing_tasks_do_not_grow_with_the_input(spark):
+    path = tempfile.mkdtemp(prefix="sensorlake-rows-")
+    # Made-up texts that do not compress: 48 MB.
+    spark.range(750000).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1).write.mode("append").parquet(path)
+    rows = spark.read.parquet(path)
+    half = spread_for_parsing(rows).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    twice = spark.read.parquet(path, path)
+    whole = spread_for_parsing(twice).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert half < 0.8 * 750000 / spark.sparkContext.defaultParallelism
+    assert whole < 1.2 * half
+
+
 def test_partition_by_sensor_colocates(spark, small):
     parts = exports.partition_by_sensor(spark, small, n_partitions=5)
     assert parts.groupBy("sensor_id").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
