@@ -112,6 +112,15 @@ def test_parsing_tasks_do_not_grow_with_the_input(spark):
     assert whole < 1.2 * half
 
 
+def test_more_lines_are_published_by_more_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr("sensorlake.sources.tables.PARSED_BYTES", 2000, raising=False)
+    topic = f"{tempfile.mkdtemp(prefix='sensorlake-topic-')}/topic"
+    produced = exports.publish_lines(export_lines(spark, small), topic)
+    published = spark.read.parquet(topic)
+    assert published.count() == produced["messages_produced"]
+    assert len(published.inputFiles()) > 20
+
+
 def test_partition_by_sensor_colocates(spark, small):
     parts = exports.partition_by_sensor(spark, small, n_partitions=5)
     assert parts.groupBy("sensor_id").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
