@@ -103,8 +103,12 @@ def lineage(store: ReadingStore, lines: DataFrame, n_partitions: int = DEFAULT_T
     line_id = F.max_by(F.when(of_line, F.col("seq")), F.struct("loaded", "seq"))
     keys = store.versions().groupBy(*ROW_KEY).agg(line_id.alias("line_id"), F.count_if(of_line).alias("n_lines"), F.bool_or(~of_line).alias("was_stored"))
     partition = F.when(F.col("n_lines") > 0, topic_partition_of(encode_key(F.col("sensor_id")), n_partitions))
-    named = lines.select("line_id", "file_name", "line_no")
-    return keys.join(named, "line_id", "left").select(*ROW_KEY, "line_id", "file_name", "line_no", partition.alias("topic_partition"), "n_lines", "was_stored")
+    named = lines.select(F.col("line_id").alias("named"), "file_name", "line_no")
+    # Readings without a line have no line_id.  The second condition changes no
+    # match, but deals them out by their key; else one task would get them all.
+    dealt_by = F.coalesce("line_id", F.xxhash64(*ROW_KEY))
+    same_line = (F.col("line_id") == F.col("named")) & (dealt_by == F.col("named"))
+    return keys.join(named, same_line, "left").select(*ROW_KEY, "line_id", "file_name", "line_no", partition.alias("topic_partition"), "n_lines", "was_stored")
 
 
 def reading_lineage(spark: SparkSession, folder: str, n_partitions: int = DEFAULT_TOPIC_PARTITIONS, output: str | None = None) -> DataFrame:

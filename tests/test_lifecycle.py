@@ -6,10 +6,12 @@ import os
 import subprocess
 import sys
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sensorlake.jobs import ingest, lifecycle, topics
 from sensorlake.operators.messages import TOPIC_BACKFILL_SQL
@@ -96,3 +98,20 @@ def test_lineage_matches_reference_and_its_laws(spark, small):
     assert named.select("sensor_id", "topic_partition").distinct().count() == named.select("sensor_id").distinct().count()
     stored = {r["file_name"]: r["n_stored"] for r in ingest.lineage_audit(spark, small).collect() if r["n_stored"]}
     assert {r["file_name"]: r["count"] for r in named.groupBy("file_name").count().collect()} == stored
+
+
+def test_readings_without_lines_are_spread_over_tasks(spark, small):
+    store = ReadingStore.fresh(spark, tempfile.mkdtemp(prefix="sensorlake-lineage-"))
+    store.load_snapshot(readings(spark, small))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = lifecycle.lineage(store, export_lines(spark, small)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert len(rows) == store.rows().count()
+    assert {(r["line_id"], r["file_name"], r["n_lines"], r["was_stored"]) for r in rows} == {(None, None, 0, True)}
+    assert max(Counter(r["task"] for r in rows).values()) < 0.5 * len(rows)
